@@ -63,7 +63,7 @@ def _object_parse(value: Column | str, schema: T.StructType, binary: bool) -> tu
     ok = parsed.isNotNull() & parsed[_CORRUPT].isNull() & _closes_with(text, "}")
     if binary:
         ok = is_utf8(text) & ok
-    return ok, parsed.dropFields(_CORRUPT)
+    return ok, (parsed.dropFields(_CORRUPT) if schema.fields else parsed)
 
 
 def decode_object(value: Column | str, schema: T.StructType, *, binary: bool = True) -> Column:

@@ -99,3 +99,210 @@ def feed_latency(spark: SparkSession, tables_dir: str, clock: int = DEFAULT_CLOC
 def feed_latency_daily(spark: SparkSession, tables_dir: str, clock: int = DEFAULT_CLOCK) -> DataFrame:
     """Daily feed latency over the whole news topic."""
     return feed_latency_daily_frame(read_topic(spark, tables_dir, NEWS_TOPIC), clock)
+
+
+# --------------------------------------------------------------------------
+# Decoded news tables
+
+HEADER_SCHEMA = T.StructType([
+    T.StructField("vendor", T.StringType()),
+    T.StructField("platform", T.StringType()),
+    T.StructField("push_time", T.StringType()),
+    T.StructField("uuid", T.StringType()),
+    T.StructField("table_type", T.StringType()),
+    T.StructField("data", string_fields(
+        "site_name", "gather_time", "publish_time", "post_id", "news_url", "title",
+        "repeat_count", "comment_count", "like_count")),
+])
+
+
+def decode_news(envelope: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """News records that decode as JSON objects, with the header and data fields as text."""
+    return decode_objects(envelope, HEADER_SCHEMA, keep=keep)
+
+
+def json_decode_lenient_frame(envelope: DataFrame) -> DataFrame:
+    """Typed news table; fields that are not integers where integers are due become NULL."""
+    return decode_news(envelope).select(
+        "partition", "offset", "vendor", "platform",
+        json_int("push_time").alias("push_time"), "uuid", "table_type",
+        F.col("data.site_name").alias("site_name"),
+        F.col("data.gather_time").alias("gather_time"),
+        F.col("data.publish_time").alias("publish_time"),
+        json_int("data.repeat_count", 32).alias("repeat_count"),
+        json_int("data.comment_count", 32).alias("comment_count"),
+        json_int("data.like_count", 32).alias("like_count"))
+
+
+def news_flatten_frame(envelope: DataFrame) -> DataFrame:
+    """Header fields and the nested post id of every decodable news record."""
+    return decode_news(envelope).select(
+        "vendor", "platform", json_int("push_time").alias("push_time"), "uuid", "table_type",
+        F.col("data.post_id").alias("post_id"))
+
+
+def vendor_counts_frame(envelope: DataFrame) -> DataFrame:
+    """Per vendor text: records carrying a push time (vendors without any get 0)."""
+    return (decode_news(envelope, keep=())
+            .groupBy("vendor")
+            .agg(F.count(json_int("push_time")).alias("counts")))
+
+
+def tag_constant(df: DataFrame, name: str = "uio", value: str = "aaa") -> DataFrame:
+    """Adds a constant text column."""
+    return df.withColumn(name, F.lit(value))
+
+
+ARRIVAL_ORDER = ("timestamp", "partition", "offset")
+
+
+def _arrival_key() -> "F.Column":
+    return F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+
+
+def news_latest_by_uuid_frame(envelope: DataFrame) -> DataFrame:
+    """One row per story uuid: the fields of its latest arrival.
+
+    ``max_by`` over the arrival key is a partial aggregate: each task keeps one
+    candidate per uuid, so a story re-sent many times costs no more shuffle
+    than one sent once.
+    """
+    decoded = decode_news(envelope, keep=ARRIVAL_ORDER).where(F.col("uuid").isNotNull())
+    record = F.struct(
+        "partition", "offset", "vendor", F.col("data.site_name").alias("site_name"),
+        F.col("data.title").alias("title"),
+        json_int("data.repeat_count", 32).alias("repeat_count"),
+        json_int("push_time").alias("push_time"))
+    return (decoded.groupBy("uuid")
+            .agg(F.max_by(record, _arrival_key()).alias("r"))
+            .select("uuid", "r.*"))
+
+
+def first_arrival_by_uuid_frame(envelope: DataFrame) -> DataFrame:
+    """One row per story uuid: its earliest arrival, with the body as text.
+
+    This is what readers of a topic keyed by a stable record id see once
+    they drop repeated ids.
+    """
+    decoded = decode_objects(envelope, T.StructType([T.StructField("uuid", T.StringType())]),
+                             keep=(*ARRIVAL_ORDER, "value")).where(F.col("uuid").isNotNull())
+    record = F.struct("partition", "offset", F.col("value").cast("string").alias("value"))
+    return (decoded.groupBy("uuid")
+            .agg(F.min_by(record, _arrival_key()).alias("r"))
+            .select("uuid", "r.*"))
+
+
+def strip_affixes_frame(envelope: DataFrame, prefix: str = "https://", suffix: str = ".shtml") -> DataFrame:
+    """News URL with one literal prefix and then one literal suffix removed."""
+    from tidewire.functions.text import strip_prefix, strip_suffix
+    url = F.col("data.news_url")
+    return decode_news(envelope).select(
+        "partition", "offset", strip_suffix(strip_prefix(url, prefix), suffix).alias("url_path"))
+
+
+def normalize_timestamps_frame(envelope: DataFrame, offset: str = FEED_OFFSET) -> DataFrame:
+    """Text and epoch times as instants and canonical UTC text, stamped with the load date."""
+    from tidewire.functions.times import ISO_T_FORMAT, ISO_T_PATTERN, LOCAL_TEXT_FORMAT, LOCAL_TEXT_PATTERN
+    from tidewire.functions.times import epoch_to_instant
+    both = ((LOCAL_TEXT_FORMAT, LOCAL_TEXT_PATTERN), (ISO_T_FORMAT, ISO_T_PATTERN))
+    gather_s = local_text_to_epoch("data.gather_time", offset, both)
+    publish_s = local_text_to_epoch("data.publish_time", offset, both)
+    return decode_news(envelope).select(
+        "partition", "offset",
+        epoch_to_instant(gather_s).alias("gather_ts"),
+        epoch_to_instant(publish_s).alias("publish_ts"),
+        epoch_to_instant(json_int("push_time")).alias("push_ts"),
+        F.date_format(epoch_to_wall(gather_s), "yyyy-MM-dd HH:mm:ss").alias("gather_text"),
+        F.current_date().alias("load_date"))
+
+
+def calendar_enrich_frame(envelope: DataFrame, shift_days: int = 7, offset: str = FEED_OFFSET) -> DataFrame:
+    """Year-quarter, shifted date, arrival millisecond and story age of news with a push time."""
+    from tidewire.functions.times import duration_hms
+    decoded = decode_news(envelope, keep=("partition", "offset", "timestamp")) \
+        .withColumn("push_s", json_int("push_time")).where(F.col("push_s").isNotNull())
+    push_date = local_date("push_s", "+00:00")
+    age = F.col("push_s") - local_text_to_epoch("data.publish_time", offset)
+    return decoded.select(
+        "partition", "offset",
+        F.concat(F.year(push_date).cast("string"), F.quarter(push_date).cast("string")).alias("year_quarter"),
+        F.date_add(push_date, shift_days).alias("shifted_date"),
+        F.pmod(F.unix_millis("timestamp"), F.lit(1000)).cast("int").alias("millisecond"),
+        duration_hms(age).alias("age_hms"))
+
+
+def late_rows_frame(envelope: DataFrame, delay_s: int = 60, window_s: int = 60,
+                    bucket_s: int = 1) -> DataFrame:
+    """News records that arrive after the watermark has closed their window.
+
+    A record's watermark is the largest push time of all records that arrived
+    strictly before it, less ``delay_s``.  That is a running maximum over the
+    whole arrival order; instead of one global sort it is computed in two
+    levels: the maximum per ``bucket_s`` second of arrival (one small row per
+    second of the topic's time span), a running maximum over those buckets,
+    and a running maximum inside each bucket.
+    """
+    stories = (decode_objects(envelope, T.StructType([T.StructField("push_time", T.StringType())]),
+                              keep=ARRIVAL_ORDER)
+               .select(*ARRIVAL_ORDER, json_int("push_time").alias("push_s"))
+               .where(F.col("push_s").isNotNull())
+               .withColumn("bucket", F.floor(F.unix_micros("timestamp") / F.lit(bucket_s * 1_000_000))))
+    per_bucket = stories.groupBy("bucket").agg(F.max("push_s").alias("bucket_max"))
+    from pyspark.sql import Window
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per second of arrival span: small and bounded by time, not by volume.
+    earlier = per_bucket.select("bucket", F.max("bucket_max").over(before).alias("earlier_max"))
+    inside = Window.partitionBy("bucket").orderBy(*ARRIVAL_ORDER) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    with_max = (stories.join(earlier, "bucket")
+                .withColumn("prior_max", F.greatest(F.col("earlier_max"), F.max("push_s").over(inside))))
+    start = floor_to("push_s", window_s)
+    watermark = F.col("prior_max") - F.lit(delay_s)
+    return (with_max
+            .where(F.col("prior_max").isNotNull() & (start + F.lit(window_s) <= watermark))
+            .select("partition", "offset",
+                    F.timestamp_seconds("push_s").alias("push_ts"),
+                    F.timestamp_seconds(start).alias("window_start"),
+                    F.timestamp_seconds(watermark).alias("watermark")))
+
+
+def _news(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_topic(spark, tables_dir, NEWS_TOPIC)
+
+
+def json_decode_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return json_decode_lenient_frame(_news(spark, tables_dir))
+
+
+def news_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return news_flatten_frame(_news(spark, tables_dir))
+
+
+def vendor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-vendor push-time counts, in the tagged form of the second output."""
+    return tag_constant(vendor_counts_frame(_news(spark, tables_dir)))
+
+
+def news_latest_by_uuid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return news_latest_by_uuid_frame(_news(spark, tables_dir))
+
+
+def topic_replay_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return first_arrival_by_uuid_frame(_news(spark, tables_dir))
+
+
+def strip_affixes(spark: SparkSession, tables_dir: str, prefix: str = "https://",
+                  suffix: str = ".shtml") -> DataFrame:
+    return strip_affixes_frame(_news(spark, tables_dir), prefix, suffix)
+
+
+def normalize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalize_timestamps_frame(_news(spark, tables_dir))
+
+
+def calendar_enrich(spark: SparkSession, tables_dir: str, shift_days: int = 7) -> DataFrame:
+    return calendar_enrich_frame(_news(spark, tables_dir), shift_days)
+
+
+def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_rows_frame(_news(spark, tables_dir))
