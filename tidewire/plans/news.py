@@ -141,6 +141,12 @@ def news_flatten_frame(envelope: DataFrame) -> DataFrame:
         F.col("data.post_id").alias("post_id"))
 
 
+def news_headers_frame(envelope: DataFrame) -> DataFrame:
+    """``vendor, uuid, site_name, push_time`` of every decodable news record."""
+    return decode_news(envelope, keep=()).select(
+        "vendor", "uuid", F.col("data.site_name").alias("site_name"), json_int("push_time").alias("push_time"))
+
+
 def vendor_counts_frame(envelope: DataFrame) -> DataFrame:
     """Per vendor text: records carrying a push time (vendors without any get 0)."""
     return (decode_news(envelope, keep=())
