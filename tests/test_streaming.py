@@ -97,27 +97,38 @@ def test_vendor_counts_fan_out(spark, sf0001, tmp_path):
         normalized(want.drop("uio").collect())
 
 
-def test_exactly_once_load_commits_rows_and_ledger_together(spark, sf0001):
-    rows_t, ledger_t = _db(spark, "messages_eo"), _db(spark, "ledger_eo")
-    ledger = read_table(spark, sf0001, "offset_ledger")
+def _ledger_table(spark, tables_dir, name):
+    target = _db(spark, name)
+    ledger = read_table(spark, tables_dir, "offset_ledger")
     (ledger.write.mode("overwrite")
      .option("createTableColumnTypes", "topic_group_partition VARCHAR(256), topic_group VARCHAR(256)")
-     .jdbc(ledger_t.url, ledger_t.table, properties=dict(ledger_t.properties)))
-    envelope = read_topic(spark, sf0001, "batch_topic")
+     .jdbc(target.url, target.table, properties=dict(target.properties)))
+    return target, ledger
+
+
+def test_exactly_once_load_failure_changes_nothing(spark, sf0001):
+    rows_t = _db(spark, "messages_fail")
+    ledger_t, ledger = _ledger_table(spark, sf0001, "ledger_fail")
     runner = jdbc.jvm_statement_runner(spark, rows_t)
 
     def failing(statements):
         runner(list(statements[:1]) + ["INSERT INTO NO_SUCH_TABLE VALUES (1)"])
     with pytest.raises(Exception):
-        jobs.load_batches_once(spark, envelope, rows_t, ledger_t, failing)
+        jobs.load_batches_once(spark, read_topic(spark, sf0001, "batch_topic"), rows_t, ledger_t, failing)
     assert jdbc.read_ranges(spark, rows_t).count() == 0
     assert normalized(jdbc.read_ranges(spark, ledger_t).collect()) == normalized(ledger.collect())
 
+
+def test_exactly_once_load_commits_rows_and_ledger_together(spark, sf0001):
+    rows_t = _db(spark, "messages_ok")
+    ledger_t, ledger = _ledger_table(spark, sf0001, "ledger_ok")
+    envelope = read_topic(spark, sf0001, "batch_topic")
+    runner = jdbc.jvm_statement_runner(spark, rows_t)
     jobs.load_batches_once(spark, envelope, rows_t, ledger_t, runner)
     want_rows = batches.exactly_once_rows(envelope, ledger)
     assert normalized(jdbc.read_ranges(spark, rows_t).collect()) == normalized(want_rows.collect())
     want_ledger = batches.advanced_ledger(envelope, ledger)
     assert normalized(jdbc.read_ranges(spark, ledger_t).collect()) == normalized(want_ledger.collect())
-
+    # A rerun after success finds nothing past the new offsets.
     jobs.load_batches_once(spark, envelope, rows_t, ledger_t, runner)
     assert jdbc.read_ranges(spark, rows_t).count() == want_rows.count()

@@ -162,12 +162,14 @@ def load_batches_once(spark: SparkSession, envelope: DataFrame, rows_target: jdb
                      F.lit(group).alias("topic_group"), F.col("partition").alias("partition_num"), "offsets"))
     jdbc.create_if_missing(rows, rows_target)
     rows_stage = jdbc._stage(rows, rows_target)
-    ledger_stage = jdbc._stage(moved, ledger_target, ["topic_group_partition"])
+    ledger_stage = jdbc._stage(moved, ledger_target, ["topic_group_partition", "topic_group"])
     cols = '"partition", "offset", "pos", "id", "name", "desc", "time"'
+    # Insert only rows still at or past the ledger's offset at commit time, so
+    # a concurrent or repeated load cannot insert a row twice.
     insert = (f"INSERT INTO {rows_target.table} ({cols}) SELECT {', '.join('s.' + c for c in cols.split(', '))} "
-              f"FROM {rows_stage} s LEFT JOIN {ledger_target.table} l "
-              f"ON l.\"topic_group\" = '{group}' AND l.\"partition_num\" = s.\"partition\" "
-              f"WHERE s.\"offset\" >= COALESCE(l.\"offsets\", 0)")
+              f"FROM {rows_stage} s WHERE NOT EXISTS (SELECT 1 FROM {ledger_target.table} l "
+              f"WHERE l.\"topic_group\" = '{group}' AND l.\"partition_num\" = s.\"partition\" "
+              f"AND l.\"offsets\" > s.\"offset\")")
     merge = jdbc.merge_statement(ledger_target, ledger_stage, ["topic_group_partition"],
                                  ["topic_group_partition", "topic_group", "partition_num", "offsets"])
     runner([insert, merge, f"DROP TABLE {rows_stage}", f"DROP TABLE {ledger_stage}"])
