@@ -48,7 +48,7 @@ class TopicSource:
         if self.kafka:
             df = spark.read.format("kafka").options(**self._kafka_options(starting)).load()
         else:
-            df = spark.read.parquet(self.path)
+            df = spread_small_scan(spark, spark.read.parquet(self.path))
         return df.select(*ENVELOPE_COLUMNS)
 
     def read_stream(self, spark: SparkSession, starting: str = "earliest",
@@ -75,6 +75,19 @@ class TopicSource:
         return reader.parquet(path).select(*ENVELOPE_COLUMNS)
 
 
+def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer splits than half the cores over all of them.
+
+    Decoding bodies is CPU-bound, and a topic landed as one small file is read
+    by one task.  Large inputs have many splits and are returned unchanged, so
+    this never adds a shuffle where the data is big.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
