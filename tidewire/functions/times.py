@@ -78,10 +78,11 @@ def local_date(seconds: Column | str, offset: str = FEED_OFFSET) -> Column:
 
 
 def hh_mm(seconds: Column | str, offset: str = FEED_OFFSET) -> Column:
-    """``HH:mm`` wall-clock text at ``offset``."""
-    day_seconds = F.pmod(_col(seconds) + F.lit(offset_seconds(offset)), F.lit(86400))
-    return F.format_string("%02d:%02d", (day_seconds / 3600).cast("int"),
-                           ((day_seconds % 3600) / 60).cast("int"))
+    """``HH:mm`` wall-clock text at ``offset``; NULL for NULL seconds."""
+    s = _col(seconds)
+    day_seconds = F.pmod(s + F.lit(offset_seconds(offset)), F.lit(86400))
+    return F.when(s.isNotNull(), F.format_string("%02d:%02d", (day_seconds / 3600).cast("int"),
+                                                 ((day_seconds % 3600) / 60).cast("int")))
 
 
 def duration_hms(seconds: Column | str) -> Column:
