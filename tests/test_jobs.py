@@ -140,3 +140,18 @@ def test_late_rows_follow_the_running_watermark(spark):
     bodies = [json.dumps({"push_time": p}) for p in (600, 800, 610, 650, 790, "x")]
     got = [(r.offset, r.watermark) for r in news.late_rows_frame(envelope(spark, bodies, step_s=0)).collect()]
     assert sorted(got) == [(2, dt.datetime(1970, 1, 1, 0, 12, 20)), (3, dt.datetime(1970, 1, 1, 0, 12, 20))]
+
+
+def test_replay_safe_publish_and_read_once(spark, odd_dir, tmp_path):
+    from tidewire.sinks.topics import TopicTarget, publish
+    from tidewire.sources.topics import TopicSource
+    env = news.read_topic(spark, odd_dir, news.NEWS_TOPIC)
+    target = TopicTarget("stories", path=str(tmp_path / "stories"))
+    publish(news.keyed_story_messages(env), target)
+    stream = TopicSource(path=target.path).read_stream(spark)
+    query = (news.read_once_by_key(stream).select(F.col("key").cast("string").alias("uuid"))
+             .writeStream.format("memory").queryName("stories_once").trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = sorted(r.uuid for r in spark.table("stories_once").collect())
+    want = sorted(r.uuid for r in news.first_arrival_by_uuid_frame(env).collect())
+    assert got == want

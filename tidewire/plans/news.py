@@ -198,6 +198,25 @@ def first_arrival_by_uuid_frame(envelope: DataFrame) -> DataFrame:
             .select("uuid", "r.*"))
 
 
+def keyed_story_messages(envelope: DataFrame) -> DataFrame:
+    """News bodies keyed by their story uuid, ready to publish with a stable record id.
+
+    Records without a uuid text are not published.
+    """
+    decoded = decode_objects(envelope, T.StructType([T.StructField("uuid", T.StringType())]),
+                             keep=("value",)).where(F.col("uuid").isNotNull())
+    return decoded.select(F.col("uuid").cast("binary").alias("key"), "value")
+
+
+def read_once_by_key(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """A reader's view of a keyed topic stream: each record id once.
+
+    Repeats arriving within ``delay`` of the first are dropped; state for a
+    key is released once the watermark passes, so it stays bounded.
+    """
+    return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["key"])
+
+
 def strip_affixes_frame(envelope: DataFrame, prefix: str = "https://", suffix: str = ".shtml") -> DataFrame:
     """News URL with one literal prefix and then one literal suffix removed."""
     from tidewire.functions.text import strip_prefix, strip_suffix
