@@ -132,3 +132,19 @@ def test_exactly_once_load_commits_rows_and_ledger_together(spark, sf0001):
     # A rerun after success finds nothing past the new offsets.
     jobs.load_batches_once(spark, envelope, rows_t, ledger_t, runner)
     assert jdbc.read_ranges(spark, rows_t).count() == want_rows.count()
+
+
+def test_latest_by_uuid_stream_never_goes_back(spark, sf001, tmp_path):
+    folder = str(tmp_path / "news")
+    parts = split_topic(os.path.join(sf001, "news_topic.parquet"), 3)
+    target = _db(spark, "latest_stream")
+    runner = jdbc.jvm_statement_runner(spark, target)
+    checkpoint = str(tmp_path / "ckpt")
+    # The last slice arrives first: older arrivals must not overwrite newer rows.
+    for part in (parts[2], parts[0], parts[1]):
+        add_file(folder, part)
+        _run(jobs.start_latest_by_uuid(spark, TopicSource(path=folder), target, checkpoint, runner,
+                                       trigger={"availableNow": True}))
+    got = jdbc.read_ranges(spark, target).drop("timestamp")
+    want = news.news_latest_by_uuid(spark, sf001)
+    assert normalized(got.collect()) == normalized(want.collect())

@@ -166,7 +166,7 @@ def _arrival_key() -> "F.Column":
     return F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
 
 
-def news_latest_by_uuid_frame(envelope: DataFrame) -> DataFrame:
+def news_latest_by_uuid_frame(envelope: DataFrame, with_arrival: bool = False) -> DataFrame:
     """One row per story uuid: the fields of its latest arrival.
 
     ``max_by`` over the arrival key is a partial aggregate: each task keeps one
@@ -174,8 +174,9 @@ def news_latest_by_uuid_frame(envelope: DataFrame) -> DataFrame:
     than one sent once.
     """
     decoded = decode_news(envelope, keep=ARRIVAL_ORDER).where(F.col("uuid").isNotNull())
+    arrival = ["timestamp"] if with_arrival else []
     record = F.struct(
-        "partition", "offset", "vendor", F.col("data.site_name").alias("site_name"),
+        *arrival, "partition", "offset", "vendor", F.col("data.site_name").alias("site_name"),
         F.col("data.title").alias("title"),
         json_int("data.repeat_count", 32).alias("repeat_count"),
         json_int("push_time").alias("push_time"))

@@ -124,6 +124,26 @@ def start_user_counts(spark: SparkSession, source: TopicSource, targets: Sequenc
     return _start(counts, write, checkpoint, "update", trigger)
 
 
+# A staged story replaces a stored one only if it arrived later.
+LATER_ARRIVAL = ('s."timestamp" > t."timestamp" OR (s."timestamp" = t."timestamp" AND '
+                 '(s."partition" > t."partition" OR (s."partition" = t."partition" AND s."offset" > t."offset")))')
+
+
+def start_latest_by_uuid(spark: SparkSession, source: TopicSource, target: jdbc.JdbcTarget, checkpoint: str,
+                         runner: jdbc.StatementRunner, trigger: dict | None = None) -> StreamingQuery:
+    """Upserts the latest received version of every story by uuid.
+
+    Each micro-batch is reduced to its latest arrival per uuid, then merged
+    under the condition that it arrived later than the stored row, so an older
+    arrival never overwrites a newer one and a replayed batch changes nothing.
+    """
+    def write(batch: DataFrame, _id: int) -> None:
+        latest = news.news_latest_by_uuid_frame(batch, with_arrival=True)
+        jdbc.upsert(latest, target, ["uuid"], runner, newer=LATER_ARRIVAL)
+    stream = source.read_stream(spark)
+    return _start(stream, write, checkpoint, "append", trigger)
+
+
 def start_vendor_counts(spark: SparkSession, source: TopicSource, plain: BatchWriter, tagged: BatchWriter,
                         checkpoint: str, tag: tuple[str, str] = ("uio", "aaa"),
                         trigger: dict | None = None) -> StreamingQuery:
