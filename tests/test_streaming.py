@@ -148,3 +148,37 @@ def test_latest_by_uuid_stream_never_goes_back(spark, sf001, tmp_path):
     got = jdbc.read_ranges(spark, target).drop("timestamp")
     want = news.news_latest_by_uuid(spark, sf001)
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_watermark_drops_late_rows_one_batch_behind(spark, tmp_path):
+    # Made-up stories, one file per micro-batch, with pushes at these seconds.
+    import pyarrow as pa
+    folder = str(tmp_path / "late")
+    schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                        ("partition", pa.int32()), ("offset", pa.int64()), ("timestamp", pa.timestamp("us", "UTC"))])
+    batches_s = [[0, 30], [200], [10], [20], [400]]
+    out = str(tmp_path / "windows")
+
+    def write(batch, batch_id):
+        batch.write.mode("append").parquet(out)
+    checkpoint = str(tmp_path / "ckpt")
+    offset = 0
+    for pushes in batches_s:
+        rows = []
+        for p in pushes:
+            body = ('{"vendor":"v","push_time":%d,"data":{"site_name":"s"}}' % p).encode()
+            rows.append({"key": None, "value": body, "topic": "t", "partition": 0, "offset": offset,
+                         "timestamp": 0})
+            offset += 1
+        add_file(folder, pa.Table.from_pylist(rows, schema=schema))
+        stories = jobs.event_time_stories(TopicSource(path=folder).read_stream(spark, max_per_trigger=1),
+                                          clock=1000, offset="+00:00")
+        agg = jobs.windowed_latency(stories, 60, offset="+00:00")
+        _run(agg.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    got = {(r.start_push_time.minute * 60 + r.start_push_time.second): r["count"]
+           for r in spark.read.parquet(out).collect()}
+    # Each run resumes with the watermark its checkpoint stored (200 - 60 = 140
+    # after the second file), so 10 and 20 are both dropped; 400 closes the
+    # 180 window, and its own window stays open.
+    assert got == {0: 2, 180: 1}
