@@ -182,3 +182,30 @@ def test_watermark_drops_late_rows_one_batch_behind(spark, tmp_path):
     # after the second file), so 10 and 20 are both dropped; 400 closes the
     # 180 window, and its own window stays open.
     assert got == {0: 2, 180: 1}
+
+
+def test_pv_uv_changelog_stream_replays_to_daily_rows(spark, sf001, tmp_path):
+    folder = str(tmp_path / "track")
+    parts = split_topic(os.path.join(sf001, "track_topic.parquet"), 3)
+    snapshot = _db(spark, "pv_uv_snapshot")
+    runner = jdbc.jvm_statement_runner(spark, snapshot)
+    out = str(tmp_path / "changelog")
+
+    def emit(changes, batch_id):
+        changes.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+    checkpoint = str(tmp_path / "ckpt")
+    for part in parts:
+        add_file(folder, part)
+        _run(jobs.start_pv_uv_changelog(spark, TopicSource(path=folder), snapshot, runner, emit, checkpoint,
+                                        trigger={"availableNow": True}))
+    state = {}
+    for r in spark.read.parquet(out).orderBy("batch", "seq").collect():
+        row = (r.summary_date, r.summary_min, r.pv, r.uv)
+        if r.is_add:
+            assert r.summary_date not in state
+            state[r.summary_date] = row
+        else:
+            assert state.pop(r.summary_date) == row
+    want = {r.summary_date: (r.summary_date, r.summary_min, r.pv, r.uv)
+            for r in clicks.daily_pv_uv(spark, sf001).where(F.col("summary_date").isNotNull()).collect()}
+    assert state == want

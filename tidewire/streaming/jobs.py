@@ -104,6 +104,49 @@ def start_daily_pv_uv(spark: SparkSession, source: TopicSource, target: jdbc.Jdb
     return _start(updates, write, checkpoint, "update", trigger)
 
 
+def changelog_rows(new_rows: DataFrame, stored: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Withdraw/add pairs for the rows of ``new_rows`` that differ from ``stored``.
+
+    ``is_add`` false carries the stored row, true the new one; a key not stored
+    before only gets the add.  Unchanged rows give nothing, so replaying a batch
+    whose result was already stored emits no change.
+    """
+    new = new_rows.select(key, F.struct(*columns).alias("new"))
+    old = stored.select(key, F.struct(*columns).alias("old"))
+    changed = (new.join(old, key, "left")
+               .where(F.col("old").isNull() | ~F.col("old").eqNullSafe(F.col("new"))))
+    events = F.array(F.struct(F.lit(0).alias("seq"), F.lit(False).alias("is_add"), F.col("old").alias("r")),
+                     F.struct(F.lit(1).alias("seq"), F.lit(True).alias("is_add"), F.col("new").alias("r")))
+    return (changed.select(F.inline(events)).where(F.col("r").isNotNull())
+            .select("seq", "is_add", *[F.col(f"r.{c}").alias(c) for c in columns]))
+
+
+def start_pv_uv_changelog(spark: SparkSession, source: TopicSource, snapshot: jdbc.JdbcTarget,
+                          runner: jdbc.StatementRunner, emit: BatchWriter, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Emits the daily PV/UV aggregate as a retract/add changelog while clicks arrive.
+
+    The stream keeps the running aggregate; each micro-batch's changed days are
+    compared with a stored snapshot (one row per day), the differences go to
+    ``emit`` and the snapshot is merged.  Days whose ``p_dt`` is NULL have no
+    merge key and are not emitted.
+    """
+    updates = pv_uv_updates(clicks.decode_clicks(source.read_stream(spark)))
+    columns = ["summary_date", "summary_min", "pv", "uv"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("summary_date").isNotNull()).select(*columns)
+        rows.persist()
+        try:
+            jdbc.create_if_missing(rows, snapshot, ["summary_date"])
+            stored = jdbc.read_ranges(spark, snapshot)
+            emit(changelog_rows(rows, stored, "summary_date", columns), batch_id)
+            jdbc.upsert(rows, snapshot, ["summary_date"], runner)
+        finally:
+            rows.unpersist()
+    return _start(updates, write, checkpoint, "update", trigger)
+
+
 def start_user_counts(spark: SparkSession, source: TopicSource, targets: Sequence[jdbc.JdbcTarget],
                       checkpoint: str, runner_for: Callable[[jdbc.JdbcTarget], jdbc.StatementRunner],
                       trigger: dict | None = None) -> StreamingQuery:
