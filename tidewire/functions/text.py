@@ -79,3 +79,16 @@ def render_template(template: str, columns: list[Column | str], null_text: str =
             pieces.append(F.lit("{}"))
         pieces.append(F.lit(rest))
     return F.concat(*pieces)
+
+
+def render_template_column(template: Column | str, columns: list[Column | str], null_text: str = "null") -> Column:
+    """As :func:`render_template`, for a template that differs per row (a column).
+
+    The template is split at its ``{}`` slots; slot ``i`` takes column ``i``,
+    slots beyond the columns stay ``{}``.
+    """
+    parts = F.split(_col(template), r"\{\}", -1)
+    values = F.array(*[F.coalesce(_col(c).cast("string"), F.lit(null_text)) for c in columns])
+    filled = F.transform(parts, lambda p, i: F.concat(p, F.when(
+        i < F.size(parts) - 1, F.coalesce(F.try_element_at(values, i + 1), F.lit("{}"))).otherwise(F.lit(""))))
+    return F.array_join(filled, "")
