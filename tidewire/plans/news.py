@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from tidewire.functions.json import decode_objects, json_int, string_fields
 from tidewire.functions.times import (
     FEED_OFFSET, epoch_to_wall, floor_to, integer_mean, local_date, local_text_to_epoch)
+from tidewire.session import shared_root
 from tidewire.sources.topics import read_topic
 
 NEWS_TOPIC = "news_topic"
@@ -264,24 +265,31 @@ def late_rows_frame(envelope: DataFrame, delay_s: int = 60, window_s: int = 60,
     A record's watermark is the largest push time of all records that arrived
     strictly before it, less ``delay_s``.  That is a running maximum over the
     whole arrival order; instead of one global sort it is computed in two
-    levels: the maximum per ``bucket_s`` second of arrival (one small row per
-    second of the topic's time span), a running maximum over those buckets,
-    and a running maximum inside each bucket.
+    levels.  The decoded records (a few numbers each) are shuffled once by
+    ``bucket_s``-second arrival bucket and checkpointed to the shared folder,
+    so the raw bodies are read and parsed once; from them come both the
+    running maximum inside each bucket and each bucket's maximum.  The bucket
+    maxima, one small row per second of the topic's arrival span, get a
+    running maximum over earlier buckets and are joined back (broadcast when
+    their count is small enough).
     """
+    from pyspark.sql import Window
+    from tidewire.operators.joins import broadcast_if_small
     stories = (decode_objects(envelope, T.StructType([T.StructField("push_time", T.StringType())]),
                               keep=ARRIVAL_ORDER)
                .select(*ARRIVAL_ORDER, json_int("push_time").alias("push_s"))
                .where(F.col("push_s").isNotNull())
-               .withColumn("bucket", F.floor(F.unix_micros("timestamp") / F.lit(bucket_s * 1_000_000))))
-    per_bucket = stories.groupBy("bucket").agg(F.max("push_s").alias("bucket_max"))
-    from pyspark.sql import Window
+               .withColumn("bucket", F.floor(F.unix_micros("timestamp") / F.lit(bucket_s * 1_000_000)))
+               .repartition("bucket"))
+    shared_root(envelope.sparkSession)
+    stories = stories.checkpoint()
+    inside = Window.partitionBy("bucket").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    within = stories.withColumn("inside_max", F.max("push_s").over(inside))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per second of arrival span: small and bounded by time, not by volume.
-    earlier = per_bucket.select("bucket", F.max("bucket_max").over(before).alias("earlier_max"))
-    inside = Window.partitionBy("bucket").orderBy(*ARRIVAL_ORDER) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    with_max = (stories.join(earlier, "bucket")
-                .withColumn("prior_max", F.greatest(F.col("earlier_max"), F.max("push_s").over(inside))))
+    earlier = (stories.groupBy("bucket").agg(F.max("push_s").alias("bucket_max"))
+               .select("bucket", F.max("bucket_max").over(before).alias("earlier_max")))
+    with_max = (within.join(broadcast_if_small(earlier), "bucket")
+                .withColumn("prior_max", F.greatest(F.col("earlier_max"), F.col("inside_max"))))
     start = floor_to("push_s", window_s)
     watermark = F.col("prior_max") - F.lit(delay_s)
     return (with_max
