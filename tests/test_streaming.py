@@ -25,26 +25,38 @@ def _db(spark, name):
     return base.with_table(name.upper())
 
 
-def test_feed_latency_stream_equals_batch(spark, sf0001, tmp_path):
+@pytest.mark.parametrize("width_s", [60, 86400])
+def test_feed_latency_stream_equals_batch(spark, sf0001, tmp_path, width_s):
     folder = str(tmp_path / "news")
     first, second = split_topic(os.path.join(sf0001, "news_topic.parquet"), 2)
-    target = _db(spark, "latency_stream")
+    target = _db(spark, f"latency_stream_{width_s}")
     checkpoint = str(tmp_path / "ckpt")
     source = TopicSource(path=folder)
-    # Two runs over one checkpoint; the whole topic arrives within the first
-    # two micro-batches, so only the watermark decides what is emitted.
+    # Two runs over one checkpoint; the whole topic arrives in the first run,
+    # so only the watermark decides what is emitted.
     add_file(folder, first)
     add_file(folder, second)
-    _run(jobs.start_feed_latency(spark, source, target, checkpoint, clock=news.DEFAULT_CLOCK,
+    _run(jobs.start_feed_latency(spark, source, target, checkpoint, width_s, clock=news.DEFAULT_CLOCK,
                                  trigger={"availableNow": True}))
     add_file(folder, sentinel_news(first, 4_000_000_000))
-    _run(jobs.start_feed_latency(spark, source, target, checkpoint, clock=news.DEFAULT_CLOCK,
+    _run(jobs.start_feed_latency(spark, source, target, checkpoint, width_s, clock=news.DEFAULT_CLOCK,
                                  trigger={"availableNow": True}))
-    streamed = jdbc.read_ranges(spark, target)
-    batch = news.feed_latency(spark, sf0001)
+    streamed = jdbc.read_ranges(spark, target).drop("batch_id")
+    batch = news.feed_latency(spark, sf0001) if width_s == 60 else news.feed_latency_daily(spark, sf0001)
     assert normalized(streamed.collect()) == normalized(batch.collect())
 
 
+def test_replayed_batch_replaces_its_rows(spark):
+    target = _db(spark, "replay_batch")
+    runner = jdbc.jvm_statement_runner(spark, target)
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "k int, v string")
+    for _ in range(2):
+        jdbc.replace_batch(rows, target, 7, runner)
+    jdbc.replace_batch(rows.limit(1), target, 8, runner)
+    got = sorted((r.k, r.v, r.batch_id) for r in jdbc.read_ranges(spark, target).collect())
+    assert got == [(1, "a", 7), (1, "a", 8), (2, None, 7)]
+
+
 def test_daily_pv_uv_stream_equals_batch_across_restart(spark, sf001, tmp_path):
     folder = str(tmp_path / "track")
     parts = split_topic(os.path.join(sf001, "track_topic.parquet"), 3)

@@ -58,17 +58,21 @@ def windowed_latency(stories: DataFrame, width_s: int = 60, offset: str = FEED_O
 
 
 def start_feed_latency(spark: SparkSession, source: TopicSource, target: jdbc.JdbcTarget, checkpoint: str,
-                       width_s: int = 60, clock: int | None = None,
+                       width_s: int = 60, clock: int | None = None, runner: jdbc.StatementRunner | None = None,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Appends each closed feed-latency window to a database table.
+    """Appends each closed feed-latency window to a database table, exactly once.
 
     Append mode emits a window once the watermark passes its end; rows later
     than that are dropped by the watermark and reported by the late-rows job.
-    A replayed micro-batch re-inserts its windows, so the target table should
-    key them on (window, vendor, site) or be read with that key.
+    Each micro-batch's windows are written with its batch id, replacing any
+    rows an interrupted attempt of the same batch left, so a restart from the
+    checkpoint neither loses nor double-counts a window.  ``clock`` fixes the
+    "now" of the push delay; by default it is the processing time.
     """
     agg = windowed_latency(event_time_stories(source.read_stream(spark), clock), width_s)
-    return _start(agg, lambda batch, _id: jdbc.append(batch, target), checkpoint, "append", trigger)
+    run = runner or jdbc.jvm_statement_runner(spark, target)
+    return _start(agg, lambda batch, batch_id: jdbc.replace_batch(batch, target, batch_id, run),
+                  checkpoint, "append", trigger)
 
 
 def pv_uv_updates(clicks_stream: DataFrame, offset: str = FEED_OFFSET) -> DataFrame:
