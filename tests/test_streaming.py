@@ -221,3 +221,33 @@ def test_pv_uv_changelog_stream_replays_to_daily_rows(spark, sf001, tmp_path):
     want = {r.summary_date: (r.summary_date, r.summary_min, r.pv, r.uv)
             for r in clicks.daily_pv_uv(spark, sf001).where(F.col("summary_date").isNotNull()).collect()}
     assert state == want
+
+
+def test_news_flatten_load_quarantines_bad_records(spark, odd_dir, tmp_path):
+    from tidewire.plans.topics import quarantine_frame
+    target = _db(spark, "news_flat")
+    source = TopicSource(path=os.path.join(odd_dir, "news_topic.parquet"))
+    _run(jobs.start_news_flatten(spark, source, target, str(tmp_path / "quarantine"), str(tmp_path / "ckpt"),
+                                 trigger={"availableNow": True}))
+    env = read_topic(spark, odd_dir, "news_topic")
+    assert normalized(jdbc.read_ranges(spark, target).drop("batch_id").collect()) == \
+        normalized(news.news_flatten_frame(env).collect())
+    bad = spark.read.parquet(str(tmp_path / "quarantine")).drop("batch")
+    assert normalized(bad.collect()) == normalized(quarantine_frame(env, "object").collect())
+    assert bad.count() > 0
+
+
+def test_nested_flatten_binds_columns_by_position(spark, sf0001, tmp_path):
+    from pyspark.sql import types as T
+    from tidewire.plans import documents
+    schema = T.StructType([T.StructField(n, t) for n, t in [
+        ("doc_id", T.LongType()), ("doc_name", T.StringType()), ("doc_date", T.DateType()),
+        ("s1", T.StringType()), ("first_f1", T.StringType()), ("c1", T.StringType()), ("c2", T.StringType())]])
+    target = _db(spark, "docs_flat")
+    source = TopicSource(path=os.path.join(sf0001, "doc_topic.parquet"))
+    _run(jobs.start_nested_flatten(spark, source, target, schema, str(tmp_path / "q"), str(tmp_path / "ckpt"),
+                                   trigger={"availableNow": True}))
+    got = jdbc.read_ranges(spark, target).drop("batch_id")
+    assert got.columns == schema.fieldNames()
+    want = documents.nested_flatten_frame(read_topic(spark, sf0001, "doc_topic"))
+    assert normalized(got.collect()) == normalized(want.collect())

@@ -36,6 +36,11 @@ def quarantine_bad_records_with_values(spark: SparkSession, tables_dir: str,
     return reduce(DataFrame.unionByName, parts)
 
 
+def write_quarantine_table(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Writes the bad records of every topic, raw value included, partitioned by topic."""
+    quarantine_bad_records_with_values(spark, tables_dir).write.mode("overwrite").partitionBy("topic").parquet(path)
+
+
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bad records of the five topics: ``topic, partition, offset, reason``."""
     return quarantine_bad_records_with_values(spark, tables_dir).drop("value")

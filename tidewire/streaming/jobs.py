@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewire.functions.times import FEED_OFFSET, epoch_to_wall, hh_mm, local_date, offset_seconds
-from tidewire.plans import batches, behavior, clicks, news
+from tidewire.operators.schema import conform
+from tidewire.plans import batches, behavior, clicks, documents, news
+from tidewire.plans.topics import quarantine_frame
 from tidewire.sinks import jdbc
 from tidewire.sources.topics import TopicSource
 
@@ -75,6 +77,49 @@ def start_feed_latency(spark: SparkSession, source: TopicSource, target: jdbc.Jd
                   checkpoint, "append", trigger)
 
 
+def _load_with_quarantine(spark: SparkSession, source: TopicSource, to_rows: Callable[[DataFrame], DataFrame],
+                          target: jdbc.JdbcTarget, quarantine_path: str, checkpoint: str,
+                          runner: jdbc.StatementRunner | None, trigger: dict | None) -> StreamingQuery:
+    run = runner or jdbc.jvm_statement_runner(spark, target)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            jdbc.replace_batch(to_rows(batch), target, batch_id, run)
+            (quarantine_frame(batch, "object").write.mode("overwrite")
+             .parquet(f"{quarantine_path}/batch={batch_id}"))
+        finally:
+            batch.unpersist()
+    return _start(source.read_stream(spark), write, checkpoint, "append", trigger)
+
+
+def start_news_flatten(spark: SparkSession, source: TopicSource, target: jdbc.JdbcTarget, quarantine_path: str,
+                       checkpoint: str, runner: jdbc.StatementRunner | None = None,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Appends news header rows to a database table; undecodable records go to quarantine.
+
+    Quarantined records keep topic, partition, offset, the reason and the raw
+    value.  Both outputs are replaced per micro-batch id, so a replay writes
+    nothing twice.
+    """
+    return _load_with_quarantine(spark, source, news.news_flatten_frame, target, quarantine_path, checkpoint,
+                                 runner, trigger)
+
+
+def start_nested_flatten(spark: SparkSession, source: TopicSource, target: jdbc.JdbcTarget,
+                         target_schema, quarantine_path: str, checkpoint: str,
+                         runner: jdbc.StatementRunner | None = None,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Appends flattened documents to a table whose columns are bound by position.
+
+    ``target_schema`` names and types the table's columns in order; a query
+    with another number of columns is rejected before anything is written.
+    """
+    return _load_with_quarantine(
+        spark, source, lambda b: conform(documents.nested_flatten_frame(b), target_schema), target,
+        quarantine_path, checkpoint, runner, trigger)
+
+
 def pv_uv_updates(clicks_stream: DataFrame, offset: str = FEED_OFFSET) -> DataFrame:
     """Running per-day PV, exact UV and latest click time of a click stream.
 
