@@ -79,3 +79,42 @@ def test_table_export_publishes_keyed_messages(spark, sf0001, tmp_path):
     summary = delivery.export_summary(messages)
     assert summary.where(F.col("result") != 1).count() == 0
     assert summary.count() == messages.select("g").distinct().count()
+
+
+def test_scan_modes(spark, sf0001):
+    from tidewire.plans import batches
+    envelope = read_topic(spark, sf0001, "batch_topic")
+    ledger = read_table(spark, sf0001, "offset_ledger")
+    assert batches.scan_from_offsets(envelope, ledger, "earliest").count() == envelope.count()
+    assert batches.scan_from_offsets(envelope, ledger, "latest").count() == 0
+    stored = batches.scan_from_offsets(envelope, ledger, "stored", "batch_msgs_audit")
+    starts = {r.partition_num: r.offsets for r in ledger.where("topic_group = 'batch_msgs_audit'").collect()}
+    for r in stored.select("partition", "offset").collect():
+        assert r.offset >= starts.get(r.partition, 0)
+
+
+def test_quarantine_table_keeps_raw_values(spark, odd_dir, tmp_path):
+    from tidewire.plans import topics
+    path = str(tmp_path / "quarantine")
+    topics.write_quarantine_table(spark, odd_dir, path)
+    stored = spark.read.parquet(path)
+    want = topics.quarantine_bad_records(spark, odd_dir)
+    assert normalized(stored.select("topic", "partition", "offset", "reason").collect()) == normalized(want.collect())
+    assert stored.where(F.col("value").isNull()).count() == 0
+
+
+def test_catalog_stream_resumes_without_duplicates(spark, sf001, tmp_path):
+    from tests.streams import add_file, split_topic
+    from tidewire.sinks import catalog as catalog_sink
+    from tidewire.sources.topics import TopicSource
+    folder = str(tmp_path / "news")
+    catalog_sink.ensure_database(spark, "tw_resume", str(tmp_path / "db"))
+    name = catalog_sink.ensure_table(spark, "tw_resume", "headers",
+                                     "vendor string, uuid string, site_name string, push_time bigint")
+    for part in split_topic(os.path.join(sf001, "news_topic.parquet"), 2):
+        add_file(folder, part)
+        headers = news.news_headers_frame(TopicSource(path=folder).read_stream(spark))
+        query = catalog_sink.stream_append_table(headers, name, str(tmp_path / "ckpt"))
+        query.awaitTermination()
+    want = news.news_headers_frame(read_topic(spark, sf001, "news_topic"))
+    assert normalized(spark.table(name).collect()) == normalized(want.collect())
