@@ -251,3 +251,17 @@ def test_nested_flatten_binds_columns_by_position(spark, sf0001, tmp_path):
     assert got.columns == schema.fieldNames()
     want = documents.nested_flatten_frame(read_topic(spark, sf0001, "doc_topic"))
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_pv_uv_curve_stream_equals_batch(spark, sf001, tmp_path):
+    folder = str(tmp_path / "track")
+    parts = split_topic(os.path.join(sf001, "track_topic.parquet"), 3)
+    target = _db(spark, "curve_stream")
+    checkpoint, history = str(tmp_path / "ckpt"), str(tmp_path / "history")
+    for part in parts:
+        add_file(folder, part)
+        _run(jobs.start_pv_uv_curve(spark, TopicSource(path=folder), target, history, checkpoint,
+                                    trigger={"availableNow": True}))
+    got = jdbc.read_ranges(spark, target)
+    want = clicks.pv_uv_curve(spark, sf001).where(F.col("summary_date").isNotNull()).drop("current_times")
+    assert normalized(got.collect()) == normalized(want.collect())

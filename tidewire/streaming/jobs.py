@@ -19,6 +19,7 @@ from tidewire.functions.times import FEED_OFFSET, epoch_to_wall, hh_mm, local_da
 from tidewire.operators.schema import conform
 from tidewire.plans import batches, behavior, clicks, documents, news
 from tidewire.plans.topics import quarantine_frame
+from tidewire.operators.joins import broadcast_if_small
 from tidewire.sinks import jdbc
 from tidewire.sources.topics import TopicSource
 
@@ -153,6 +154,40 @@ def start_daily_pv_uv(spark: SparkSession, source: TopicSource, target: jdbc.Jdb
     return _start(updates, write, checkpoint, "update", trigger)
 
 
+# Stored (day, address, minute) rows; partition values are read back as text.
+CURVE_HISTORY_DDL = ("client_ip string, summary_min string, views bigint, last_c bigint, "
+                     "summary_date string, batch bigint")
+
+
+def start_pv_uv_curve(spark: SparkSession, source: TopicSource, target: jdbc.JdbcTarget, history_path: str,
+                      checkpoint: str, runner: jdbc.StatementRunner | None = None,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Keeps the cumulative per-minute PV/UV curve of every day current in a database table.
+
+    Each micro-batch reduces its clicks to one row per (day, address, minute)
+    and stores them under ``history_path``, partitioned by day and batch id
+    (a replayed batch overwrites its own partition).  The curve is then
+    recomputed for the days the batch touched only, from their stored rows,
+    and merged by (day, minute).  A late click that moves a visitor's first
+    minute earlier is so reflected in every later minute of its day.  Days
+    whose ``p_dt`` is NULL have no merge key and are not written.
+    """
+    run = runner or jdbc.jvm_statement_runner(spark, target)
+    stream = clicks.decode_clicks(source.read_stream(spark))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        reduced = clicks.reduce_visits(clicks.minute_clicks(batch, decoded=True), "summary_min") \
+            .where(F.col("summary_date").isNotNull()).withColumn("batch", F.lit(batch_id))
+        (reduced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("summary_date", "batch").parquet(history_path))
+        touched = broadcast_if_small(reduced.select("summary_date").distinct())
+        history = (spark.read.schema(CURVE_HISTORY_DDL).parquet(history_path)
+                   .join(touched, "summary_date", "left_semi"))
+        curve = clicks.curve_from_steps(clicks.steps_from_reduced(history, "summary_min"))
+        jdbc.upsert(curve.drop("current_times"), target, ["summary_date", "summary_min"], run)
+    return _start(stream, write, checkpoint, "append", trigger)
+
+
 def changelog_rows(new_rows: DataFrame, stored: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Withdraw/add pairs for the rows of ``new_rows`` that differ from ``stored``.
 
