@@ -1,6 +1,5 @@
 """Decoding rules for message bodies, integers and local times."""
 
-from pyspark.sql import functions as F
 
 from tests.envelopes import envelope
 from tidewire.functions.json import decode_objects, json_int, json_shape_reason, string_fields

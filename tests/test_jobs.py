@@ -6,7 +6,6 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import normalized
 from tests.envelopes import envelope
 from tidewire.plans import campaign, clicks, documents, news
 
