@@ -1,0 +1,70 @@
+"""A seeded, distributed source of generated rows, for load tests and demos.
+
+Every column is derived from the row id with a seeded hash, so a row's values
+do not depend on how the rows are partitioned, and a batch read and a
+streaming read (Spark's rate source) give the same columns.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789"
+
+
+@dataclass(frozen=True)
+class IntColumn:
+    """Integers drawn evenly from ``low`` to ``high``, both included."""
+
+    name: str
+    low: int
+    high: int
+
+
+@dataclass(frozen=True)
+class TextColumn:
+    """Texts of ``length`` characters from lower-case letters and digits."""
+
+    name: str
+    length: int
+
+
+@dataclass(frozen=True)
+class ConstantColumn:
+    name: str
+    value: object
+
+
+def _column(spec, seed: int, index: int) -> Column:
+    def draw(salt: int) -> Column:
+        return F.abs(F.xxhash64(F.col("id"), F.lit(seed), F.lit(index), F.lit(salt)))
+    if isinstance(spec, IntColumn):
+        return (F.lit(spec.low) + F.pmod(draw(0), F.lit(spec.high - spec.low + 1))).alias(spec.name)
+    if isinstance(spec, TextColumn):
+        chars = [F.substring(F.lit(_ALPHABET), (F.pmod(draw(i + 1), F.lit(len(_ALPHABET))) + 1).cast("int"), 1)
+                 for i in range(spec.length)]
+        return F.concat(*chars).alias(spec.name)
+    if isinstance(spec, ConstantColumn):
+        return F.lit(spec.value).alias(spec.name)
+    raise TypeError(f"unknown column spec {spec!r}")
+
+
+def generated_rows(ids: DataFrame, columns: list, seed: int = 0) -> DataFrame:
+    """Generated columns for every ``id`` of ``ids`` (from ``spark.range`` or the rate source)."""
+    return ids.select("id", *[_column(c, seed, i) for i, c in enumerate(columns)])
+
+
+def generated_table(spark: SparkSession, rows: int, columns: list, seed: int = 0,
+                    partitions: int | None = None) -> DataFrame:
+    """``rows`` generated rows, spread over ``partitions`` tasks."""
+    return generated_rows(spark.range(0, rows, 1, partitions), columns, seed)
+
+
+def generated_stream(spark: SparkSession, rows_per_second: int, columns: list, seed: int = 0) -> DataFrame:
+    """An unbounded stream of generated rows at ``rows_per_second``."""
+    ids = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load() \
+        .select(F.col("value").alias("id"), "timestamp")
+    return ids.select("id", "timestamp", *[_column(c, seed, i) for i, c in enumerate(columns)])
