@@ -154,3 +154,20 @@ def test_replay_safe_publish_and_read_once(spark, odd_dir, tmp_path):
     got = sorted(r.uuid for r in spark.table("stories_once").collect())
     want = sorted(r.uuid for r in news.first_arrival_by_uuid_frame(env).collect())
     assert got == want
+
+
+def test_strict_decoding_checks_every_member(spark):
+    loose = DOC.replace('"obj": {"time1": "10:12:14Z", "str1": "s", "lg": 5}', '"obj": null') \
+        .replace('"arr": [{"f1": "f1str11", "f2": 1}, {"f1": "f1str22", "f2": 2}]', '"arr": null')
+    row = documents.strict_documents_frame(envelope(spark, [loose])).first()
+    assert row.obj is None and row.arr is None and row.id == 1
+    broken = {
+        "map": DOC.replace('{"flink": 123}', '{"flink": "x"}'),
+        "mapinmap": DOC.replace('{"inner_map": {"key": 234}}', '{"inner_map": 5}'),
+        "arr": DOC.replace('"f2": 2}', '"f2": "two"}'),
+        "obj": DOC.replace('"lg": 5', '"lg": 5.5'),
+        "timestamp": DOC.replace("2020-07-28T10:12:14Z", "28/07/2020"),
+    }
+    for member, body in broken.items():
+        with pytest.raises(Exception, match=f"{member} "):
+            documents.strict_documents_frame(envelope(spark, [DOC, body])).collect()
