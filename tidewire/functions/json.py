@@ -48,11 +48,12 @@ def is_utf8(text: Column) -> Column:
 def _closes_with(text: Column, closer: str) -> Column:
     # The parser stops after the first complete value; a value followed by
     # other text must not count, so the trimmed text has to end with it.
-    return F.endswith(F.rtrim(text, F.lit(JSON_WHITESPACE)), F.lit(closer))
+    # Most bodies end with the bracket itself; only the others are trimmed.
+    return F.endswith(text, F.lit(closer)) | F.endswith(F.rtrim(text, F.lit(JSON_WHITESPACE)), F.lit(closer))
 
 
 def _opens_with(text: Column, opener: str) -> Column:
-    return F.startswith(F.ltrim(text, F.lit(JSON_WHITESPACE)), F.lit(opener))
+    return F.startswith(text, F.lit(opener)) | F.startswith(F.ltrim(text, F.lit(JSON_WHITESPACE)), F.lit(opener))
 
 
 def _object_parse(value: Column | str, schema: T.StructType, binary: bool) -> tuple[Column, Column]:
