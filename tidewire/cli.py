@@ -59,6 +59,8 @@ JOBS = {
     "topic_relay": delivery.topic_relay,
     "catalog_overwrite": delivery.catalog_overwrite,
     "news_to_catalog": delivery.news_to_catalog,
+    "site_vendor_mix": news.site_vendor_mix,
+    "click_action_funnel": clicks.click_action_funnel,
 }
 
 

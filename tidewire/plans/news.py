@@ -300,6 +300,33 @@ def late_rows_frame(envelope: DataFrame, delay_s: int = 60, window_s: int = 60,
                     F.timestamp_seconds(watermark).alias("watermark")))
 
 
+def site_vendor_mix_frame(envelope: DataFrame) -> DataFrame:
+    """Per site: stories, distinct vendors, the main vendor and its share of the site's stories.
+
+    Sites are normally fed by one vendor; a low share or several vendors flags
+    a site whose feed moved or is duplicated.  Counting per (site, vendor) is
+    a partial aggregate, so a hot site costs one row per vendor and task; the
+    ranking then sees at most one row per vendor of a site.  Ties for the main
+    vendor go to the smallest vendor text.
+    """
+    from pyspark.sql import Window
+    pairs = (decode_news(envelope, keep=())
+             .groupBy(F.col("data.site_name").alias("site_name"), "vendor")
+             .agg(F.count(F.lit(1)).alias("n")))
+    ranked = pairs.withColumn("rank", F.row_number().over(
+        Window.partitionBy("site_name").orderBy(F.desc("n"), F.asc_nulls_last("vendor"))))
+    return (ranked.groupBy("site_name")
+            .agg(F.sum("n").alias("stories"), F.count("vendor").alias("vendors"),
+                 F.max_by("vendor", F.col("rank") == 1).alias("main_vendor"),
+                 F.max(F.when(F.col("rank") == 1, F.col("n"))).alias("main_n"))
+            .select("site_name", F.col("stories").cast("bigint").alias("stories"), "vendors", "main_vendor",
+                    (F.col("main_n") / F.col("stories")).alias("main_share")))
+
+
+def site_vendor_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return site_vendor_mix_frame(read_topic(spark, tables_dir, NEWS_TOPIC))
+
+
 def _news(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic(spark, tables_dir, NEWS_TOPIC)
 
