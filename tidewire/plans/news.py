@@ -7,13 +7,16 @@ The news topic carries one JSON object per story push: vendor, platform,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewire.functions.json import decode_objects, json_int, string_fields
+from tidewire.functions.text import strip_prefix, strip_suffix
 from tidewire.functions.times import (
-    FEED_OFFSET, epoch_to_wall, floor_to, integer_mean, local_date, local_text_to_epoch)
+    FEED_OFFSET, ISO_T_FORMAT, ISO_T_PATTERN, LOCAL_TEXT_FORMAT, LOCAL_TEXT_PATTERN, duration_hms,
+    epoch_to_instant, epoch_to_wall, floor_to, integer_mean, local_date, local_text_to_epoch)
+from tidewire.operators.joins import broadcast_if_small
 from tidewire.session import shared_root
 from tidewire.sources.topics import read_topic
 
@@ -163,7 +166,7 @@ def tag_constant(df: DataFrame, name: str = "uio", value: str = "aaa") -> DataFr
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 
 
-def _arrival_key() -> "F.Column":
+def _arrival_key() -> Column:
     return F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
 
 
@@ -221,7 +224,6 @@ def read_once_by_key(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
 
 def strip_affixes_frame(envelope: DataFrame, prefix: str = "https://", suffix: str = ".shtml") -> DataFrame:
     """News URL with one literal prefix and then one literal suffix removed."""
-    from tidewire.functions.text import strip_prefix, strip_suffix
     url = F.col("data.news_url")
     return decode_news(envelope).select(
         "partition", "offset", strip_suffix(strip_prefix(url, prefix), suffix).alias("url_path"))
@@ -229,8 +231,6 @@ def strip_affixes_frame(envelope: DataFrame, prefix: str = "https://", suffix: s
 
 def normalize_timestamps_frame(envelope: DataFrame, offset: str = FEED_OFFSET) -> DataFrame:
     """Text and epoch times as instants and canonical UTC text, stamped with the load date."""
-    from tidewire.functions.times import ISO_T_FORMAT, ISO_T_PATTERN, LOCAL_TEXT_FORMAT, LOCAL_TEXT_PATTERN
-    from tidewire.functions.times import epoch_to_instant
     both = ((LOCAL_TEXT_FORMAT, LOCAL_TEXT_PATTERN), (ISO_T_FORMAT, ISO_T_PATTERN))
     gather_s = local_text_to_epoch("data.gather_time", offset, both)
     publish_s = local_text_to_epoch("data.publish_time", offset, both)
@@ -245,7 +245,6 @@ def normalize_timestamps_frame(envelope: DataFrame, offset: str = FEED_OFFSET) -
 
 def calendar_enrich_frame(envelope: DataFrame, shift_days: int = 7, offset: str = FEED_OFFSET) -> DataFrame:
     """Year-quarter, shifted date, arrival millisecond and story age of news with a push time."""
-    from tidewire.functions.times import duration_hms
     decoded = decode_news(envelope, keep=("partition", "offset", "timestamp")) \
         .withColumn("push_s", json_int("push_time")).where(F.col("push_s").isNotNull())
     push_date = local_date("push_s", "+00:00")
@@ -273,8 +272,6 @@ def late_rows_frame(envelope: DataFrame, delay_s: int = 60, window_s: int = 60,
     running maximum over earlier buckets and are joined back (broadcast when
     their count is small enough).
     """
-    from pyspark.sql import Window
-    from tidewire.operators.joins import broadcast_if_small
     stories = (decode_objects(envelope, T.StructType([T.StructField("push_time", T.StringType())]),
                               keep=ARRIVAL_ORDER)
                .select(*ARRIVAL_ORDER, json_int("push_time").alias("push_s"))
@@ -309,7 +306,6 @@ def site_vendor_mix_frame(envelope: DataFrame) -> DataFrame:
     ranking then sees at most one row per vendor of a site.  Ties for the main
     vendor go to the smallest vendor text.
     """
-    from pyspark.sql import Window
     pairs = (decode_news(envelope, keep=())
              .groupBy(F.col("data.site_name").alias("site_name"), "vendor")
              .agg(F.count(F.lit(1)).alias("n")))
