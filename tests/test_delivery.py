@@ -118,3 +118,12 @@ def test_catalog_stream_resumes_without_duplicates(spark, sf001, tmp_path):
         query.awaitTermination()
     want = news.news_headers_frame(read_topic(spark, sf001, "news_topic"))
     assert normalized(spark.table(name).collect()) == normalized(want.collect())
+
+
+def test_news_landed_once_feeds_latency(spark, odd_dir, tmp_path):
+    landed = delivery.news_landing(spark, odd_dir, str(tmp_path / "landed"))
+    env = read_topic(spark, odd_dir, "news_topic")
+    assert normalized(landed.drop("arrival_date").collect()) == \
+        normalized(news.decoded_news_frame(env).drop("arrival_date").collect())
+    assert normalized(news.feed_latency_from_landed(landed).collect()) == \
+        normalized(news.feed_latency(spark, odd_dir).collect())

@@ -61,6 +61,7 @@ JOBS = {
     "news_to_catalog": delivery.news_to_catalog,
     "site_vendor_mix": news.site_vendor_mix,
     "click_action_funnel": clicks.click_action_funnel,
+    "news_landing": delivery.news_landing,
 }
 
 

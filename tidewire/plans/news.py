@@ -38,11 +38,19 @@ def decode_latency_fields(envelope: DataFrame, offset: str = FEED_OFFSET) -> Dat
     Columns: ``timestamp, vendor, site_name, push_s, gather_s, publish_s``.
     Bodies that are not JSON objects and stories without a push time drop out.
     """
-    return (decode_objects(envelope, LATENCY_SCHEMA, keep=("timestamp",))
-            .select("timestamp", "vendor", F.col("data.site_name").alias("site_name"),
-                    json_int("push_time").alias("push_s"),
-                    local_text_to_epoch("data.gather_time", offset).alias("gather_s"),
-                    local_text_to_epoch("data.publish_time", offset).alias("publish_s"))
+    decoded = decode_objects(envelope, LATENCY_SCHEMA, keep=("timestamp",))
+    return latency_fields(decoded.select("timestamp", "vendor", F.col("data.site_name").alias("site_name"),
+                                         json_int("push_time").alias("push_time"),
+                                         F.col("data.gather_time").alias("gather_time"),
+                                         F.col("data.publish_time").alias("publish_time")), offset)
+
+
+def latency_fields(stories: DataFrame, offset: str = FEED_OFFSET) -> DataFrame:
+    """The three epochs of stories that carry ``vendor, site_name, push_time`` (BIGINT) and text times."""
+    return (stories
+            .select("timestamp", "vendor", "site_name", F.col("push_time").alias("push_s"),
+                    local_text_to_epoch("gather_time", offset).alias("gather_s"),
+                    local_text_to_epoch("publish_time", offset).alias("publish_s"))
             .where(F.col("push_s").isNotNull()))
 
 
@@ -82,7 +90,17 @@ def latency_by_window(stories: DataFrame, width: int, offset: str = FEED_OFFSET)
 def feed_latency_frame(envelope: DataFrame, clock: int | None = DEFAULT_CLOCK,
                        offset: str = FEED_OFFSET) -> DataFrame:
     """Per minute of push time, vendor and site: count and integer mean delays."""
-    agg = latency_by_window(with_delays(decode_latency_fields(envelope, offset), clock), 60, offset)
+    return latency_per_minute(decode_latency_fields(envelope, offset), clock, offset)
+
+
+def feed_latency_from_landed(landed: DataFrame, clock: int | None = DEFAULT_CLOCK,
+                             offset: str = FEED_OFFSET) -> DataFrame:
+    """Feed latency from news already decoded and landed by :func:`decoded_news_frame`."""
+    return latency_per_minute(latency_fields(landed, offset), clock, offset)
+
+
+def latency_per_minute(stories: DataFrame, clock: int | None, offset: str) -> DataFrame:
+    agg = latency_by_window(with_delays(stories, clock), 60, offset)
     return agg.select(epoch_to_wall("window_s", offset).alias("start_push_time"),
                       "vendor", "site_name", "count", "gather_delay", "report_delay", "push_delay")
 
@@ -125,6 +143,23 @@ def decode_news(envelope: DataFrame, keep: tuple[str, ...] = ("partition", "offs
     return decode_objects(envelope, HEADER_SCHEMA, keep=keep)
 
 
+def decoded_news_frame(envelope: DataFrame) -> DataFrame:
+    """Every decodable news record with all header and data fields typed, plus its UTC arrival day.
+
+    Landing this once, partitioned by ``arrival_date``, lets later jobs read
+    typed columns instead of parsing the bodies again; arrival-day folders
+    prune reads of recent data.
+    """
+    decoded = decode_news(envelope, keep=("partition", "offset", "timestamp"))
+    return decoded.select(
+        "partition", "offset", "timestamp", "vendor", "platform", json_int("push_time").alias("push_time"),
+        "uuid", "table_type",
+        *[F.col(f"data.{c}").alias(c) for c in ("site_name", "post_id", "news_url", "title",
+                                                 "gather_time", "publish_time")],
+        *[json_int(f"data.{c}", 32).alias(c) for c in ("repeat_count", "comment_count", "like_count")],
+        local_date(F.unix_seconds("timestamp"), "+00:00").alias("arrival_date"))
+
+
 def json_decode_lenient_frame(envelope: DataFrame) -> DataFrame:
     """Typed news table; fields that are not integers where integers are due become NULL."""
     return decode_news(envelope).select(
