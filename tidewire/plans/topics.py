@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +55,5 @@ def topic_raw_scan(spark: SparkSession, tables_dir: str, topic: str = "news_topi
 def topic_envelope_scan(spark: SparkSession, tables_dir: str, topic: str = "news_topic",
                         committed_only: bool = True) -> DataFrame:
     """The topic's records with all six envelope columns unchanged."""
-    source = landed_topic(tables_dir, topic)
-    if not committed_only:
-        source = type(source)(path=source.path, committed_only=False)
+    source = replace(landed_topic(tables_dir, topic), committed_only=committed_only)
     return source.read(spark).select(*ENVELOPE_COLUMNS)
