@@ -62,6 +62,7 @@ JOBS = {
     "site_vendor_mix": news.site_vendor_mix,
     "click_action_funnel": clicks.click_action_funnel,
     "news_landing": delivery.news_landing,
+    "feed_latency_late_rows": news.feed_latency_late_rows,
 }
 
 

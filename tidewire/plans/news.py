@@ -45,10 +45,11 @@ def decode_latency_fields(envelope: DataFrame, offset: str = FEED_OFFSET) -> Dat
                                          F.col("data.publish_time").alias("publish_time")), offset)
 
 
-def latency_fields(stories: DataFrame, offset: str = FEED_OFFSET) -> DataFrame:
+def latency_fields(stories: DataFrame, offset: str = FEED_OFFSET,
+                   keep: tuple[str, ...] = ("timestamp",)) -> DataFrame:
     """The three epochs of stories that carry ``vendor, site_name, push_time`` (BIGINT) and text times."""
     return (stories
-            .select("timestamp", "vendor", "site_name", F.col("push_time").alias("push_s"),
+            .select(*keep, "vendor", "site_name", F.col("push_time").alias("push_s"),
                     local_text_to_epoch("gather_time", offset).alias("gather_s"),
                     local_text_to_epoch("publish_time", offset).alias("publish_s"))
             .where(F.col("push_s").isNotNull()))
@@ -292,44 +293,73 @@ def calendar_enrich_frame(envelope: DataFrame, shift_days: int = 7, offset: str
         duration_hms(age).alias("age_hms"))
 
 
+def with_prior_watermark(stories: DataFrame, bucket_s: int = 1) -> DataFrame:
+    """Adds ``prior_max``: the largest ``push_s`` of all stories that arrived strictly before.
+
+    ``stories`` carries the arrival key (timestamp, partition, offset) and
+    ``push_s``.  That is a running maximum over the whole arrival order;
+    instead of one global sort it is computed in two levels.  The stories are
+    shuffled once by ``bucket_s``-second arrival bucket and checkpointed to
+    the shared folder, so the raw bodies are read and parsed once; from them
+    come both the running maximum inside each bucket and each bucket's
+    maximum.  The bucket maxima, one small row per second of the topic's
+    arrival span, get a running maximum over earlier buckets and are joined
+    back (broadcast when their count is small enough).
+    """
+    bucketed = (stories
+                .withColumn("bucket", F.floor(F.unix_micros("timestamp") / F.lit(bucket_s * 1_000_000)))
+                .repartition("bucket"))
+    shared_root(stories.sparkSession)
+    bucketed = bucketed.checkpoint()
+    inside = Window.partitionBy("bucket").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    within = bucketed.withColumn("inside_max", F.max("push_s").over(inside))
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (bucketed.groupBy("bucket").agg(F.max("push_s").alias("bucket_max"))
+               .select("bucket", F.max("bucket_max").over(before).alias("earlier_max")))
+    return (within.join(broadcast_if_small(earlier), "bucket")
+            .withColumn("prior_max", F.greatest(F.col("earlier_max"), F.col("inside_max")))
+            .drop("bucket", "inside_max", "earlier_max"))
+
+
+def _is_late(delay_s: int, window_s: int) -> Column:
+    start = floor_to("push_s", window_s)
+    return F.col("prior_max").isNotNull() & (start + F.lit(window_s) <= F.col("prior_max") - F.lit(delay_s))
+
+
 def late_rows_frame(envelope: DataFrame, delay_s: int = 60, window_s: int = 60,
                     bucket_s: int = 1) -> DataFrame:
     """News records that arrive after the watermark has closed their window.
 
     A record's watermark is the largest push time of all records that arrived
-    strictly before it, less ``delay_s``.  That is a running maximum over the
-    whole arrival order; instead of one global sort it is computed in two
-    levels.  The decoded records (a few numbers each) are shuffled once by
-    ``bucket_s``-second arrival bucket and checkpointed to the shared folder,
-    so the raw bodies are read and parsed once; from them come both the
-    running maximum inside each bucket and each bucket's maximum.  The bucket
-    maxima, one small row per second of the topic's arrival span, get a
-    running maximum over earlier buckets and are joined back (broadcast when
-    their count is small enough).
+    strictly before it, less ``delay_s`` (see :func:`with_prior_watermark`).
     """
     stories = (decode_objects(envelope, T.StructType([T.StructField("push_time", T.StringType())]),
                               keep=ARRIVAL_ORDER)
                .select(*ARRIVAL_ORDER, json_int("push_time").alias("push_s"))
-               .where(F.col("push_s").isNotNull())
-               .withColumn("bucket", F.floor(F.unix_micros("timestamp") / F.lit(bucket_s * 1_000_000)))
-               .repartition("bucket"))
-    shared_root(envelope.sparkSession)
-    stories = stories.checkpoint()
-    inside = Window.partitionBy("bucket").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    within = stories.withColumn("inside_max", F.max("push_s").over(inside))
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = (stories.groupBy("bucket").agg(F.max("push_s").alias("bucket_max"))
-               .select("bucket", F.max("bucket_max").over(before).alias("earlier_max")))
-    with_max = (within.join(broadcast_if_small(earlier), "bucket")
-                .withColumn("prior_max", F.greatest(F.col("earlier_max"), F.col("inside_max"))))
+               .where(F.col("push_s").isNotNull()))
     start = floor_to("push_s", window_s)
-    watermark = F.col("prior_max") - F.lit(delay_s)
-    return (with_max
-            .where(F.col("prior_max").isNotNull() & (start + F.lit(window_s) <= watermark))
+    return (with_prior_watermark(stories, bucket_s)
+            .where(_is_late(delay_s, window_s))
             .select("partition", "offset",
                     F.timestamp_seconds("push_s").alias("push_ts"),
                     F.timestamp_seconds(start).alias("window_start"),
-                    F.timestamp_seconds(watermark).alias("watermark")))
+                    F.timestamp_seconds(F.col("prior_max") - F.lit(delay_s)).alias("watermark")))
+
+
+def late_latency_frame(envelope: DataFrame, clock: int | None = DEFAULT_CLOCK, delay_s: int = 60,
+                       offset: str = FEED_OFFSET) -> DataFrame:
+    """Feed latency per minute, vendor and site over only the stories a one-minute watermark drops.
+
+    Adding these rows to the streaming table's windows gives the batch
+    result, so this sizes what the stream misses.
+    """
+    decoded = decode_objects(envelope, LATENCY_SCHEMA, keep=ARRIVAL_ORDER)
+    stories = latency_fields(decoded.select(
+        *ARRIVAL_ORDER, "vendor", F.col("data.site_name").alias("site_name"),
+        json_int("push_time").alias("push_time"), F.col("data.gather_time").alias("gather_time"),
+        F.col("data.publish_time").alias("publish_time")), offset, keep=ARRIVAL_ORDER)
+    late = with_prior_watermark(stories).where(_is_late(delay_s, 60)).drop("prior_max")
+    return latency_per_minute(late, clock, offset)
 
 
 def site_vendor_mix_frame(envelope: DataFrame) -> DataFrame:
@@ -398,3 +428,7 @@ def calendar_enrich(spark: SparkSession, tables_dir: str, shift_days: int = 7) -
 
 def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_rows_frame(_news(spark, tables_dir))
+
+
+def feed_latency_late_rows(spark: SparkSession, tables_dir: str, clock: int = DEFAULT_CLOCK) -> DataFrame:
+    return late_latency_frame(_news(spark, tables_dir), clock)
