@@ -127,3 +127,18 @@ def test_news_landed_once_feeds_latency(spark, odd_dir, tmp_path):
         normalized(news.decoded_news_frame(env).drop("arrival_date").collect())
     assert normalized(news.feed_latency_from_landed(landed).collect()) == \
         normalized(news.feed_latency(spark, odd_dir).collect())
+
+
+def test_overwritten_text_survives_restarts(spark, sf001, tmp_path):
+    from tests.streams import add_file, split_topic
+    from tidewire.sinks import files
+    from tidewire.sources.topics import TopicSource
+    folder, out, ckpt = str(tmp_path / "news"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # A line from an earlier job, made up for the test.
+    spark.createDataFrame([("stale",)], "value string").write.text(out)
+    for part in split_topic(os.path.join(sf001, "news_topic.parquet"), 3):
+        add_file(folder, part)
+        raw = TopicSource(path=folder).read_stream(spark).select(F.col("value").cast("string").alias("value"))
+        files.stream_overwrite_text(raw, out, ckpt).awaitTermination()
+    got = sorted(r.value for r in files.read_batched_text(spark, out).collect())
+    assert got == _values(spark, sf001, "news_topic")
