@@ -142,3 +142,21 @@ def test_overwritten_text_survives_restarts(spark, sf001, tmp_path):
         files.stream_overwrite_text(raw, out, ckpt).awaitTermination()
     got = sorted(r.value for r in files.read_batched_text(spark, out).collect())
     assert got == _values(spark, sf001, "news_topic")
+
+
+def test_campaign_load_writes_rows_and_rejects(spark, odd_dir, tmp_path):
+    from tidewire.plans import campaign
+    lines = read_table(spark, odd_dir, "bank_lines")
+    ok, bad = str(tmp_path / "rows"), str(tmp_path / "rejects")
+    campaign.load_lines(lines, ok, bad)
+    assert normalized(spark.read.parquet(ok).collect()) == normalized(campaign.delimited_ingest_frame(lines).collect())
+    assert normalized(spark.read.parquet(bad).collect()) == normalized(campaign.delimited_rejects_frame(lines).collect())
+
+
+def test_every_warehouse_row_is_published(spark, odd_dir, tmp_path):
+    from tidewire.sinks.topics import TopicTarget
+    target = TopicTarget("names", path=str(tmp_path / "names"))
+    delivery.publish_warehouse_messages(spark, odd_dir, target)
+    published = spark.read.parquet(target.path)
+    assert published.count() == read_table(spark, odd_dir, "warehouse_names").count()
+    assert published.where(F.col("key").isNull() | F.col("value").isNull()).count() == 0
