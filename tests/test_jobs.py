@@ -171,3 +171,16 @@ def test_strict_decoding_checks_every_member(spark):
     for member, body in broken.items():
         with pytest.raises(Exception, match=f"{member} "):
             documents.strict_documents_frame(envelope(spark, [DOC, body])).collect()
+
+
+def test_first_misfit_is_the_earliest_arrival(spark):
+    bad_date = DOC.replace("2020-07-28\"", "2020-02-30\"")
+    env = envelope(spark, [DOC, bad_date, DOC, ""])
+    assert documents.first_misfit(env) == (0, 1, "date1 is not a yyyy-MM-dd date")
+    assert documents.first_misfit(envelope(spark, [DOC, DOC])) is None
+
+
+def test_strict_query_names_the_first_misfit(spark, sf001, sf0001):
+    with pytest.raises(ValueError, match=r"partition \d+, offset \d+"):
+        documents.json_decode_strict(spark, sf001)
+    assert documents.json_decode_strict(spark, sf0001).count() > 0
