@@ -53,8 +53,9 @@ def test_pv_uv_curve_of_four_clicks(spark):
     assert got == [("10:00", 2, 2), ("10:01", 3, 2), ("10:03", 3, 2)]
 
 
-def test_uv_estimate_within_five_percent(spark, sf001, odd_dir):
-    for tables in (sf001, odd_dir):
+def test_uv_estimate_within_five_percent(spark, sf001, odd_dir, data_root):
+    import os
+    for tables in (sf001, odd_dir, os.path.join(data_root, "sf0.1")):
         exact = {r.summary_date: r.uv for r in clicks.daily_pv_uv(spark, tables).collect()}
         approx = {r.summary_date: (r.pv, r.uv_estimate) for r in clicks.daily_uv_approx(spark, tables).collect()}
         pv = {r.summary_date: r.pv for r in clicks.daily_pv_uv(spark, tables).collect()}
