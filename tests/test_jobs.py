@@ -185,3 +185,26 @@ def test_strict_query_names_the_first_misfit(spark, sf001, sf0001):
     with pytest.raises(ValueError, match=r"partition \d+, offset \d+"):
         documents.json_decode_strict(spark, sf001)
     assert documents.json_decode_strict(spark, sf0001).count() > 0
+
+
+def test_delay_outliers_against_exact_percentiles(spark, sf001):
+    # With a sketch this accurate on small groups, the limit is an exact rank value.
+    import collections
+    rows = news.vendor_delay_outliers(spark, sf001).collect()
+    env = news.read_topic(spark, sf001, news.NEWS_TOPIC)
+    stories = news.latency_fields(
+        news.decode_objects(env, news.LATENCY_SCHEMA, keep=news.ARRIVAL_ORDER).select(
+            *news.ARRIVAL_ORDER, "vendor", F.col("data.site_name").alias("site_name"),
+            news.json_int("push_time").alias("push_time"), F.col("data.gather_time").alias("gather_time"),
+            F.col("data.publish_time").alias("publish_time")), keep=news.ARRIVAL_ORDER).collect()
+    groups = collections.defaultdict(list)
+    for s in stories:
+        if s.gather_s is not None:
+            day = dt.datetime.fromtimestamp(s.push_s + 8 * 3600, dt.timezone.utc).date()
+            groups[(s.vendor, day)].append((s.push_s - s.gather_s, s.partition, s.offset))
+    want = set()
+    for members in groups.values():
+        delays = sorted(d for d, _, _ in members)
+        limit = delays[max(0, -(-len(delays) * 99 // 100) - 1)]
+        want |= {(p, o) for d, p, o in members if d > limit}
+    assert {(r.partition, r.offset) for r in rows} == want

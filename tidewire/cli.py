@@ -63,6 +63,7 @@ JOBS = {
     "click_action_funnel": clicks.click_action_funnel,
     "news_landing": delivery.news_landing,
     "feed_latency_late_rows": news.feed_latency_late_rows,
+    "vendor_delay_outliers": news.vendor_delay_outliers,
 }
 
 

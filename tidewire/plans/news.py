@@ -384,6 +384,37 @@ def site_vendor_mix_frame(envelope: DataFrame) -> DataFrame:
                     (F.col("main_n") / F.col("stories")).alias("main_share")))
 
 
+def vendor_delay_outliers_frame(envelope: DataFrame, quantile: float = 0.99, accuracy: int = 10000,
+                                offset: str = FEED_OFFSET) -> DataFrame:
+    """Stories whose report delay exceeds their vendor's ``quantile`` delay of the same local push day.
+
+    The quantile per (vendor, day) is a fixed-size sketch (``percentile_approx``),
+    combined map-side like any partial aggregate; the resulting table has one
+    row per vendor and day and is joined back with a size-checked broadcast.
+    NULL vendors form their own group.
+    """
+    decoded = decode_objects(envelope, LATENCY_SCHEMA, keep=ARRIVAL_ORDER)
+    stories = (latency_fields(decoded.select(
+        *ARRIVAL_ORDER, "vendor", F.col("data.site_name").alias("site_name"),
+        json_int("push_time").alias("push_time"), F.col("data.gather_time").alias("gather_time"),
+        F.col("data.publish_time").alias("publish_time")), offset, keep=ARRIVAL_ORDER)
+        .withColumn("report_d", F.col("push_s") - F.col("gather_s"))
+        .where(F.col("report_d").isNotNull())
+        .withColumn("push_day", local_date("push_s", offset)))
+    limits = (stories.groupBy("vendor", "push_day")
+              .agg(F.percentile_approx("report_d", quantile, accuracy).alias("limit_delay"))
+              .withColumnRenamed("vendor", "l_vendor").withColumnRenamed("push_day", "l_day"))
+    joined = stories.join(broadcast_if_small(limits),
+                          F.col("vendor").eqNullSafe(F.col("l_vendor")) & (F.col("push_day") == F.col("l_day")))
+    return (joined.where(F.col("report_d") > F.col("limit_delay"))
+            .select("partition", "offset", "vendor", "site_name", "push_day",
+                    F.col("report_d").alias("report_delay"), "limit_delay"))
+
+
+def vendor_delay_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vendor_delay_outliers_frame(read_topic(spark, tables_dir, NEWS_TOPIC))
+
+
 def site_vendor_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return site_vendor_mix_frame(read_topic(spark, tables_dir, NEWS_TOPIC))
 
