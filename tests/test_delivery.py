@@ -160,3 +160,12 @@ def test_every_warehouse_row_is_published(spark, odd_dir, tmp_path):
     published = spark.read.parquet(target.path)
     assert published.count() == read_table(spark, odd_dir, "warehouse_names").count()
     assert published.where(F.col("key").isNull() | F.col("value").isNull()).count() == 0
+
+
+def test_kafka_starting_offsets_from_the_ledger(spark, sf001):
+    import json
+    from tidewire.plans import batches
+    ledger = read_table(spark, sf001, "offset_ledger")
+    opts = json.loads(batches.kafka_starting_offsets(ledger, "batch", 8))
+    stored = {r.partition_num: r.offsets for r in ledger.where("topic_group = 'batch_msgs_loader'").collect()}
+    assert opts == {"batch": {str(p): stored.get(p, -2) for p in range(8)}}
