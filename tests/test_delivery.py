@@ -169,3 +169,16 @@ def test_kafka_starting_offsets_from_the_ledger(spark, sf001):
     opts = json.loads(batches.kafka_starting_offsets(ledger, "batch", 8))
     stored = {r.partition_num: r.offsets for r in ledger.where("topic_group = 'batch_msgs_loader'").collect()}
     assert opts == {"batch": {str(p): stored.get(p, -2) for p in range(8)}}
+
+
+def test_partitioned_files_resume_without_duplicates(spark, sf001, tmp_path):
+    from tests.streams import add_file, split_topic
+    from tidewire.sources.topics import TopicSource
+    folder, out = str(tmp_path / "behavior"), str(tmp_path / "files")
+    for part in split_topic(os.path.join(sf001, "behavior_topic.parquet"), 2):
+        add_file(folder, part)
+        ids = behavior.user_ids_frame(TopicSource(path=folder).read_stream(spark))
+        delivery.start_ids_to_folders(ids, out).awaitTermination()
+    got = delivery.read_id_folders(spark, out)
+    want = behavior.user_ids_frame(read_topic(spark, sf001, "behavior_topic"))
+    assert normalized(got.collect()) == normalized(want.collect())
