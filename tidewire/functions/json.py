@@ -29,6 +29,10 @@ STRICT_JSON_OPTIONS = {
 
 _CORRUPT = "_corrupt_record"
 
+# Permissive parsing that records a malformed body in ``_CORRUPT`` instead of
+# failing, which tells ``{}`` apart from text that is not JSON at all.
+_PERMISSIVE_OPTIONS = {**STRICT_JSON_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+
 INTEGER_TEXT = r"^-?[0-9]+$"
 
 
@@ -56,15 +60,23 @@ def _opens_with(text: Column, opener: str) -> Column:
     return F.startswith(text, F.lit(opener)) | F.startswith(F.ltrim(text, F.lit(JSON_WHITESPACE)), F.lit(opener))
 
 
+def _with_corrupt(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
+
+
+def _is_object(text: Column, parsed: Column, binary: bool) -> Column:
+    ok = parsed.isNotNull() & parsed[_CORRUPT].isNull() & _closes_with(text, "}")
+    return is_utf8(text) & ok if binary else ok
+
+
+def _declared(parsed: Column, schema: T.StructType) -> Column:
+    return parsed.dropFields(_CORRUPT) if schema.fields else parsed
+
+
 def _object_parse(value: Column | str, schema: T.StructType, binary: bool) -> tuple[Column, Column]:
     text = body_text(value) if binary else _col(value)
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = F.from_json(text, with_corrupt, {
-        **STRICT_JSON_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    ok = parsed.isNotNull() & parsed[_CORRUPT].isNull() & _closes_with(text, "}")
-    if binary:
-        ok = is_utf8(text) & ok
-    return ok, (parsed.dropFields(_CORRUPT) if schema.fields else parsed)
+    parsed = F.from_json(text, _with_corrupt(schema), _PERMISSIVE_OPTIONS)
+    return _is_object(text, parsed, binary), _declared(parsed, schema)
 
 
 def decode_object(value: Column | str, schema: T.StructType, *, binary: bool = True) -> Column:
@@ -85,16 +97,13 @@ def decode_objects(df: DataFrame, schema: T.StructType, keep: tuple[str, ...] =
     bodies that are not objects.  (A plain filter would let the optimizer copy
     the parse into the pushed-down condition and parse twice.)
     """
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
     text = body_text(value) if binary else F.col(value)
     staged = df.select(*keep, text.alias("__text"))
-    parsed = staged.select(*keep, "__text", F.from_json("__text", with_corrupt, {
-        **STRICT_JSON_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}).alias("__doc"))
+    parsed = staged.select(*keep, "__text",
+                           F.from_json("__text", _with_corrupt(schema), _PERMISSIVE_OPTIONS).alias("__doc"))
     doc = F.col("__doc")
-    ok = doc.isNotNull() & doc[_CORRUPT].isNull() & _closes_with(F.col("__text"), "}")
-    if binary:
-        ok = is_utf8(F.col("__text")) & ok
-    return parsed.select(*keep, F.inline(F.when(ok, F.array(doc.dropFields(_CORRUPT)))))
+    ok = _is_object(F.col("__text"), doc, binary)
+    return parsed.select(*keep, F.inline(F.when(ok, F.array(_declared(doc, schema)))))
 
 
 def decode_array(value: Column | str, *, binary: bool = True) -> Column:
@@ -131,10 +140,6 @@ def string_fields(*names: str) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
-def nested(name: str, schema: T.StructType) -> T.StructField:
-    return T.StructField(name, schema)
-
-
 def json_shape_reason(value: Column | str, shape: str) -> Column:
     """Why a body does not decode to ``shape`` ('object' or 'array'); NULL if it does.
 
