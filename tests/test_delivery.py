@@ -182,3 +182,15 @@ def test_partitioned_files_resume_without_duplicates(spark, sf001, tmp_path):
     got = delivery.read_id_folders(spark, out)
     want = behavior.user_ids_frame(read_topic(spark, sf001, "behavior_topic"))
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_stored_offsets_apply_to_a_stream(spark, sf001):
+    from tidewire.plans import batches
+    from tidewire.sources.topics import landed_topic
+    ledger = read_table(spark, sf001, "offset_ledger")
+    stream = landed_topic(sf001, "batch_topic").read_stream(spark)
+    query = (batches.scan_from_offsets(stream, ledger).select("partition", "offset")
+             .writeStream.format("memory").queryName("batches_from_ledger").trigger(availableNow=True).start())
+    query.awaitTermination()
+    want = batches.topic_scan_from_offsets(spark, sf001).select("partition", "offset")
+    assert normalized(spark.table("batches_from_ledger").collect()) == normalized(want.collect())
