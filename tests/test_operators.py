@@ -35,3 +35,18 @@ def test_broadcast_only_when_small(spark):
     assert "broadcast" not in plan.lower()
     plan = broadcast_if_small(small, max_rows=50).join(spark.range(5), "id")._jdf.queryExecution().logical().toString()
     assert "broadcast" in plan.lower()
+
+
+def test_broker_settings_map_to_spark_kafka_options():
+    from tidewire.sinks.topics import kafka_target
+    from tidewire.sources.topics import kafka_source
+    # Made-up broker address and credentials for the test.
+    source = kafka_source("broker:9092", "news", security_protocol="SASL_PLAINTEXT", sasl_mechanism="PLAIN",
+                          sasl_jaas_config="login", group_prefix="feeds")
+    assert source.kafka == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "news",
+                            "kafka.security.protocol": "SASL_PLAINTEXT", "kafka.sasl.mechanism": "PLAIN",
+                            "kafka.sasl.jaas.config": "login", "groupIdPrefix": "feeds"}
+    assert source._kafka_options("earliest")["kafka.isolation.level"] == "read_committed"
+    target = kafka_target("broker:9092", "out", retries=3, linger_ms=5)
+    assert target.kafka == {"kafka.bootstrap.servers": "broker:9092", "kafka.acks": "all", "kafka.retries": "3",
+                            "kafka.linger.ms": "5"}

@@ -23,6 +23,18 @@ class TopicTarget:
     kafka: Mapping[str, str] = field(default_factory=dict)
 
 
+def kafka_target(brokers: str, topic: str, *, acks: str = "all", retries: int | None = None,
+                 batch_size: int | None = None, linger_ms: int | None = None, buffer_memory: int | None = None,
+                 extra: dict[str, str] | None = None) -> TopicTarget:
+    """A broker topic with the caller's producer settings (acknowledgements, retries, batching)."""
+    opts = {"kafka.bootstrap.servers": brokers, "kafka.acks": acks}
+    for key, value in (("kafka.retries", retries), ("kafka.batch.size", batch_size),
+                       ("kafka.linger.ms", linger_ms), ("kafka.buffer.memory", buffer_memory)):
+        if value is not None:
+            opts[key] = str(value)
+    return TopicTarget(topic, kafka={**opts, **(extra or {})})
+
+
 def json_value(columns: list[str]) -> Column:
     """JSON object of ``columns`` with NULL written as JSON null."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

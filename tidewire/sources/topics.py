@@ -75,6 +75,23 @@ class TopicSource:
         return reader.parquet(path).select(*ENVELOPE_COLUMNS)
 
 
+def kafka_source(brokers: str, topic: str, *, security_protocol: str | None = None,
+                 sasl_mechanism: str | None = None, sasl_jaas_config: str | None = None,
+                 group_prefix: str | None = None, committed_only: bool = True,
+                 extra: dict[str, str] | None = None) -> TopicSource:
+    """A broker topic subscribed by name, with the caller's connection and security settings.
+
+    Progress is kept in the stream's checkpoint; ``group_prefix`` only names
+    the consumer group the source uses.
+    """
+    opts = {"kafka.bootstrap.servers": brokers, "subscribe": topic}
+    for key, value in (("kafka.security.protocol", security_protocol), ("kafka.sasl.mechanism", sasl_mechanism),
+                       ("kafka.sasl.jaas.config", sasl_jaas_config), ("groupIdPrefix", group_prefix)):
+        if value:
+            opts[key] = value
+    return TopicSource(kafka={**opts, **(extra or {})}, committed_only=committed_only)
+
+
 def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Spreads a scan that yields fewer splits than half the cores over all of them.
 
