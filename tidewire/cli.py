@@ -68,6 +68,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the command line, runs the job and writes or shows its result."""
     parser = argparse.ArgumentParser(description="Run one tidewire batch job.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--tables", required=True, help="folder of the landed <name>.parquet tables")

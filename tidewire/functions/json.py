@@ -46,6 +46,7 @@ def body_text(value: Column | str) -> Column:
 
 
 def is_utf8(text: Column) -> Column:
+    """True when the text's bytes are valid UTF-8."""
     return F.is_valid_utf8(text)
 
 

@@ -18,4 +18,5 @@ def duckdb_statement(name: str) -> str:
 
 
 def duckdb_statement_names() -> list[str]:
+    """Names of the jobs that ship a DuckDB statement."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))

@@ -62,6 +62,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
+    """The typed columns of the lines that passed every check."""
     tok = F.col("tok")
     typed = [(_int_token(_token(tok, i)) if i in INTEGER_TOKENS else _text_token(_token(tok, i))).alias(name)
              for i, name in enumerate(CAMPAIGN_COLUMNS)]
@@ -69,6 +70,7 @@ def accepted_rows(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
+    """The lines that failed a check, with the reason and the line unchanged."""
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "value")
 
 
@@ -106,8 +108,10 @@ def load_lines(lines: DataFrame, accepted_path: str, rejects_path: str, strict:
 
 
 def delimited_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign lines of the landed table as 17 typed columns."""
     return delimited_ingest_frame(read_table(spark, tables_dir, CAMPAIGN_TABLE))
 
 
 def delimited_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign lines of the landed table that the loader rejects."""
     return delimited_rejects_frame(read_table(spark, tables_dir, CAMPAIGN_TABLE))

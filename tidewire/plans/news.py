@@ -101,6 +101,7 @@ def feed_latency_from_landed(landed: DataFrame, clock: int | None = DEFAULT_CLOC
 
 
 def latency_per_minute(stories: DataFrame, clock: int | None, offset: str) -> DataFrame:
+    """Count and integer mean delays per push minute, vendor and site."""
     agg = latency_by_window(with_delays(stories, clock), 60, offset)
     return agg.select(epoch_to_wall("window_s", offset).alias("start_push_time"),
                       "vendor", "site_name", "count", "gather_delay", "report_delay", "push_delay")
@@ -412,10 +413,12 @@ def vendor_delay_outliers_frame(envelope: DataFrame, quantile: float = 0.99, acc
 
 
 def vendor_delay_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stories slower to report than their vendor-day's 99th percentile."""
     return vendor_delay_outliers_frame(read_topic(spark, tables_dir, NEWS_TOPIC))
 
 
 def site_vendor_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site: stories, vendors, the main vendor and its share."""
     return site_vendor_mix_frame(read_topic(spark, tables_dir, NEWS_TOPIC))
 
 
@@ -424,10 +427,12 @@ def _news(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_decode_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The news topic as a typed table, unparseable records skipped."""
     return json_decode_lenient_frame(_news(spark, tables_dir))
 
 
 def news_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header fields and nested post id of every decodable news record."""
     return news_flatten_frame(_news(spark, tables_dir))
 
 
@@ -437,29 +442,36 @@ def vendor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def news_latest_by_uuid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest received version of every story."""
     return news_latest_by_uuid_frame(_news(spark, tables_dir))
 
 
 def topic_replay_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What readers of the uuid-keyed relay see: each story's first arrival once."""
     return first_arrival_by_uuid_frame(_news(spark, tables_dir))
 
 
 def strip_affixes(spark: SparkSession, tables_dir: str, prefix: str = "https://",
                   suffix: str = ".shtml") -> DataFrame:
+    """News URLs without one literal prefix and suffix."""
     return strip_affixes_frame(_news(spark, tables_dir), prefix, suffix)
 
 
 def normalize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """News times as UTC instants and canonical UTC text."""
     return normalize_timestamps_frame(_news(spark, tables_dir))
 
 
 def calendar_enrich(spark: SparkSession, tables_dir: str, shift_days: int = 7) -> DataFrame:
+    """Year-quarter, shifted date, arrival millisecond and story age of news records."""
     return calendar_enrich_frame(_news(spark, tables_dir), shift_days)
 
 
 def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """News records that arrive after the watermark closed their window."""
     return late_rows_frame(_news(spark, tables_dir))
 
 
 def feed_latency_late_rows(spark: SparkSession, tables_dir: str, clock: int = DEFAULT_CLOCK) -> DataFrame:
+    """Feed latency over only the stories a one-minute watermark drops."""
     return late_latency_frame(_news(spark, tables_dir), clock)

@@ -136,28 +136,35 @@ def _names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def completeness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Empty and blank cell counts of the warehouse names."""
     return completeness_profile_frame(_names(spark, tables_dir))
 
 
 def normalize_missing(spark: SparkSession, tables_dir: str, default_text: str = "-") -> DataFrame:
+    """Warehouse names with the missing-value policy applied."""
     return normalize_missing_frame(_names(spark, tables_dir), default_text)
 
 
 def match_affixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prefix and suffix tags of the warehouse full names."""
     return match_affixes_frame(_names(spark, tables_dir))
 
 
 def render_template_labels(spark: SparkSession, tables_dir: str, template: str = "{} ({})") -> DataFrame:
+    """A display label per warehouse row from a template."""
     return render_template_frame(_names(spark, tables_dir), template)
 
 
 def bucket_collect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first warehouse rows gathered per bucket as ordered name maps."""
     return bucket_collect_frame(_names(spark, tables_dir))
 
 
 def table_export_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed messages of the first warehouse rows, numbered within buckets."""
     return table_export_frame(_names(spark, tables_dir))
 
 
 def rows_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed messages of every warehouse row, numbered within buckets."""
     return rows_to_messages_frame(_names(spark, tables_dir))

@@ -34,6 +34,7 @@ class TextColumn:
 
 @dataclass(frozen=True)
 class ConstantColumn:
+    """The same value on every row."""
     name: str
     value: object
 

@@ -106,6 +106,7 @@ def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of the landed table ``name``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -115,6 +116,7 @@ def landed_topic(tables_dir: str, name: str) -> TopicSource:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Bounded read of the landed table ``name``."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
