@@ -1,7 +1,7 @@
 """Command-line runner: ``spark-submit tidewire/cli.py JOB --tables DIR --out PATH``.
 
 Runs one batch job over tables landed as ``<DIR>/<name>.parquet`` and writes
-its result as Parquet to ``PATH`` (replacing it), or prints the first rows
+its result as Parquet to ``PATH`` (which must not exist yet), or prints the first rows
 with ``--show N``.
 """
 
@@ -72,13 +72,13 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Run one tidewire batch job.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--tables", required=True, help="folder of the landed <name>.parquet tables")
-    parser.add_argument("--out", help="write the result here as Parquet, replacing it")
+    parser.add_argument("--out", help="write the result here as Parquet (the path must not exist yet)")
     parser.add_argument("--show", type=int, default=0, help="print this many rows instead")
     args = parser.parse_args(argv)
     spark = build_session(f"tidewire-{args.job}")
     result = JOBS[args.job](spark, args.tables)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show or 20, truncate=False)
     return 0

@@ -90,19 +90,19 @@ def delimited_rejects_frame(lines: DataFrame) -> DataFrame:
 
 
 def load_lines(lines: DataFrame, accepted_path: str, rejects_path: str, strict: bool = False) -> None:
-    """Writes accepted lines as typed Parquet and rejected lines (with the reason) beside them.
+    """Writes accepted lines as typed Parquet and rejected lines (with the reason) to two new paths.
 
     Lines are split and checked once; the parsed rows are kept for the two
     writes and released after.  With ``strict`` a rejected line fails the job
     before anything is written.
     """
     if strict:
-        delimited_ingest_frame(lines, strict=True).write.mode("overwrite").parquet(accepted_path)
+        delimited_ingest_frame(lines, strict=True).write.parquet(accepted_path)
         return
     parsed = parse_lines(lines).persist()
     try:
-        accepted_rows(parsed).write.mode("overwrite").parquet(accepted_path)
-        rejected_rows(parsed).write.mode("overwrite").parquet(rejects_path)
+        accepted_rows(parsed).write.parquet(accepted_path)
+        rejected_rows(parsed).write.parquet(rejects_path)
     finally:
         parsed.unpersist()
 

@@ -38,8 +38,8 @@ def quarantine_bad_records_with_values(spark: SparkSession, tables_dir: str,
 
 
 def write_quarantine_table(spark: SparkSession, tables_dir: str, path: str) -> None:
-    """Writes the bad records of every topic, raw value included, partitioned by topic."""
-    quarantine_bad_records_with_values(spark, tables_dir).write.mode("overwrite").partitionBy("topic").parquet(path)
+    """Writes the bad records of every topic, raw value included, partitioned by topic, to a new ``path``."""
+    quarantine_bad_records_with_values(spark, tables_dir).write.partitionBy("topic").parquet(path)
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
