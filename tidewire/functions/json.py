@@ -163,6 +163,35 @@ def json_shape_reason(value: Column | str, shape: str) -> Column:
             .otherwise(F.lit("not_json")))
 
 
+def shape_reasons(df: DataFrame, shape: str, keep: tuple[str, ...], value: str = "value") -> DataFrame:
+    """``keep`` columns plus ``reason`` (as :func:`json_shape_reason`), each body parsed once.
+
+    The parse sits in its own projection; the reason refers to its result.
+    Only bodies that fail it are parsed a second time, to tell ``not_json``
+    from ``wrong_shape``.
+    """
+    text = body_text(value)
+    if shape == "object":
+        parse = F.from_json(F.col("__text"), _with_corrupt(T.StructType([])), _PERMISSIVE_OPTIONS)
+    elif shape == "array":
+        parse = F.from_json(F.col("__text"), T.ArrayType(T.StringType()), STRICT_JSON_OPTIONS)
+    else:
+        raise ValueError(f"unknown shape {shape!r}")
+    staged = df.select(*keep, F.col(value).alias("__raw"), text.alias("__text")) \
+        .select(*keep, "__raw", "__text", parse.alias("__doc"))
+    t, doc = F.col("__text"), F.col("__doc")
+    if shape == "object":
+        good = _is_object(t, doc, True)
+    else:
+        good = is_utf8(t) & doc.isNotNull() & _opens_with(t, "[") & _closes_with(t, "]")
+    reason = (F.when(good, F.lit(None).cast("string"))
+              .when(F.octet_length("__raw") == 0, F.lit("empty"))
+              .when(~is_utf8(t), F.lit("not_utf8"))
+              .when(_is_json_value(t), F.lit("wrong_shape"))
+              .otherwise(F.lit("not_json")))
+    return staged.select(*keep, reason.alias("reason"))
+
+
 def _is_json_value(text: Column) -> Column:
     # Objects, arrays and scalars: an array wrapper turns any single value into
     # an array, whose parse then tells whether the value is well formed.

@@ -51,7 +51,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Header lines are removed.
     """
-    body = lines.where(~F.col("value").startswith(HEADER_START)).withColumn("tok", tokens(F.col("value")))
+    # Tokens are computed in a generator, so the checks and columns below refer
+    # to them instead of the optimizer copying the split into each use.
+    body = (lines.where(~F.col("value").startswith(HEADER_START))
+            .select("*", F.inline(F.array(F.struct(tokens(F.col("value")).alias("tok"))))))
     tok = F.col("tok")
     bad_int = F.lit(False)
     for i in INTEGER_TOKENS:

@@ -392,7 +392,8 @@ def vendor_delay_outliers_frame(envelope: DataFrame, quantile: float = 0.99, acc
     The quantile per (vendor, day) is a fixed-size sketch (``percentile_approx``),
     combined map-side like any partial aggregate; the resulting table has one
     row per vendor and day and is joined back with a size-checked broadcast.
-    NULL vendors form their own group.
+    NULL vendors form their own group.  The decoded rows are checkpointed once
+    and read by both branches.
     """
     decoded = decode_objects(envelope, LATENCY_SCHEMA, keep=ARRIVAL_ORDER)
     stories = (latency_fields(decoded.select(
@@ -401,7 +402,12 @@ def vendor_delay_outliers_frame(envelope: DataFrame, quantile: float = 0.99, acc
         F.col("data.publish_time").alias("publish_time")), offset, keep=ARRIVAL_ORDER)
         .withColumn("report_d", F.col("push_s") - F.col("gather_s"))
         .where(F.col("report_d").isNotNull())
-        .withColumn("push_day", local_date("push_s", offset)))
+        .withColumn("push_day", local_date("push_s", offset))
+        .select(*ARRIVAL_ORDER, "vendor", "site_name", "push_day", "report_d"))
+    # Two branches read the decoded rows; checkpointing them (a few columns per
+    # story) to the shared folder keeps the bodies from being parsed twice.
+    shared_root(envelope.sparkSession)
+    stories = stories.checkpoint()
     limits = (stories.groupBy("vendor", "push_day")
               .agg(F.percentile_approx("report_d", quantile, accuracy).alias("limit_delay"))
               .withColumnRenamed("vendor", "l_vendor").withColumnRenamed("push_day", "l_day"))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.functions.json import json_shape_reason
+from tidewire.functions.json import shape_reasons
 from tidewire.sources.topics import ENVELOPE_COLUMNS, landed_topic, raw_text, read_topic
 
 # The shape each topic's bodies must have.
@@ -23,8 +23,7 @@ TOPIC_SHAPES = {
 
 def quarantine_frame(envelope: DataFrame, shape: str) -> DataFrame:
     """Records whose body does not decode to ``shape``, with the reason and raw value."""
-    return (envelope.select("topic", "partition", "offset", "value",
-                            json_shape_reason("value", shape).alias("reason"))
+    return (shape_reasons(envelope, shape, keep=("topic", "partition", "offset", "value"))
             .where(F.col("reason").isNotNull())
             .select("topic", "partition", "offset", "reason", "value"))
 
