@@ -57,10 +57,12 @@ def test_replayed_batch_replaces_its_rows(spark):
     assert got == [(1, "a", 7), (1, "a", 8), (2, None, 7)]
 
 
-def test_daily_pv_uv_stream_equals_batch_across_restart(spark, sf001, tmp_path):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_daily_pv_uv_stream_equals_batch_across_restart(spark, request, tmp_path, tables):
+    sf001 = request.getfixturevalue(tables)
     folder = str(tmp_path / "track")
     parts = split_topic(os.path.join(sf001, "track_topic.parquet"), 3)
-    target = _db(spark, "pv_uv_stream")
+    target = _db(spark, f"pv_uv_stream_{tables}")
     runner = jdbc.jvm_statement_runner(spark, target)
     checkpoint = str(tmp_path / "ckpt")
     for part in parts:
@@ -73,10 +75,12 @@ def test_daily_pv_uv_stream_equals_batch_across_restart(spark, sf001, tmp_path):
     assert normalized(got.collect()) == normalized(want.collect())
 
 
-def test_user_counts_two_tables_and_replay(spark, sf001, tmp_path):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_user_counts_two_tables_and_replay(spark, request, tmp_path, tables):
+    sf001 = request.getfixturevalue(tables)
     folder = str(tmp_path / "behavior")
     parts = split_topic(os.path.join(sf001, "behavior_topic.parquet"), 2)
-    targets = [_db(spark, "counts_a"), _db(spark, "counts_b")]
+    targets = [_db(spark, f"counts_a_{tables}"), _db(spark, f"counts_b_{tables}")]
     checkpoint = str(tmp_path / "ckpt")
     for part in parts:
         add_file(folder, part)
