@@ -50,3 +50,15 @@ def test_broker_settings_map_to_spark_kafka_options():
     target = kafka_target("broker:9092", "out", retries=3, linger_ms=5)
     assert target.kafka == {"kafka.bootstrap.servers": "broker:9092", "kafka.acks": "all", "kafka.retries": "3",
                             "kafka.linger.ms": "5"}
+
+
+def test_dbapi_runner_commits_all_or_nothing(tmp_path):
+    import sqlite3
+
+    from tidewire.sinks.jdbc import dbapi_statement_runner
+    path = str(tmp_path / "db.sqlite")
+    run = dbapi_statement_runner(lambda: sqlite3.connect(path))
+    run(["CREATE TABLE t (k INTEGER)", "INSERT INTO t VALUES (1)"])
+    with pytest.raises(sqlite3.OperationalError):
+        run(["INSERT INTO t VALUES (2)", "INSERT INTO missing VALUES (3)"])
+    assert sqlite3.connect(path).execute("SELECT k FROM t").fetchall() == [(1,)]

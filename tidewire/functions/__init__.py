@@ -1,0 +1 @@
+"""Column expressions: strict JSON body decoding, zone-independent time math, text helpers."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators: size-checked broadcast and positional schema binding."""

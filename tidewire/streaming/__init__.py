@@ -1,0 +1 @@
+"""Long-running stream jobs and caller-supplied stream transformations."""
