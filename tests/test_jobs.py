@@ -208,3 +208,10 @@ def test_delay_outliers_against_exact_percentiles(spark, sf001):
         limit = delays[max(0, -(-len(delays) * 99 // 100) - 1)]
         want |= {(p, o) for d, p, o in members if d > limit}
     assert {(r.partition, r.offset) for r in rows} == want
+
+
+def test_late_rows_do_not_depend_on_bucket_width(spark, sf001):
+    env = news.read_topic(spark, sf001, news.NEWS_TOPIC)
+    coarse = news.late_rows_frame(env, bucket_s=60).collect()
+    fine = news.late_rows_frame(env, bucket_s=0.25).collect()
+    assert sorted(coarse) == sorted(fine) == sorted(news.late_rows_frame(env).collect())

@@ -294,7 +294,7 @@ def calendar_enrich_frame(envelope: DataFrame, shift_days: int = 7, offset: str
         duration_hms(age).alias("age_hms"))
 
 
-def with_prior_watermark(stories: DataFrame, bucket_s: int = 1) -> DataFrame:
+def with_prior_watermark(stories: DataFrame, bucket_s: float = 1) -> DataFrame:
     """Adds ``prior_max``: the largest ``push_s`` of all stories that arrived strictly before.
 
     ``stories`` carries the arrival key (timestamp, partition, offset) and
@@ -328,7 +328,7 @@ def _is_late(delay_s: int, window_s: int) -> Column:
 
 
 def late_rows_frame(envelope: DataFrame, delay_s: int = 60, window_s: int = 60,
-                    bucket_s: int = 1) -> DataFrame:
+                    bucket_s: float = 1) -> DataFrame:
     """News records that arrive after the watermark has closed their window.
 
     A record's watermark is the largest push time of all records that arrived
