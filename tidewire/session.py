@@ -41,7 +41,14 @@ def shared_root(spark: SparkSession) -> str:
     It is the cluster's ``spark.checkpoint.dir``.  Only a local-mode session
     without that setting gets a fresh folder of its own.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect: only the session's settings are visible.
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        return root.rstrip("/")
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         try:

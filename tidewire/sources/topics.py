@@ -99,8 +99,13 @@ def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
     by one task.  Large inputs have many splits and are returned unchanged, so
     this never adds a shuffle where the data is big.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster (Spark Connect) keep the scan as it is.
+        return df
+    if splits * 2 <= cores:
         return df.repartition(cores)
     return df
 
