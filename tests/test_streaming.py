@@ -70,8 +70,7 @@ def test_daily_pv_uv_stream_equals_batch_across_restart(spark, request, tmp_path
         _run(jobs.start_daily_pv_uv(spark, TopicSource(path=folder), target, checkpoint, runner,
                                     trigger={"availableNow": True}))
     got = jdbc.read_ranges(spark, target).select("summary_date", "summary_min", "pv", "uv")
-    want = clicks.daily_pv_uv(spark, sf001).where(F.col("summary_date").isNotNull()) \
-        .select("summary_date", "summary_min", "pv", "uv")
+    want = clicks.daily_pv_uv(spark, sf001).select("summary_date", "summary_min", "pv", "uv")
     assert normalized(got.collect()) == normalized(want.collect())
 
 
@@ -223,7 +222,7 @@ def test_pv_uv_changelog_stream_replays_to_daily_rows(spark, sf001, tmp_path):
         else:
             assert state.pop(r.summary_date) == row
     want = {r.summary_date: (r.summary_date, r.summary_min, r.pv, r.uv)
-            for r in clicks.daily_pv_uv(spark, sf001).where(F.col("summary_date").isNotNull()).collect()}
+            for r in clicks.daily_pv_uv(spark, sf001).collect()}
     assert state == want
 
 
@@ -267,5 +266,5 @@ def test_pv_uv_curve_stream_equals_batch(spark, sf001, tmp_path):
         _run(jobs.start_pv_uv_curve(spark, TopicSource(path=folder), target, history, checkpoint,
                                     trigger={"availableNow": True}))
     got = jdbc.read_ranges(spark, target)
-    want = clicks.pv_uv_curve(spark, sf001).where(F.col("summary_date").isNotNull()).drop("current_times")
+    want = clicks.pv_uv_curve(spark, sf001).drop("current_times")
     assert normalized(got.collect()) == normalized(want.collect())

@@ -144,13 +144,13 @@ def start_daily_pv_uv(spark: SparkSession, source: TopicSource, target: jdbc.Jdb
                       runner: jdbc.StatementRunner, trigger: dict | None = None) -> StreamingQuery:
     """Upserts one row per partition day into a database table as clicks arrive.
 
-    The merge key is ``summary_date``; rows for a NULL day are kept in the
-    stream's state but cannot be merged by key and are skipped by the sink.
+    The merge key is ``summary_date``, matched null-safely so that clicks
+    without a day keep a row of their own.
     """
     updates = pv_uv_updates(clicks.decode_clicks(source.read_stream(spark)))
 
     def write(batch: DataFrame, _id: int) -> None:
-        jdbc.upsert(batch.where(F.col("summary_date").isNotNull()), target, ["summary_date"], runner)
+        jdbc.upsert(batch, target, ["summary_date"], runner, null_safe=True)
     return _start(updates, write, checkpoint, "update", trigger)
 
 
@@ -168,23 +168,23 @@ def start_pv_uv_curve(spark: SparkSession, source: TopicSource, target: jdbc.Jdb
     and stores them under ``history_path``, partitioned by day and batch id
     (a replayed batch overwrites its own partition).  The curve is then
     recomputed for the days the batch touched only, from their stored rows,
-    and merged by (day, minute).  A late click that moves a visitor's first
-    minute earlier is so reflected in every later minute of its day.  Days
-    whose ``p_dt`` is NULL have no merge key and are not written.
+    and merged by (day, minute), a NULL day matching a NULL day.  A late
+    click that moves a visitor's first minute earlier is so reflected in
+    every later minute of its day.
     """
     run = runner or jdbc.jvm_statement_runner(spark, target)
     stream = clicks.decode_clicks(source.read_stream(spark))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         reduced = clicks.reduce_visits(clicks.minute_clicks(batch, decoded=True), "summary_min") \
-            .where(F.col("summary_date").isNotNull()).withColumn("batch", F.lit(batch_id))
+            .withColumn("batch", F.lit(batch_id))
         (reduced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("summary_date", "batch").parquet(history_path))
-        touched = broadcast_if_small(reduced.select("summary_date").distinct())
-        history = (spark.read.schema(CURVE_HISTORY_DDL).parquet(history_path)
-                   .join(touched, "summary_date", "left_semi"))
+        touched = broadcast_if_small(reduced.select(F.col("summary_date").alias("day")).distinct())
+        stored = spark.read.schema(CURVE_HISTORY_DDL).parquet(history_path)
+        history = stored.join(touched, stored["summary_date"].eqNullSafe(touched["day"]), "left_semi")
         curve = clicks.curve_from_steps(clicks.steps_from_reduced(history, "summary_min"))
-        jdbc.upsert(curve.drop("current_times"), target, ["summary_date", "summary_min"], run)
+        jdbc.upsert(curve.drop("current_times"), target, ["summary_date", "summary_min"], run, null_safe=True)
     return _start(stream, write, checkpoint, "append", trigger)
 
 
@@ -195,9 +195,9 @@ def changelog_rows(new_rows: DataFrame, stored: DataFrame, key: str, columns: Se
     before only gets the add.  Unchanged rows give nothing, so replaying a batch
     whose result was already stored emits no change.
     """
-    new = new_rows.select(key, F.struct(*columns).alias("new"))
-    old = stored.select(key, F.struct(*columns).alias("old"))
-    changed = (new.join(old, key, "left")
+    new = new_rows.select(F.col(key).alias("__key"), F.struct(*columns).alias("new"))
+    old = stored.select(F.col(key).alias("__stored_key"), F.struct(*columns).alias("old"))
+    changed = (new.join(old, F.col("__key").eqNullSafe(F.col("__stored_key")), "left")
                .where(F.col("old").isNull() | ~F.col("old").eqNullSafe(F.col("new"))))
     events = F.array(F.struct(F.lit(0).alias("seq"), F.lit(False).alias("is_add"), F.col("old").alias("r")),
                      F.struct(F.lit(1).alias("seq"), F.lit(True).alias("is_add"), F.col("new").alias("r")))
@@ -211,21 +211,20 @@ def start_pv_uv_changelog(spark: SparkSession, source: TopicSource, snapshot: jd
     """Emits the daily PV/UV aggregate as a retract/add changelog while clicks arrive.
 
     The stream keeps the running aggregate; each micro-batch's changed days are
-    compared with a stored snapshot (one row per day), the differences go to
-    ``emit`` and the snapshot is merged.  Days whose ``p_dt`` is NULL have no
-    merge key and are not emitted.
+    compared with a stored snapshot (one row per day, a NULL day matching a
+    NULL day), the differences go to ``emit`` and the snapshot is merged.
     """
     updates = pv_uv_updates(clicks.decode_clicks(source.read_stream(spark)))
     columns = ["summary_date", "summary_min", "pv", "uv"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("summary_date").isNotNull()).select(*columns)
+        rows = batch.select(*columns)
         rows.persist()
         try:
             jdbc.create_if_missing(rows, snapshot, ["summary_date"])
             stored = jdbc.read_ranges(spark, snapshot)
             emit(changelog_rows(rows, stored, "summary_date", columns), batch_id)
-            jdbc.upsert(rows, snapshot, ["summary_date"], runner)
+            jdbc.upsert(rows, snapshot, ["summary_date"], runner, null_safe=True)
         finally:
             rows.unpersist()
     return _start(updates, write, checkpoint, "update", trigger)
