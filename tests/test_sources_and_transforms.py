@@ -30,3 +30,22 @@ def test_map_text_on_a_stream_is_the_identity_when_asked(spark, sf0001, tmp_path
     assert rows.count() == spark.read.parquet(os.path.join(sf0001, "news_topic.parquet")).count()
     assert rows.where(~F.col("value").eqNullSafe(F.col("copy"))).count() == 0
     assert rows.where(F.col("proctime").isNull()).count() == 0
+
+
+def test_generated_stream_matches_generated_rows(spark):
+    import time
+
+    from tidewire.sources.generated import generated_stream
+    stream = generated_stream(spark, 50, SPECS, seed=7)
+    query = (stream.drop("timestamp").writeStream.format("memory").queryName("generated_rows")
+             .trigger(processingTime="1 second").start())
+    try:
+        deadline = time.time() + 60
+        while spark.table("generated_rows").count() < 20 and time.time() < deadline:
+            time.sleep(1)
+    finally:
+        query.stop()
+    got = spark.table("generated_rows").orderBy("id").limit(20).collect()
+    assert len(got) == 20
+    want = generated_table(spark, 20, SPECS, seed=7).orderBy("id").collect()
+    assert got == want
