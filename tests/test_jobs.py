@@ -187,11 +187,14 @@ def test_strict_query_names_the_first_misfit(spark, sf001, sf0001):
     assert documents.json_decode_strict(spark, sf0001).count() > 0
 
 
-def test_delay_outliers_against_exact_percentiles(spark, sf001):
-    # With a sketch this accurate on small groups, the limit is an exact rank value.
+def test_delay_outliers_against_exact_percentiles(spark, data_root):
+    # With a sketch this accurate on groups of this size, the limit is an exact rank value.
     import collections
-    rows = news.vendor_delay_outliers(spark, sf001).collect()
-    env = news.read_topic(spark, sf001, news.NEWS_TOPIC)
+    import os
+    tables = os.path.join(data_root, "sf0.1")
+    rows = news.vendor_delay_outliers(spark, tables).collect()
+    assert rows, "the larger tables have vendor-days with stories above their 99th percentile"
+    env = news.read_topic(spark, tables, news.NEWS_TOPIC)
     stories = news.latency_fields(
         news.decode_objects(env, news.LATENCY_SCHEMA, keep=news.ARRIVAL_ORDER).select(
             *news.ARRIVAL_ORDER, "vendor", F.col("data.site_name").alias("site_name"),
