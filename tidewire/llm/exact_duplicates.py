@@ -90,7 +90,11 @@ def exact_duplicates(docs: DataFrame, chunk_bytes: int = 1 << 16) -> DataFrame:
     less than all others; in a group with no other, keep_id is null and all its
     rows stay.  Repeated rows of the document that stays are all marked as kept.
     """
-    prints = checkpointed(fingerprints(docs, chunk_bytes))
+    return compared(docs, checkpointed(fingerprints(docs, chunk_bytes)), chunk_bytes)
+
+
+def compared(docs: DataFrame, prints: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The groups of :func:`exact_duplicates`, from ``prints`` that equal texts are sure to share."""
     same = ["size", "high", "low"]
     groups = prints.groupBy(*same).agg(F.max("doc_id").alias("lead_id"), F.count("*").alias("rows"))
     suspects = (prints.join(groups.where("rows > 1").drop("rows"), same)
@@ -112,6 +116,7 @@ def exact_duplicates(docs: DataFrame, chunk_bytes: int = 1 << 16) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that :func:`exact_duplicates` would not keep."""
-    gone = exact_duplicates(docs).where("not kept").select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, F.expr("doc_id <=> gone_id"), "left_anti")
+    """``docs`` without the rows that :func:`exact_duplicates` would not keep."""
+    gone = exact_duplicates(docs).where("not kept").select("doc_id", "text_sha256").distinct()
+    digest = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]) & (digest == gone["text_sha256"]), "left_anti")

@@ -167,12 +167,16 @@ def near_classes(docs: DataFrame, forest: Forest = Forest()) -> Classes:
                            .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
         nodes = checkpointed(nodes.join(merged, F.col("class_id") == F.col("id"), "left")
                              .select("node", "signature", F.coalesce("root", "class_id").alias("class_id")))
-    return Classes(members, nodes.select("node", "class_id"), sets)
+    # Different texts under one doc_id are one node, and always in one class.
+    return Classes(members, nodes.select("node", "class_id").distinct(), sets)
 
 
 def _count_links(left: pa.Table, threshold: float) -> pa.Table:
     """How many texts of the other block (or of the same, in a block with itself) each text is near to."""
-    side = left.column("side").to_numpy()
+    rows = zip(left.column("side").to_pylist(), left.column("node").to_pylist(), left.column("runs").to_pylist(), strict=True)
+    # Repeated rows of a document bring its run set more than once.
+    left = left.take(pa.array(list({row: k for k, row in enumerate(rows)}.values()), pa.int64()))
+    side, alone = left.column("side").to_numpy(), left.column("i")[0] == left.column("j")[0]
     nodes = left.column("node").to_numpy()
     sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in left.column("runs")]
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
@@ -183,7 +187,7 @@ def _count_links(left: pa.Table, threshold: float) -> pa.Table:
     rows, columns = rows[common], number[columns[common]]
     order = np.argsort(columns, kind="stable")
     rows, columns = rows[order], columns[order]
-    first, second = np.flatnonzero(side == 0), np.flatnonzero(side == side.max())
+    first, second = np.flatnonzero(side == 0), np.flatnonzero(side == (0 if alone else 1))
     shared = np.zeros((len(first), len(second)), np.float32)
     width = 1024
     for low in range(0, int(columns[-1]) + 1 if len(columns) else 0, width):
@@ -192,7 +196,7 @@ def _count_links(left: pa.Table, threshold: float) -> pa.Table:
         held[rows[a:b], columns[a:b] - low] = 1
         shared += held[first] @ held[second].T
     near = _near(shared, sizes[first][:, None], sizes[second][None, :], threshold)
-    if side.max() == 0:
+    if alone:
         np.fill_diagonal(near, False)
         return pa.table({"node": nodes[first], "links": near.sum(1).astype(np.int64)})
     return pa.table({"node": np.concatenate([nodes[first], nodes[second]]),
@@ -248,4 +252,4 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     classes = near_classes(docs, forest)
     gone = (classes.members.join(classes.nodes, "node", "left")
             .where("doc_id <> coalesce(class_id, node)").select(F.col("doc_id").alias("gone_id")).distinct())
-    return docs.join(gone, F.col("doc_id") == F.col("gone_id"), "left_anti")
+    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")

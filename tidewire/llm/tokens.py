@@ -80,6 +80,8 @@ class ByteLevelWords:
 
     def words(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same for parts that follow a space and neither begin nor end with white space."""
+        if not len(parts):
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         ids = self.whole(" " + " ".join(parts.to_numpy(zero_copy_only=False).tolist()))
         part_ends = np.cumsum(pc.binary_length(parts).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
         bounds = np.searchsorted(np.cumsum(self.token_bytes[ids]), part_ends) + 1

@@ -10,7 +10,7 @@ samples of their own, each in a task, and a score is the mean of theirs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,7 +40,7 @@ class Training:
 
 @dataclass(frozen=True)
 class Classifier:
-    """features: which word features count, ascending; weights: theirs, and the bias last."""
+    """features: which word features count, ascending; weights: theirs, then that of the text's length and the bias."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -54,14 +54,20 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.tile(np.repeat(np.arange(len(texts)), np.diff(bounds)), len(kinds)), found.astype(np.int64)
 
 
-def _different(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The same, each feature once per text."""
-    pairs = [np.zeros(0, np.int64)]
+def _different(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same, each feature once per text; and the length of each text."""
+    pairs, lengths = [np.zeros(0, np.int64)], [np.zeros(0)]
     for start, some in slices(texts):
         rows, found = _features(some)
         pairs.append(np.unique((rows + start) << FEATURE_BITS | found))
+        lengths.append(_length(rows, len(some)))
     pairs = np.concatenate(pairs)
-    return pairs >> FEATURE_BITS, pairs & ((1 << FEATURE_BITS) - 1)
+    return pairs >> FEATURE_BITS, pairs & ((1 << FEATURE_BITS) - 1), np.concatenate(lengths)
+
+
+def _length(rows: np.ndarray, texts: int) -> np.ndarray:
+    """How long each text is, from the text number of each feature: long texts hold any word sooner by chance."""
+    return np.log1p(np.bincount(rows, minlength=texts) / 1000)
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
@@ -70,7 +76,7 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 
 def train_classifier(texts: pa.Array, toxic: np.ndarray, prior: float, how: Training) -> Classifier:
     """One linear classifier from confirmed toxic texts and unlabelled ones (``toxic`` false)."""
-    rows, found = _different(texts)
+    rows, found, lengths = _different(texts)
     count = 1 << FEATURE_BITS
     known, unknown = max(1, int(toxic.sum())), max(1, int((~toxic).sum()))
     held = np.bincount(found[toxic[rows]], minlength=count)
@@ -82,11 +88,12 @@ def train_classifier(texts: pa.Array, toxic: np.ndarray, prior: float, how: Trai
     place = np.full(count, -1)
     place[features] = np.arange(len(features))
     used = place[found] >= 0
-    matrix = np.zeros((len(texts), len(features) + 1), np.float32)
+    matrix = np.zeros((len(texts), len(features) + 2), np.float32)
     matrix[rows[used], place[found[used]]] = 1
+    matrix[:, -2] = lengths
     matrix[:, -1] = 1
     positive, unlabelled = matrix[toxic], matrix[~toxic]
-    weights = np.zeros(len(features) + 1, np.float32)
+    weights = np.zeros(len(features) + 2, np.float32)
     speed, scale = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, how.steps + 1):
         on_positive, on_unlabelled = positive @ weights, unlabelled @ weights
@@ -147,6 +154,30 @@ def train_classifiers(docs: DataFrame, labels: DataFrame, how: Training = Traini
     return [Classifier(np.array(r["features"], np.int64), np.array(r["weights"], np.float32)) for r in trained.collect()]
 
 
+def _text_scores(classifiers: list[Classifier]) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+    """A function that gives the scores of an array of texts, one run of texts after another."""
+    table = np.zeros((1 << FEATURE_BITS, max(1, len(classifiers))), np.float32)
+    for k, c in enumerate(classifiers):
+        table[c.features, k] = c.weights[:-2]
+    by_length, bias = (np.array([c.weights[i] for c in classifiers]) for i in (-2, -1))
+    known = table.any(axis=1)
+
+    def score(texts: pa.Array) -> Iterator[np.ndarray]:
+        for _, some in slices(texts):
+            if not classifiers:
+                yield np.zeros(len(some))
+                continue
+            rows, found = _features(some)
+            length = _length(rows, len(some))
+            hits = known[found]
+            pairs = np.unique(rows[hits] << FEATURE_BITS | found[hits])
+            rows, found = pairs >> FEATURE_BITS, pairs & ((1 << FEATURE_BITS) - 1)
+            sums = np.stack([np.bincount(rows, table[found, k], len(some)) for k in range(len(classifiers))], 1)
+            yield _sigmoid(sums + length[:, None] * by_length + bias).mean(axis=1)
+
+    return score
+
+
 def toxicity_scores(docs: DataFrame, classifiers: list[Classifier]) -> DataFrame:
     """(doc_id, score) per row of ``docs``: from 0 to 1, higher where its whole text is likelier toxic.
 
@@ -154,23 +185,10 @@ def toxicity_scores(docs: DataFrame, classifiers: list[Classifier]) -> DataFrame
     Without classifiers all scores are 0.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((1 << FEATURE_BITS, max(1, len(classifiers))), np.float32)
-        for k, c in enumerate(classifiers):
-            table[c.features, k] = c.weights[:-1]
-        bias = np.array([c.weights[-1] for c in classifiers])
-        known = table.any(axis=1)
+        scored = _text_scores(classifiers)
         for batch in batches:
-            for start, texts in slices(batch.column("text")):
-                scores = np.zeros(len(texts))
-                if classifiers:
-                    rows, found = _features(texts)
-                    hits = known[found]
-                    pairs = np.unique(rows[hits] << FEATURE_BITS | found[hits])
-                    rows, found = pairs >> FEATURE_BITS, pairs & ((1 << FEATURE_BITS) - 1)
-                    sums = np.stack([np.bincount(rows, table[found, k], len(texts)) for k in range(len(classifiers))], 1)
-                    scores = _sigmoid(sums + bias).mean(axis=1)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, len(texts)), pa.array(scores)],
-                                                 ["doc_id", "score"])
+            scores = np.concatenate([np.zeros(0), *scored(batch.column("text"))])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, "doc_id long, score double")
 
@@ -182,6 +200,13 @@ def classified(docs: DataFrame, labels: DataFrame, how: Training = Training()) -
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> DataFrame:
-    """``docs`` without the documents that are predicted toxic; rows without a doc_id stay."""
-    toxic = classified(docs, labels, how).where("predicted = 1").select(F.col("doc_id").alias("toxic_id")).distinct()
-    return docs.join(toxic, F.col("doc_id") == F.col("toxic_id"), "left_anti")
+    """``docs`` without the rows whose own text is predicted toxic, with a doc_id or without."""
+    classifiers = train_classifiers(docs, labels, how)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scored = _text_scores(classifiers)
+        for batch in batches:
+            scores = np.concatenate([np.zeros(0), *scored(batch.column("text"))])
+            yield batch.filter(pa.array(scores < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)

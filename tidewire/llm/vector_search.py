@@ -132,7 +132,7 @@ def best_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 5, scal
 
     # A query block goes to every lane once; a lane holds its share of the vector blocks.
     lanes = max(1, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    asked = blocks(queries.distinct()).select("dims", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
+    asked = blocks(queries.select("vec_id", "embedding").distinct()).select("dims", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
                                    F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
     dealt = blocks(vectors).withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int"))
     partial = dealt.join(asked, ["dims", "lane"]).mapInArrow(
