@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.session import shared_root
+from tidewire.session import run_folder, shared_root
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -16,6 +16,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` from a new Parquet table in the shared folder; for tables that are joined round after round.
+
+    Spark plans with the table's true size.  Sizes guessed for a checkpoint are
+    products of those before it, and after some rounds have millions of digits.
+    """
+    path = run_folder(df.sparkSession, "round")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _toward_least(edges: DataFrame) -> DataFrame:
     """Each row ``(a, b)`` with the least ``b`` of its ``a``, or ``a`` itself if that is less."""
     least = edges.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
@@ -30,8 +41,8 @@ def connected(links: DataFrame) -> DataFrame:
     nothing changes, which takes a few rounds for flat groups and a logarithmic
     number for long chains.
     """
-    edges = checkpointed(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                         .distinct())
+    edges = written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                    .distinct())
     seen = None
     while True:
         mark = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -41,6 +52,6 @@ def connected(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _toward_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         small = _toward_least(large.distinct())
-        edges = checkpointed(small.select(F.explode(F.array(F.struct("a", F.col("least").alias("b")),
-                                                            F.struct(F.col("b").alias("a"), F.col("least").alias("b")))))
-                             .select("col.a", "col.b").where("a <> b").distinct())
+        edges = written(small.select(F.explode(F.array(F.struct("a", F.col("least").alias("b")),
+                                                       F.struct(F.col("b").alias("a"), F.col("least").alias("b")))))
+                        .select("col.a", "col.b").where("a <> b").distinct())

@@ -4,7 +4,7 @@ Each text gets a MinHash signature, dealt to several trees.  In a tree, texts
 that share a signature prefix stand below one trie node.  The join begins with
 long prefixes, which only close texts share, and shortens them until texts at
 the threshold meet in some tree with the wanted probability.  Below each node
-one leading text is compared with the texts that are not yet in its class,
+a few leading texts are compared with the texts that are not yet in their class,
 exactly, on their n-gram sets; so no node makes all its pairs.  Rounds at the
 last length go on, each with other leading texts, until one finds nothing new.
 """
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.llm.graph import checkpointed, connected
+from tidewire.llm.graph import checkpointed, connected, written
 from tidewire.llm.words import mixed, shingle_hashes, slices
 
 
@@ -46,6 +46,9 @@ class Forest:
         return sorted({self.depth, last}, reverse=True)
 
 
+# How many leading texts a round compares the others with, at each place.
+LEADING = 3
+
 SKETCH = "doc_id long, runs int, set_high long, set_low long, signature binary"
 
 
@@ -142,17 +145,20 @@ def near_classes(docs: DataFrame, forest: Forest = Forest()) -> Classes:
     met = checkpointed(placed.join(shared.select("place"), "place", "left_semi").select("node").distinct())
     sets = checkpointed(_texts(docs).join(met, F.col("doc_id") == F.col("node"), "left_semi").select("doc_id", "text")
                         .mapInArrow(lambda batches: _run_sets(batches, forest.words), "node long, runs binary"))
-    nodes = checkpointed(nodes.join(met, "node", "left_semi"))
+    nodes = written(nodes.join(met, "node", "left_semi"))
     turn = 0
     while True:
         length = lengths[min(turn, len(lengths) - 1)]
         placed = below(nodes, length)
-        order = F.struct(F.xxhash64("node", F.lit(turn)).alias("turn"), "node", "class_id")
-        leading = (placed.groupBy("place").agg(F.min(order).alias("lead"), F.min("class_id").alias("low"),
-                                               F.max("class_id").alias("high"))
-                   .where("low < high").select("place", "lead"))
+        # Leading texts are drawn for each place anew, so texts that meet at many places are compared with many others.
+        drawn = [F.min(F.struct(F.xxhash64("node", "place", F.lit(turn * LEADING + k)), "node", "class_id"))
+                 for k in range(LEADING)]
+        leading = (placed.groupBy("place").agg(F.array(*drawn).alias("drawn"), F.min("class_id").alias("low"),
+                                               F.max("class_id").alias("high")).where("low < high")
+                   .select("place", F.explode(F.array_distinct(F.expr(
+                       "transform(drawn, x -> struct(x.node, x.class_id))"))).alias("lead")))
         pairs = (placed.join(leading, "place").where("class_id <> lead.class_id")
-                 .select(F.col("lead.node").alias("a"), F.col("node").alias("b"),).distinct())
+                 .select(F.col("lead.node").alias("a"), F.col("node").alias("b")).distinct())
         links = checkpointed(
             pairs.join(sets.select(F.col("node").alias("b"), F.col("runs").alias("right_runs")), "b")
             .join(sets.select(F.col("node").alias("a"), F.col("runs").alias("left_runs")), "a")
@@ -165,8 +171,8 @@ def near_classes(docs: DataFrame, forest: Forest = Forest()) -> Classes:
         of = nodes.select("node", "class_id")
         merged = connected(links.join(of.toDF("a", "class_a"), "a").join(of.toDF("b", "class_b"), "b")
                            .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
-        nodes = checkpointed(nodes.join(merged, F.col("class_id") == F.col("id"), "left")
-                             .select("node", "signature", F.coalesce("root", "class_id").alias("class_id")))
+        nodes = written(nodes.join(merged, F.col("class_id") == F.col("id"), "left")
+                        .select("node", "signature", F.coalesce("root", "class_id").alias("class_id")))
     # Different texts under one doc_id are one node, and always in one class.
     return Classes(members, nodes.select("node", "class_id").distinct(), sets)
 
