@@ -46,7 +46,7 @@ class Forest:
         return sorted({self.depth, last}, reverse=True)
 
 
-# How many leading texts a round compares the others with, at each place.
+# How many leading texts each round after the first compares the others with, at each place.
 LEADING = 3
 
 SKETCH = "doc_id long, runs int, set_high long, set_low long, signature binary"
@@ -150,9 +150,10 @@ def near_classes(docs: DataFrame, forest: Forest = Forest()) -> Classes:
     while True:
         length = lengths[min(turn, len(lengths) - 1)]
         placed = below(nodes, length)
-        # Leading texts are drawn for each place anew, so texts that meet at many places are compared with many others.
-        drawn = [F.min(F.struct(F.xxhash64("node", "place", F.lit(turn * LEADING + k)), "node", "class_id"))
-                 for k in range(LEADING)]
+        # First one order holds everywhere, so a large group meets few leading texts.  Later several are drawn for
+        # each place anew, so the texts that are still apart are compared with many others.
+        seeds = [("node",)] if turn == 0 else [("node", "place", F.lit(turn * LEADING + k)) for k in range(LEADING)]
+        drawn = [F.min(F.struct(F.xxhash64(*seed), "node", "class_id")) for seed in seeds]
         leading = (placed.groupBy("place").agg(F.array(*drawn).alias("drawn"), F.min("class_id").alias("low"),
                                                F.max("class_id").alias("high")).where("low < high")
                    .select("place", F.explode(F.array_distinct(F.expr(
