@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewire.functions.text import render_template, render_template_column
-from tidewire.operators.joins import broadcast_if_small
+from tidewire.functions.times import epoch_to_instant, epoch_to_wall, local_date
 from tidewire.operators.schema import conform
 
 
@@ -27,16 +27,6 @@ def test_templates_fill_slots_in_order(spark):
     assert per_row == ["a{} (b)", "null|c|{}", "none"]
 
 
-def test_broadcast_only_when_small(spark):
-    small = spark.range(10)
-    big = spark.range(100)
-    assert "broadcast" in small.hint("broadcast")._jdf.queryExecution().logical().toString().lower()
-    plan = broadcast_if_small(big, max_rows=50).join(spark.range(5), "id")._jdf.queryExecution().logical().toString()
-    assert "broadcast" not in plan.lower()
-    plan = broadcast_if_small(small, max_rows=50).join(spark.range(5), "id")._jdf.queryExecution().logical().toString()
-    assert "broadcast" in plan.lower()
-
-
 def test_broker_settings_map_to_spark_kafka_options():
     from tidewire.sinks.topics import kafka_target
     from tidewire.sources.topics import kafka_source
@@ -62,3 +52,10 @@ def test_dbapi_runner_commits_all_or_nothing(tmp_path):
     with pytest.raises(sqlite3.OperationalError):
         run(["INSERT INTO t VALUES (2)", "INSERT INTO missing VALUES (3)"])
     assert sqlite3.connect(path).execute("SELECT k FROM t").fetchall() == [(1,)]
+
+
+def test_epochs_of_other_units_give_null(spark):
+    # Made-up epochs: one in seconds, one in microseconds, the largest number.
+    rows = spark.createDataFrame([(1_772_400_000,), (1_772_400_000_000_000,), (2**63 - 1,)], "s long")
+    found = rows.select(epoch_to_wall("s", "+08:00").isNull(), epoch_to_instant("s").isNull(), local_date("s").isNull())
+    assert [tuple(r) for r in found.collect()] == [(False,) * 3, (True,) * 3, (True,) * 3]

@@ -49,3 +49,15 @@ def test_generated_stream_matches_generated_rows(spark):
     assert len(got) == 20
     want = generated_table(spark, 20, SPECS, seed=7).orderBy("id").collect()
     assert got == want
+
+
+def test_streams_read_topic_folders_by_uri(spark, sf0001, tmp_path):
+    batch = spark.read.parquet(f"{sf0001}/behavior_topic.parquet")
+    folder = tmp_path / "behavior_topic.parquet"
+    batch.repartition(3).write.parquet(str(folder))
+    for number, path in enumerate((str(folder), folder.as_uri(), f"file://{sf0001}/behavior_topic.parquet")):
+        stream = TopicSource(path=path).read_stream(spark)
+        query = (stream.writeStream.format("memory").queryName(f"topic_rows_{number}")
+                 .option("checkpointLocation", str(tmp_path / f"checkpoint-{number}")).trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert spark.table(f"topic_rows_{number}").count() == batch.count() > 0

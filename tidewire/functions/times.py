@@ -48,16 +48,20 @@ def local_text_to_epoch(text: Column | str, offset: str = FEED_OFFSET,
     return result
 
 
+def _known(seconds: Column) -> Column:
+    """The epoch seconds, or NULL outside years 1 to 9999; such numbers are other units or errors."""
+    return F.when((seconds >= F.lit(-62135596800)) & (seconds <= F.lit(253402300799)), seconds)
+
+
 def epoch_to_wall(seconds: Column | str, offset: str = "+00:00") -> Column:
-    """TIMESTAMP_NTZ showing the wall-clock time at ``offset`` of epoch seconds."""
-    s = _col(seconds) + F.lit(offset_seconds(offset))
+    """TIMESTAMP_NTZ showing the wall-clock time at ``offset`` of epoch seconds; NULL outside years 1 to 9999."""
+    s = _known(_known(_col(seconds)) + F.lit(offset_seconds(offset)))
     return F.timestamp_add("SECOND", s, F.expr(_EPOCH_NTZ))
 
 
 def epoch_to_instant(seconds: Column | str) -> Column:
     """TIMESTAMP (an instant) of epoch seconds; NULL outside years 1 to 9999."""
-    s = _col(seconds)
-    return F.when((s >= F.lit(-62135596800)) & (s <= F.lit(253402300799)), F.timestamp_seconds(s))
+    return F.timestamp_seconds(_known(_col(seconds)))
 
 
 def floor_to(seconds: Column | str, width: int, offset: str = "+00:00") -> Column:
@@ -72,8 +76,8 @@ def floor_to(seconds: Column | str, width: int, offset: str = "+00:00") -> Colum
 
 
 def local_date(seconds: Column | str, offset: str = FEED_OFFSET) -> Column:
-    """The calendar date at ``offset`` of epoch seconds."""
-    s = _col(seconds) + F.lit(offset_seconds(offset))
+    """The calendar date at ``offset`` of epoch seconds; NULL outside years 1 to 9999."""
+    s = _known(_known(_col(seconds)) + F.lit(offset_seconds(offset)))
     return F.date_from_unix_date(F.floor(s / F.lit(86400)).cast("int"))
 
 

@@ -16,7 +16,6 @@ from tidewire.functions.text import strip_prefix, strip_suffix
 from tidewire.functions.times import (
     FEED_OFFSET, ISO_T_FORMAT, ISO_T_PATTERN, LOCAL_TEXT_FORMAT, LOCAL_TEXT_PATTERN, duration_hms,
     epoch_to_instant, epoch_to_wall, floor_to, integer_mean, local_date, local_text_to_epoch)
-from tidewire.operators.joins import broadcast_if_small
 from tidewire.session import shared_root
 from tidewire.sources.topics import read_topic
 
@@ -317,7 +316,7 @@ def with_prior_watermark(stories: DataFrame, bucket_s: float = 1) -> DataFrame:
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     earlier = (bucketed.groupBy("bucket").agg(F.max("push_s").alias("bucket_max"))
                .select("bucket", F.max("bucket_max").over(before).alias("earlier_max")))
-    return (within.join(broadcast_if_small(earlier), "bucket")
+    return (within.join(earlier, "bucket")
             .withColumn("prior_max", F.greatest(F.col("earlier_max"), F.col("inside_max")))
             .drop("bucket", "inside_max", "earlier_max"))
 
@@ -342,9 +341,9 @@ def late_rows_frame(envelope: DataFrame, delay_s: int = 60, window_s: int = 60,
     return (with_prior_watermark(stories, bucket_s)
             .where(_is_late(delay_s, window_s))
             .select("partition", "offset",
-                    F.timestamp_seconds("push_s").alias("push_ts"),
-                    F.timestamp_seconds(start).alias("window_start"),
-                    F.timestamp_seconds(F.col("prior_max") - F.lit(delay_s)).alias("watermark")))
+                    epoch_to_instant("push_s").alias("push_ts"),
+                    epoch_to_instant(start).alias("window_start"),
+                    epoch_to_instant(F.col("prior_max") - F.lit(delay_s)).alias("watermark")))
 
 
 def late_latency_frame(envelope: DataFrame, clock: int | None = DEFAULT_CLOCK, delay_s: int = 60,
@@ -411,7 +410,7 @@ def vendor_delay_outliers_frame(envelope: DataFrame, quantile: float = 0.99, acc
     limits = (stories.groupBy("vendor", "push_day")
               .agg(F.percentile_approx("report_d", quantile, accuracy).alias("limit_delay"))
               .withColumnRenamed("vendor", "l_vendor").withColumnRenamed("push_day", "l_day"))
-    joined = stories.join(broadcast_if_small(limits),
+    joined = stories.join(limits,
                           F.col("vendor").eqNullSafe(F.col("l_vendor")) & (F.col("push_day") == F.col("l_day")))
     return (joined.where(F.col("report_d") > F.col("limit_delay"))
             .select("partition", "offset", "vendor", "site_name", "push_day",

@@ -8,7 +8,6 @@ landed as Parquet files; the jobs downstream cannot tell the two apart.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -48,7 +47,7 @@ class TopicSource:
         if self.kafka:
             df = spark.read.format("kafka").options(**self._kafka_options(starting)).load()
         else:
-            df = spread_small_scan(spark, spark.read.parquet(self.path))
+            df = spark.read.parquet(self.path)
         return df.select(*ENVELOPE_COLUMNS)
 
     def read_stream(self, spark: SparkSession, starting: str = "earliest",
@@ -68,7 +67,7 @@ class TopicSource:
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
         path = self.path
-        if path.endswith(".parquet") and not os.path.isdir(path):
+        if path.endswith(".parquet") and not _is_folder(spark, path):
             folder, name = path.rsplit("/", 1)
             reader = reader.option("pathGlobFilter", name)
             path = folder
@@ -92,22 +91,11 @@ def kafka_source(brokers: str, topic: str, *, security_protocol: str | None = No
     return TopicSource(kafka={**opts, **(extra or {})}, committed_only=committed_only)
 
 
-def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spreads a scan that yields fewer splits than half the cores over all of them.
-
-    Decoding bodies is CPU-bound, and a topic landed as one small file is read
-    by one task.  Large inputs have many splits and are returned unchanged, so
-    this never adds a shuffle where the data is big.
-    """
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the cluster (Spark Connect) keep the scan as it is.
-        return df
-    if splits * 2 <= cores:
-        return df.repartition(cores)
-    return df
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the storage it lies in and not of the local disk."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    storage = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return storage.exists(place) and storage.getFileStatus(place).isDirectory()
 
 
 def table_path(tables_dir: str, name: str) -> str:

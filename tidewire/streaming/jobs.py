@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewire.functions.times import FEED_OFFSET, epoch_to_wall, hh_mm, local_date, offset_seconds
+from tidewire.functions.times import FEED_OFFSET, epoch_to_instant, epoch_to_wall, hh_mm, local_date, offset_seconds
 from tidewire.operators.schema import conform
 from tidewire.plans import batches, behavior, clicks, documents, news
 from tidewire.plans.topics import quarantine_frame
-from tidewire.operators.joins import broadcast_if_small
 from tidewire.sinks import jdbc
 from tidewire.sources.topics import TopicSource
 
@@ -41,7 +40,7 @@ def event_time_stories(stream: DataFrame, clock: int | None = None, offset: str
     time never enter the stateful part.
     """
     stories = news.with_delays(news.decode_latency_fields(stream, offset), clock)
-    return (stories.withColumn("event_time", F.timestamp_seconds("push_s"))
+    return (stories.withColumn("event_time", epoch_to_instant("push_s")).where("event_time is not null")
             .withWatermark("event_time", delay))
 
 
@@ -180,7 +179,7 @@ def start_pv_uv_curve(spark: SparkSession, source: TopicSource, target: jdbc.Jdb
             .withColumn("batch", F.lit(batch_id))
         (reduced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("summary_date", "batch").parquet(history_path))
-        touched = broadcast_if_small(reduced.select(F.col("summary_date").alias("day")).distinct())
+        touched = reduced.select(F.col("summary_date").alias("day")).distinct()
         stored = spark.read.schema(CURVE_HISTORY_DDL).parquet(history_path)
         history = stored.join(touched, stored["summary_date"].eqNullSafe(touched["day"]), "left_semi")
         curve = clicks.curve_from_steps(clicks.steps_from_reduced(history, "summary_min"))
