@@ -150,8 +150,9 @@ def drop_shared_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     never go.  Null text counts as one empty line.  Rows that share a doc_id
     lose the same lines; rows without one keep all.
     """
-    shared = _maybe_shared(_holders(docs, index.least_chars), index).join(index.counts.where("documents > 1"), KEY)
-    drops = (_holders(docs, index.least_chars).join(shared, KEY).where("doc_id > first_doc")
+    held = checkpointed(_holders(docs, index.least_chars))
+    shared = _maybe_shared(held, index).join(index.counts.where("documents > 1"), KEY)
+    drops = (held.join(shared, KEY).where("doc_id > first_doc")
              .groupBy("doc_id").agg(F.collect_set("low").alias("drop")))
     lines = F.split("text", "\n")
     # Short lines have no key here, so nothing can take them for a shared one.
