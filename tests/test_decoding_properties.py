@@ -4,9 +4,10 @@ import json
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import types as T
 
 from tests.envelopes import envelope
-from tidewire.functions.json import decode_objects, json_int, string_fields
+from tidewire.functions.json import decode_objects
 
 scalars = st.one_of(st.none(), st.booleans(), st.integers(min_value=-2**70, max_value=2**70),
                     st.floats(allow_nan=False, allow_infinity=False), st.text(max_size=8))
@@ -40,18 +41,13 @@ def expected(body):
     return doc if isinstance(doc, dict) else None
 
 
-def as_text(v):
-    """How a leaf reads as text: strings as they are, other JSON as its text."""
-    if v is None or isinstance(v, str):
-        return v
-    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+SCHEMA = T.StructType([T.StructField("a", T.StringType()), T.StructField("n", T.LongType())])
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(bodies(), min_size=40, max_size=40))
 def test_objects_decode_like_a_strict_parser(spark, batch):
-    rows = decode_objects(envelope(spark, batch), string_fields("a", "n"), keep=("offset",)) \
-        .select("offset", "a", json_int("n").alias("n_int")).collect()
+    rows = decode_objects(envelope(spark, batch), SCHEMA, keep=("offset",)).collect()
     got = {r["offset"]: r for r in rows}
     for i, body in enumerate(batch):
         doc = expected(body)
@@ -59,10 +55,9 @@ def test_objects_decode_like_a_strict_parser(spark, batch):
         if doc is None:
             continue
         a = doc.get("a")
-        if isinstance(a, (str, type(None), bool)) or isinstance(a, int):
-            assert got[i]["a"] == as_text(a), body
+        assert got[i]["a"] == (a if isinstance(a, str) else None), body
         n = doc.get("n")
         want_n = n if isinstance(n, int) and not isinstance(n, bool) and -2**63 <= n < 2**63 else None
         if isinstance(n, str) and n.isascii() and n.isdigit() and int(n) < 2**63:
             want_n = int(n)
-        assert got[i]["n_int"] == want_n, body
+        assert got[i]["n"] == want_n, body

@@ -196,10 +196,7 @@ def test_delay_outliers_against_exact_percentiles(spark, data_root):
     assert rows, "the larger tables have vendor-days with stories above their 99th percentile"
     env = news.read_topic(spark, tables, news.NEWS_TOPIC)
     stories = news.latency_fields(
-        news.decode_objects(env, news.LATENCY_SCHEMA, keep=news.ARRIVAL_ORDER).select(
-            *news.ARRIVAL_ORDER, "vendor", F.col("data.site_name").alias("site_name"),
-            news.json_int("push_time").alias("push_time"), F.col("data.gather_time").alias("gather_time"),
-            F.col("data.publish_time").alias("publish_time")), keep=news.ARRIVAL_ORDER).collect()
+        news.decode_news(env, *news.LATENCY_FIELDS, keep=news.ARRIVAL_ORDER), keep=news.ARRIVAL_ORDER).collect()
     groups = collections.defaultdict(list)
     for s in stories:
         if s.gather_s is not None:

@@ -2,13 +2,16 @@
 
 Bodies arrive as bytes.  A body decodes only when its bytes are valid UTF-8 and
 the whole text, less surrounding white space, is one JSON value of the expected
-shape.  Leaves are read as text so that a number sent as ``"123"`` and as
-``123`` decode alike; typed readers such as :func:`json_int` then convert them.
-All checks are JVM expressions, so decoding stays inside whole-stage codegen.
+shape.  Each body is parsed once, followed by a closing element that no body can
+know; a second value or other text behind the first one so never goes unnoticed.
+Members keep their JSON type while they are parsed, which tells ``5`` from ``"5"``.
+All checks are JVM expressions.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,13 +30,11 @@ STRICT_JSON_OPTIONS = {
     "allowBackslashEscapingAnyCharacter": "false",
 }
 
-_CORRUPT = "_corrupt_record"
-
-# Permissive parsing that records a malformed body in ``_CORRUPT`` instead of
-# failing, which tells ``{}`` apart from text that is not JSON at all.
-_PERMISSIVE_OPTIONS = {**STRICT_JSON_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# The name of the closing element, new in every process.
+_END = f"end_{uuid.uuid4().hex}"
 
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
+DIGITS = r"\A[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -50,84 +51,112 @@ def is_utf8(text: Column) -> Column:
     return F.is_valid_utf8(text)
 
 
-def _closes_with(text: Column, closer: str) -> Column:
-    # The parser stops after the first complete value; a value followed by
-    # other text must not count, so the trimmed text has to end with it.
-    # Most bodies end with the bracket itself; only the others are trimmed.
-    return F.endswith(text, F.lit(closer)) | F.endswith(F.rtrim(text, F.lit(JSON_WHITESPACE)), F.lit(closer))
+def _followed_by(text: Column, end: str, element: T.DataType) -> Column:
+    """The text's value and the closing element as an array; NULL when malformed."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{end}]")), T.ArrayType(element), STRICT_JSON_OPTIONS)
 
 
-def _opens_with(text: Column, opener: str) -> Column:
-    return F.startswith(text, F.lit(opener)) | F.startswith(F.ltrim(text, F.lit(JSON_WHITESPACE)), F.lit(opener))
+def _object_pair(text: Column, schema: T.StructType) -> Column:
+    closed = T.StructType([*schema.fields, T.StructField(_END, T.BooleanType())])
+    return _followed_by(text, f'{{"{_END}":true}}', closed)
 
 
-def _with_corrupt(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
+def _is_object(pair: Column) -> Column:
+    return F.coalesce((F.size(pair) == 2) & F.get(pair, F.lit(0)).isNotNull() & F.get(pair, F.lit(1))[_END], F.lit(False))
 
 
-def _is_object(text: Column, parsed: Column, binary: bool) -> Column:
-    ok = parsed.isNotNull() & parsed[_CORRUPT].isNull() & _closes_with(text, "}")
-    return is_utf8(text) & ok if binary else ok
+def _array_pair(text: Column) -> Column:
+    return _followed_by(text, f'["{_END}"]', T.ArrayType(T.VariantType()))
 
 
-def _declared(parsed: Column, schema: T.StructType) -> Column:
-    return parsed.dropFields(_CORRUPT) if schema.fields else parsed
+def _is_array(pair: Column) -> Column:
+    end = F.try_variant_get(F.get(F.get(pair, F.lit(1)), F.lit(0)), "$", "string")
+    return F.coalesce((F.size(pair) == 2) & F.get(pair, F.lit(0)).isNotNull() & (end == _END), F.lit(False))
 
 
-def _object_parse(value: Column | str, schema: T.StructType, binary: bool) -> tuple[Column, Column]:
-    text = body_text(value) if binary else _col(value)
-    parsed = F.from_json(text, _with_corrupt(schema), _PERMISSIVE_OPTIONS)
-    return _is_object(text, parsed, binary), _declared(parsed, schema)
+def _parsed_type(declared: T.DataType) -> T.DataType:
+    """Leaves are parsed as VARIANT, which keeps their JSON type."""
+    if isinstance(declared, T.StructType):
+        return T.StructType([T.StructField(f.name, _parsed_type(f.dataType)) for f in declared.fields])
+    return declared if isinstance(declared, T.ArrayType) else T.VariantType()
 
 
-def decode_object(value: Column | str, schema: T.StructType, *, binary: bool = True) -> Column:
-    """Struct of the declared fields, or NULL when the body is not a JSON object.
+def typed(member: Column, declared: T.DataType) -> Column:
+    """A parsed member as ``declared``, NULL when it is missing or of another type.
 
-    ``binary`` says whether ``value`` holds bytes (checked for UTF-8) or text.
-    Missing fields and JSON nulls are NULL; extra fields are ignored.
+    Text comes from JSON strings only.  Integers come from JSON integers and
+    from strings of decimal digits, when they fit the type.
     """
-    ok, parsed = _object_parse(value, schema, binary)
-    return F.when(ok, parsed)
+    if isinstance(declared, T.StructType):
+        return F.struct(*[typed(member[f.name], f.dataType).alias(f.name) for f in declared.fields])
+    if isinstance(declared, T.ArrayType | T.VariantType):
+        return member
+    kind, text = F.schema_of_variant(member), F.try_variant_get(member, "$", "string")
+    if isinstance(declared, T.StringType):
+        return F.when(kind == "STRING", text)
+    is_integer = (kind == "BIGINT") | ((kind == "STRING") & text.rlike(DIGITS))
+    return F.when(is_integer, text.try_cast(declared))
+
+
+def element_member(element: Column | str, name: str, declared: T.DataType) -> Column:
+    """Member ``name`` of an array element, as :func:`typed`; NULL when the element is not an object."""
+    return typed(F.try_variant_get(_col(element), f"$.{name}", "variant"), declared)
 
 
-def decode_objects(df: DataFrame, schema: T.StructType, keep: tuple[str, ...] = (),
-                   value: str = "value", binary: bool = True) -> DataFrame:
-    """One row per body that is a JSON object: ``keep`` columns plus the declared fields.
+def is_object_element(element: Column | str) -> Column:
+    """True for an array element that is a JSON object."""
+    return F.startswith(F.schema_of_variant(_col(element)), F.lit("OBJECT"))
+
+
+def decode_objects(df: DataFrame, schema: T.StructType, keep: tuple[str, ...] = (), value: str = "value") -> DataFrame:
+    """One row per body that is a JSON object: ``keep`` columns plus the declared fields, as :func:`typed`.
+
+    Extra fields are ignored, and of a repeated name the last counts.  A field
+    declared as a struct is a struct of NULLs when the member is no object; one
+    declared as an array of VARIANT is NULL when the member is no array.
 
     The body is parsed once, in its own projection; a generator then drops the
     bodies that are not objects.  (A plain filter would let the optimizer copy
     the parse into the pushed-down condition and parse twice.)
     """
-    text = body_text(value) if binary else F.col(value)
-    staged = df.select(*keep, text.alias("__text"))
-    parsed = staged.select(*keep, "__text",
-                           F.from_json("__text", _with_corrupt(schema), _PERMISSIVE_OPTIONS).alias("__doc"))
-    doc = F.col("__doc")
-    ok = _is_object(F.col("__text"), doc, binary)
-    return parsed.select(*keep, F.inline(F.when(ok, F.array(_declared(doc, schema)))))
+    parsed = (df.select(*keep, body_text(value).alias("__text"))
+              .select(*keep, "__text", _object_pair(F.col("__text"), _parsed_type(schema)).alias("__pair")))
+    pair = F.col("__pair")
+    return parsed.select(*keep, F.inline(F.when(is_utf8(F.col("__text")) & _is_object(pair),
+                                                F.array(typed(F.get(pair, F.lit(0)), schema)))))
 
 
-def decode_array(value: Column | str, *, binary: bool = True) -> Column:
-    """Array of element texts, or NULL when the body is not a JSON array.
+def decode_elements(df: DataFrame, keep: tuple[str, ...] = (), value: str = "value") -> DataFrame:
+    """One row per element of each body that is a JSON array: ``keep`` columns, ``pos`` from 0 and the VARIANT ``e``.
 
-    Each element is kept as its JSON text (strings without their quotes), so
-    callers can decode object elements with :func:`decode_object`.
+    A body with an object that repeats a name does not decode.
+    """
+    parsed = (df.select(*keep, body_text(value).alias("__text"))
+              .select(*keep, "__text", _array_pair(F.col("__text")).alias("__pair")))
+    pair = F.col("__pair")
+    return parsed.select(*keep, F.posexplode(F.when(is_utf8(F.col("__text")) & _is_array(pair),
+                                                    F.get(pair, F.lit(0)))).alias("pos", "e"))
+
+
+def object_texts(value: Column | str, *names: str, binary: bool = True) -> Column:
+    """Struct of the named members as JSON text (strings without quotes), or NULL when ``value`` is not a JSON object.
+
+    ``binary`` says whether ``value`` holds bytes (checked for UTF-8) or text.
     """
     text = body_text(value) if binary else _col(value)
-    parsed = F.from_json(text, T.ArrayType(T.StringType()), STRICT_JSON_OPTIONS)
-    ok = parsed.isNotNull() & _opens_with(text, "[") & _closes_with(text, "]")
-    if binary:
-        ok = is_utf8(text) & ok
-    return F.when(ok, parsed)
+    pair = _object_pair(text, string_fields(*names))
+    ok = is_utf8(text) & _is_object(pair) if binary else _is_object(pair)
+    return F.when(ok, F.get(pair, F.lit(0)).dropFields(_END))
 
 
-def is_object_text(element: Column) -> Column:
-    """True for the text of a JSON object element produced by :func:`decode_array`."""
-    return F.startswith(element, F.lit("{"))
+def array_texts(text: Column | str) -> Column:
+    """Element texts of a JSON array's text (strings without quotes), or NULL when it is not an array."""
+    pair = _followed_by(_col(text), f'["{_END}"]', T.ArrayType(T.StringType()))
+    return F.when((F.size(pair) == 2) & (F.get(F.get(pair, F.lit(1)), F.lit(0)) == _END), F.get(pair, F.lit(0)))
 
 
 def json_int(text: Column | str, bits: int = 64) -> Column:
-    """Integer from a JSON integer or a string of decimal digits, else NULL.
+    """Integer from the text of a JSON integer, else NULL.
 
     Values outside the 32- or 64-bit range are NULL as well.
     """
@@ -137,54 +166,26 @@ def json_int(text: Column | str, bits: int = 64) -> Column:
 
 
 def string_fields(*names: str) -> T.StructType:
-    """A schema whose named fields are all read as text."""
+    """A schema whose named fields are all text."""
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
-def json_shape_reason(value: Column | str, shape: str) -> Column:
-    """Why a body does not decode to ``shape`` ('object' or 'array'); NULL if it does.
+def shape_reasons(df: DataFrame, shape: str, keep: tuple[str, ...], value: str = "value") -> DataFrame:
+    """``keep`` columns plus ``reason``: why a body does not decode to ``shape`` ('object' or 'array'), or NULL.
 
     Reasons, first match wins: ``empty`` (no bytes), ``not_utf8``, ``not_json``
     (the trimmed text is not one JSON value) and ``wrong_shape`` (valid JSON of
-    another shape).
-    """
-    raw = _col(value)
-    text = body_text(raw)
-    if shape == "object":
-        good = decode_object(raw, T.StructType([])).isNotNull()
-    elif shape == "array":
-        good = decode_array(raw).isNotNull()
-    else:
-        raise ValueError(f"unknown shape {shape!r}")
-    return (F.when(good, F.lit(None).cast("string"))
-            .when(F.octet_length(raw) == 0, F.lit("empty"))
-            .when(~is_utf8(text), F.lit("not_utf8"))
-            .when(_is_json_value(text), F.lit("wrong_shape"))
-            .otherwise(F.lit("not_json")))
-
-
-def shape_reasons(df: DataFrame, shape: str, keep: tuple[str, ...], value: str = "value") -> DataFrame:
-    """``keep`` columns plus ``reason`` (as :func:`json_shape_reason`), each body parsed once.
-
-    The parse sits in its own projection; the reason refers to its result.
-    Only bodies that fail it are parsed a second time, to tell ``not_json``
-    from ``wrong_shape``.
+    another shape).  The parse sits in its own projection; only bodies that
+    fail it are parsed a second time, to tell the last two apart.
     """
-    text = body_text(value)
-    if shape == "object":
-        parse = F.from_json(F.col("__text"), _with_corrupt(T.StructType([])), _PERMISSIVE_OPTIONS)
-    elif shape == "array":
-        parse = F.from_json(F.col("__text"), T.ArrayType(T.StringType()), STRICT_JSON_OPTIONS)
-    else:
+    if shape not in ("object", "array"):
         raise ValueError(f"unknown shape {shape!r}")
-    staged = df.select(*keep, F.col(value).alias("__raw"), text.alias("__text")) \
-        .select(*keep, "__raw", "__text", parse.alias("__doc"))
-    t, doc = F.col("__text"), F.col("__doc")
-    if shape == "object":
-        good = _is_object(t, doc, True)
-    else:
-        good = is_utf8(t) & doc.isNotNull() & _opens_with(t, "[") & _closes_with(t, "]")
-    reason = (F.when(good, F.lit(None).cast("string"))
+    t, pair = F.col("__text"), F.col("__pair")
+    parse, fits = ((_object_pair(t, T.StructType([])), _is_object(pair)) if shape == "object"
+                   else (_array_pair(t), _is_array(pair)))
+    staged = (df.select(*keep, F.col(value).alias("__raw"), body_text(value).alias("__text"))
+              .select(*keep, "__raw", "__text", parse.alias("__pair")))
+    reason = (F.when(is_utf8(t) & fits, F.lit(None).cast("string"))
               .when(F.octet_length("__raw") == 0, F.lit("empty"))
               .when(~is_utf8(t), F.lit("not_utf8"))
               .when(_is_json_value(t), F.lit("wrong_shape"))
@@ -193,10 +194,5 @@ def shape_reasons(df: DataFrame, shape: str, keep: tuple[str, ...], value: str =
 
 
 def _is_json_value(text: Column) -> Column:
-    # Objects, arrays and scalars: an array wrapper turns any single value into
-    # an array, whose parse then tells whether the value is well formed.
-    trimmed = F.trim(text, F.lit(JSON_WHITESPACE))
-    wrapped = F.concat(F.lit("["), trimmed, F.lit("]"))
-    parsed = F.from_json(wrapped, T.ArrayType(T.StringType()), STRICT_JSON_OPTIONS)
-    return (F.length(trimmed) > 0) & parsed.isNotNull() & (F.size(parsed) == 1) \
-        & ~trimmed.endswith(",") & ~trimmed.startswith(",")
+    pair = _followed_by(text, f'"{_END}"', T.StringType())
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == _END), F.lit(False))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Characters that count as white space in a blank cell: tab, line feed,
 # vertical tab, form feed, carriage return, U+001C to U+001F, every Unicode
 # space, line and paragraph separator, and the byte-order mark U+FEFF.
-BLANK_PATTERN = r"^[\t\n\x{0B}\f\r\x{1C}-\x{1F}\p{Z}\x{FEFF}]*$"
+BLANK_PATTERN = r"\A[\t\n\x{0B}\f\r\x{1C}-\x{1F}\p{Z}\x{FEFF}]*\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -24,12 +24,12 @@ CAMPAIGN_COLUMNS = ("age", "job", "marital", "education", "default", "balance",
 # 0-based positions of the integer tokens.
 INTEGER_TOKENS = (0, 11, 12, 13, 14)
 HEADER_START = '"age"'
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 
 
 def tokens(line: Column) -> Column:
     """Tokens of a line split at every ``;``, trailing empty tokens dropped."""
-    return F.split(F.regexp_replace(line, ";+$", ""), ";", -1)
+    return F.split(F.regexp_replace(line, r";+\z", ""), ";", -1)
 
 
 def _int_token(tok: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewire.functions.json import decode_objects, json_int, string_fields
+from tidewire.functions.json import decode_objects
 from tidewire.functions.text import strip_prefix, strip_suffix
 from tidewire.functions.times import (
     FEED_OFFSET, ISO_T_FORMAT, ISO_T_PATTERN, LOCAL_TEXT_FORMAT, LOCAL_TEXT_PATTERN, duration_hms,
@@ -24,11 +24,25 @@ NEWS_TOPIC = "news_topic"
 # Default "now" of the push-delay measure: 2026-03-16 00:00 UTC.
 DEFAULT_CLOCK = 1773619200
 
-LATENCY_SCHEMA = T.StructType([
-    T.StructField("vendor", T.StringType()),
-    T.StructField("push_time", T.StringType()),
-    T.StructField("data", string_fields("site_name", "gather_time", "publish_time")),
-])
+# The fields of a news record, and those of its nested ``data`` object.
+HEADER_FIELDS = {"vendor": T.StringType(), "platform": T.StringType(), "push_time": T.LongType(),
+                 "uuid": T.StringType(), "table_type": T.StringType()}
+DATA_FIELDS = {"site_name": T.StringType(), "gather_time": T.StringType(), "publish_time": T.StringType(),
+               "post_id": T.StringType(), "news_url": T.StringType(), "title": T.StringType(),
+               "repeat_count": T.IntegerType(), "comment_count": T.IntegerType(), "like_count": T.IntegerType()}
+LATENCY_FIELDS = ("vendor", "site_name", "push_time", "gather_time", "publish_time")
+
+
+def decode_news(envelope: DataFrame, *fields: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """News records that decode as JSON objects: ``keep`` columns and the named fields, typed.
+
+    Only the named fields are parsed.
+    """
+    header = [T.StructField(f, HEADER_FIELDS[f]) for f in fields if f in HEADER_FIELDS]
+    data = [T.StructField(f, DATA_FIELDS[f]) for f in fields if f not in HEADER_FIELDS]
+    nested = [T.StructField("data", T.StructType(data))] if data else []
+    return decode_objects(envelope, T.StructType(header + nested), keep=keep).select(
+        *keep, *[f if f in HEADER_FIELDS else f"data.{f}" for f in fields])
 
 
 def decode_latency_fields(envelope: DataFrame, offset: str = FEED_OFFSET) -> DataFrame:
@@ -37,11 +51,7 @@ def decode_latency_fields(envelope: DataFrame, offset: str = FEED_OFFSET) -> Dat
     Columns: ``timestamp, vendor, site_name, push_s, gather_s, publish_s``.
     Bodies that are not JSON objects and stories without a push time drop out.
     """
-    decoded = decode_objects(envelope, LATENCY_SCHEMA, keep=("timestamp",))
-    return latency_fields(decoded.select("timestamp", "vendor", F.col("data.site_name").alias("site_name"),
-                                         json_int("push_time").alias("push_time"),
-                                         F.col("data.gather_time").alias("gather_time"),
-                                         F.col("data.publish_time").alias("publish_time")), offset)
+    return latency_fields(decode_news(envelope, *LATENCY_FIELDS, keep=("timestamp",)), offset)
 
 
 def latency_fields(stories: DataFrame, offset: str = FEED_OFFSET,
@@ -127,23 +137,6 @@ def feed_latency_daily(spark: SparkSession, tables_dir: str, clock: int = DEFAUL
 # --------------------------------------------------------------------------
 # Decoded news tables
 
-HEADER_SCHEMA = T.StructType([
-    T.StructField("vendor", T.StringType()),
-    T.StructField("platform", T.StringType()),
-    T.StructField("push_time", T.StringType()),
-    T.StructField("uuid", T.StringType()),
-    T.StructField("table_type", T.StringType()),
-    T.StructField("data", string_fields(
-        "site_name", "gather_time", "publish_time", "post_id", "news_url", "title",
-        "repeat_count", "comment_count", "like_count")),
-])
-
-
-def decode_news(envelope: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """News records that decode as JSON objects, with the header and data fields as text."""
-    return decode_objects(envelope, HEADER_SCHEMA, keep=keep)
-
-
 def decoded_news_frame(envelope: DataFrame) -> DataFrame:
     """Every decodable news record with all header and data fields typed, plus its UTC arrival day.
 
@@ -151,47 +144,35 @@ def decoded_news_frame(envelope: DataFrame) -> DataFrame:
     typed columns instead of parsing the bodies again; arrival-day folders
     prune reads of recent data.
     """
-    decoded = decode_news(envelope, keep=("partition", "offset", "timestamp"))
-    return decoded.select(
-        "partition", "offset", "timestamp", "vendor", "platform", json_int("push_time").alias("push_time"),
-        "uuid", "table_type",
-        *[F.col(f"data.{c}").alias(c) for c in ("site_name", "post_id", "news_url", "title",
-                                                 "gather_time", "publish_time")],
-        *[json_int(f"data.{c}", 32).alias(c) for c in ("repeat_count", "comment_count", "like_count")],
-        local_date(F.unix_seconds("timestamp"), "+00:00").alias("arrival_date"))
+    return decode_news(
+        envelope, "vendor", "platform", "push_time", "uuid", "table_type", "site_name", "post_id", "news_url", "title",
+        "gather_time", "publish_time", "repeat_count", "comment_count", "like_count",
+        keep=("partition", "offset", "timestamp")).withColumn(
+        "arrival_date", local_date(F.unix_seconds("timestamp"), "+00:00"))
 
 
 def json_decode_lenient_frame(envelope: DataFrame) -> DataFrame:
     """Typed news table; fields that are not integers where integers are due become NULL."""
-    return decode_news(envelope).select(
-        "partition", "offset", "vendor", "platform",
-        json_int("push_time").alias("push_time"), "uuid", "table_type",
-        F.col("data.site_name").alias("site_name"),
-        F.col("data.gather_time").alias("gather_time"),
-        F.col("data.publish_time").alias("publish_time"),
-        json_int("data.repeat_count", 32).alias("repeat_count"),
-        json_int("data.comment_count", 32).alias("comment_count"),
-        json_int("data.like_count", 32).alias("like_count"))
+    return decode_news(
+        envelope, "vendor", "platform", "push_time", "uuid", "table_type", "site_name", "gather_time", "publish_time",
+        "repeat_count", "comment_count", "like_count", keep=("partition", "offset"))
 
 
 def news_flatten_frame(envelope: DataFrame) -> DataFrame:
     """Header fields and the nested post id of every decodable news record."""
-    return decode_news(envelope).select(
-        "vendor", "platform", json_int("push_time").alias("push_time"), "uuid", "table_type",
-        F.col("data.post_id").alias("post_id"))
+    return decode_news(envelope, "vendor", "platform", "push_time", "uuid", "table_type", "post_id")
 
 
 def news_headers_frame(envelope: DataFrame) -> DataFrame:
     """``vendor, uuid, site_name, push_time`` of every decodable news record."""
-    return decode_news(envelope, keep=()).select(
-        "vendor", "uuid", F.col("data.site_name").alias("site_name"), json_int("push_time").alias("push_time"))
+    return decode_news(envelope, "vendor", "uuid", "site_name", "push_time")
 
 
 def vendor_counts_frame(envelope: DataFrame) -> DataFrame:
     """Per vendor text: records carrying a push time (vendors without any get 0)."""
-    return (decode_news(envelope, keep=())
+    return (decode_news(envelope, "vendor", "push_time")
             .groupBy("vendor")
-            .agg(F.count(json_int("push_time")).alias("counts")))
+            .agg(F.count("push_time").alias("counts")))
 
 
 def tag_constant(df: DataFrame, name: str = "uio", value: str = "aaa") -> DataFrame:
@@ -213,13 +194,9 @@ def news_latest_by_uuid_frame(envelope: DataFrame, with_arrival: bool = False) -
     candidate per uuid, so a story re-sent many times costs no more shuffle
     than one sent once.
     """
-    decoded = decode_news(envelope, keep=ARRIVAL_ORDER).where(F.col("uuid").isNotNull())
-    arrival = ["timestamp"] if with_arrival else []
-    record = F.struct(
-        *arrival, "partition", "offset", "vendor", F.col("data.site_name").alias("site_name"),
-        F.col("data.title").alias("title"),
-        json_int("data.repeat_count", 32).alias("repeat_count"),
-        json_int("push_time").alias("push_time"))
+    fields = ("vendor", "site_name", "title", "repeat_count", "push_time")
+    decoded = decode_news(envelope, "uuid", *fields, keep=ARRIVAL_ORDER).where(F.col("uuid").isNotNull())
+    record = F.struct(*(["timestamp"] if with_arrival else []), "partition", "offset", *fields)
     return (decoded.groupBy("uuid")
             .agg(F.max_by(record, _arrival_key()).alias("r"))
             .select("uuid", "r.*"))
@@ -231,8 +208,7 @@ def first_arrival_by_uuid_frame(envelope: DataFrame) -> DataFrame:
     This is what readers of a topic keyed by a stable record id see once
     they drop repeated ids.
     """
-    decoded = decode_objects(envelope, T.StructType([T.StructField("uuid", T.StringType())]),
-                             keep=(*ARRIVAL_ORDER, "value")).where(F.col("uuid").isNotNull())
+    decoded = decode_news(envelope, "uuid", keep=(*ARRIVAL_ORDER, "value")).where(F.col("uuid").isNotNull())
     record = F.struct("partition", "offset", F.col("value").cast("string").alias("value"))
     return (decoded.groupBy("uuid")
             .agg(F.min_by(record, _arrival_key()).alias("r"))
@@ -244,8 +220,7 @@ def keyed_story_messages(envelope: DataFrame) -> DataFrame:
 
     Records without a uuid text are not published.
     """
-    decoded = decode_objects(envelope, T.StructType([T.StructField("uuid", T.StringType())]),
-                             keep=("value",)).where(F.col("uuid").isNotNull())
+    decoded = decode_news(envelope, "uuid", keep=("value",)).where(F.col("uuid").isNotNull())
     return decoded.select(F.col("uuid").cast("binary").alias("key"), "value")
 
 
@@ -260,31 +235,30 @@ def read_once_by_key(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
 
 def strip_affixes_frame(envelope: DataFrame, prefix: str = "https://", suffix: str = ".shtml") -> DataFrame:
     """News URL with one literal prefix and then one literal suffix removed."""
-    url = F.col("data.news_url")
-    return decode_news(envelope).select(
-        "partition", "offset", strip_suffix(strip_prefix(url, prefix), suffix).alias("url_path"))
+    return decode_news(envelope, "news_url", keep=("partition", "offset")).select(
+        "partition", "offset", strip_suffix(strip_prefix("news_url", prefix), suffix).alias("url_path"))
 
 
 def normalize_timestamps_frame(envelope: DataFrame, offset: str = FEED_OFFSET) -> DataFrame:
     """Text and epoch times as instants and canonical UTC text, stamped with the load date."""
     both = ((LOCAL_TEXT_FORMAT, LOCAL_TEXT_PATTERN), (ISO_T_FORMAT, ISO_T_PATTERN))
-    gather_s = local_text_to_epoch("data.gather_time", offset, both)
-    publish_s = local_text_to_epoch("data.publish_time", offset, both)
-    return decode_news(envelope).select(
+    gather_s = local_text_to_epoch("gather_time", offset, both)
+    publish_s = local_text_to_epoch("publish_time", offset, both)
+    return decode_news(envelope, "gather_time", "publish_time", "push_time", keep=("partition", "offset")).select(
         "partition", "offset",
         epoch_to_instant(gather_s).alias("gather_ts"),
         epoch_to_instant(publish_s).alias("publish_ts"),
-        epoch_to_instant(json_int("push_time")).alias("push_ts"),
+        epoch_to_instant("push_time").alias("push_ts"),
         F.date_format(epoch_to_wall(gather_s), "yyyy-MM-dd HH:mm:ss").alias("gather_text"),
         F.current_date().alias("load_date"))
 
 
 def calendar_enrich_frame(envelope: DataFrame, shift_days: int = 7, offset: str = FEED_OFFSET) -> DataFrame:
     """Year-quarter, shifted date, arrival millisecond and story age of news with a push time."""
-    decoded = decode_news(envelope, keep=("partition", "offset", "timestamp")) \
-        .withColumn("push_s", json_int("push_time")).where(F.col("push_s").isNotNull())
+    decoded = (decode_news(envelope, "push_time", "publish_time", keep=("partition", "offset", "timestamp"))
+               .withColumnRenamed("push_time", "push_s").where(F.col("push_s").isNotNull()))
     push_date = local_date("push_s", "+00:00")
-    age = F.col("push_s") - local_text_to_epoch("data.publish_time", offset)
+    age = F.col("push_s") - local_text_to_epoch("publish_time", offset)
     return decoded.select(
         "partition", "offset",
         F.concat(F.year(push_date).cast("string"), F.quarter(push_date).cast("string")).alias("year_quarter"),
@@ -333,9 +307,8 @@ def late_rows_frame(envelope: DataFrame, delay_s: int = 60, window_s: int = 60,
     A record's watermark is the largest push time of all records that arrived
     strictly before it, less ``delay_s`` (see :func:`with_prior_watermark`).
     """
-    stories = (decode_objects(envelope, T.StructType([T.StructField("push_time", T.StringType())]),
-                              keep=ARRIVAL_ORDER)
-               .select(*ARRIVAL_ORDER, json_int("push_time").alias("push_s"))
+    stories = (decode_news(envelope, "push_time", keep=ARRIVAL_ORDER)
+               .withColumnRenamed("push_time", "push_s")
                .where(F.col("push_s").isNotNull()))
     start = floor_to("push_s", window_s)
     return (with_prior_watermark(stories, bucket_s)
@@ -353,11 +326,7 @@ def late_latency_frame(envelope: DataFrame, clock: int | None = DEFAULT_CLOCK, d
     Adding these rows to the streaming table's windows gives the batch
     result, so this sizes what the stream misses.
     """
-    decoded = decode_objects(envelope, LATENCY_SCHEMA, keep=ARRIVAL_ORDER)
-    stories = latency_fields(decoded.select(
-        *ARRIVAL_ORDER, "vendor", F.col("data.site_name").alias("site_name"),
-        json_int("push_time").alias("push_time"), F.col("data.gather_time").alias("gather_time"),
-        F.col("data.publish_time").alias("publish_time")), offset, keep=ARRIVAL_ORDER)
+    stories = latency_fields(decode_news(envelope, *LATENCY_FIELDS, keep=ARRIVAL_ORDER), offset, keep=ARRIVAL_ORDER)
     late = with_prior_watermark(stories).where(_is_late(delay_s, 60)).drop("prior_max")
     return latency_per_minute(late, clock, offset)
 
@@ -371,8 +340,8 @@ def site_vendor_mix_frame(envelope: DataFrame) -> DataFrame:
     ranking then sees at most one row per vendor of a site.  Ties for the main
     vendor go to the smallest vendor text.
     """
-    pairs = (decode_news(envelope, keep=())
-             .groupBy(F.col("data.site_name").alias("site_name"), "vendor")
+    pairs = (decode_news(envelope, "site_name", "vendor")
+             .groupBy("site_name", "vendor")
              .agg(F.count(F.lit(1)).alias("n")))
     ranked = pairs.withColumn("rank", F.row_number().over(
         Window.partitionBy("site_name").orderBy(F.desc("n"), F.asc_nulls_last("vendor"))))
@@ -394,11 +363,7 @@ def vendor_delay_outliers_frame(envelope: DataFrame, quantile: float = 0.99, acc
     NULL vendors form their own group.  The decoded rows are checkpointed once
     and read by both branches.
     """
-    decoded = decode_objects(envelope, LATENCY_SCHEMA, keep=ARRIVAL_ORDER)
-    stories = (latency_fields(decoded.select(
-        *ARRIVAL_ORDER, "vendor", F.col("data.site_name").alias("site_name"),
-        json_int("push_time").alias("push_time"), F.col("data.gather_time").alias("gather_time"),
-        F.col("data.publish_time").alias("publish_time")), offset, keep=ARRIVAL_ORDER)
+    stories = (latency_fields(decode_news(envelope, *LATENCY_FIELDS, keep=ARRIVAL_ORDER), offset, keep=ARRIVAL_ORDER)
         .withColumn("report_d", F.col("push_s") - F.col("gather_s"))
         .where(F.col("report_d").isNotNull())
         .withColumn("push_day", local_date("push_s", offset))
