@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.envelopes import envelope
-from tidewire.plans import campaign, clicks, documents, news
+from tidewire.functions.text import is_blank
+from tidewire.plans import batches, campaign, clicks, documents, news
 
 PUSH = 1595902335  # 2020-07-28 10:12:15 at UTC+08:00
 
@@ -97,26 +98,26 @@ def test_delimited_rules(spark):
         campaign.delimited_ingest_frame(df, strict=True).collect()
 
 
-DOC = ('{"id": 1, "name": "n", "date1": "2020-07-28", "obj": {"time1": "10:12:14Z", "str1": "s", "lg": 5}, '
-       '"arr": [{"f1": "f1str11", "f2": 1}, {"f1": "f1str22", "f2": 2}], "time": "10:12:14Z", '
-       '"timestamp": "2020-07-28T10:12:14Z", "map": {"flink": 123}, "mapinmap": {"inner_map": {"key": 234}}}')
+DOC = ('{"id": 1, "name": "n", "date1": "2024-05-09", "obj": {"time1": "08:30:00Z", "str1": "s", "lg": 5}, '
+       '"arr": [{"f1": "amber", "f2": 1}, {"f1": "slate", "f2": 2}], "time": "08:30:00Z", '
+       '"timestamp": "2024-05-09T08:30:00Z", "map": {"flink": 61}, "mapinmap": {"inner_map": {"key": 17}}}')
 
 
 def test_nested_document_sample(spark):
     env = envelope(spark, [DOC])
     flat = documents.nested_flatten_frame(env).first()
-    assert (flat.id, flat.str1, flat.f1, flat.flink, flat.key) == (1, "s", "f1str11", "a1", "a2")
+    assert (flat.id, flat.str1, flat.f1, flat.flink, flat.key) == (1, "s", "amber", "a1", "a2")
     look = documents.nested_map_lookup_frame(env).first()
-    assert (look.flink, look.key) == (123, 234)
+    assert (look.flink, look.key) == (61, 17)
     strict = documents.strict_documents_frame(env).first()
-    assert strict.arr[0].f1 == "f1str11" and strict.map == {"flink": 123}
-    assert strict.timestamp == dt.datetime(2020, 7, 28, 10, 12, 14)
+    assert strict.arr[0].f1 == "amber" and strict.map == {"flink": 61}
+    assert strict.timestamp == dt.datetime(2024, 5, 9, 8, 30)
     exploded = [(r.pos, r.f1, r.f2) for r in documents.explode_indexed_frame(env).orderBy("pos").collect()]
-    assert exploded == [(0, "f1str11", 1), (1, "f1str22", 2)]
+    assert exploded == [(0, "amber", 1), (1, "slate", 2)]
 
 
 def test_strict_decoding_names_the_bad_record(spark):
-    bad_date = DOC.replace("2020-07-28\"", "2020-02-30\"")
+    bad_date = DOC.replace("2024-05-09\"", "2024-02-30\"")
     with pytest.raises(Exception, match="partition 0, offset 1"):
         documents.strict_documents_frame(envelope(spark, [DOC, bad_date])).collect()
     with pytest.raises(Exception, match="offset 1"):
@@ -158,24 +159,47 @@ def test_replay_safe_publish_and_read_once(spark, odd_dir, tmp_path):
 
 
 def test_strict_decoding_checks_every_member(spark):
-    loose = DOC.replace('"obj": {"time1": "10:12:14Z", "str1": "s", "lg": 5}', '"obj": null') \
-        .replace('"arr": [{"f1": "f1str11", "f2": 1}, {"f1": "f1str22", "f2": 2}]', '"arr": null')
+    loose = DOC.replace('"obj": {"time1": "08:30:00Z", "str1": "s", "lg": 5}', '"obj": null') \
+        .replace('"arr": [{"f1": "amber", "f2": 1}, {"f1": "slate", "f2": 2}]', '"arr": null')
     row = documents.strict_documents_frame(envelope(spark, [loose])).first()
     assert row.obj is None and row.arr is None and row.id == 1
     broken = {
-        "map": DOC.replace('{"flink": 123}', '{"flink": "x"}'),
-        "mapinmap": DOC.replace('{"inner_map": {"key": 234}}', '{"inner_map": 5}'),
+        "map": DOC.replace('{"flink": 61}', '{"flink": "x"}'),
+        "mapinmap": DOC.replace('{"inner_map": {"key": 17}}', '{"inner_map": 5}'),
         "arr": DOC.replace('"f2": 2}', '"f2": "two"}'),
         "obj": DOC.replace('"lg": 5', '"lg": 5.5'),
-        "timestamp": DOC.replace("2020-07-28T10:12:14Z", "28/07/2020"),
+        "timestamp": DOC.replace("2024-05-09T08:30:00Z", "28/07/2020"),
     }
     for member, body in broken.items():
         with pytest.raises(Exception, match=f"{member} "):
             documents.strict_documents_frame(envelope(spark, [DOC, body])).collect()
 
 
+def test_strict_decoding_fails_whichever_columns_are_used(spark):
+    documents_ = documents.strict_documents_frame(envelope(spark, [DOC, "not json"]))
+    for use in (documents_.count, documents_.select("name").collect):
+        with pytest.raises(Exception, match="does not fit the schema"):
+            use()
+
+
+def test_elements_keep_their_json_types(spark):
+    # Made-up bodies: text that holds JSON is no object, and numbers are no text.
+    bodies = ['[{"id": "a", "time": 1000}, "{\\"id\\": \\"b\\"}", 5, null, {"id": 7}]', '[{"id": "c"}] []']
+    got = [(r.offset, r.pos, r.id) for r in batches.explode_messages(envelope(spark, bodies)).collect()]
+    assert got == [(0, 0, "a"), (0, 4, None)]
+    docs = ['{"arr": [{"f1": 5, "f2": "6"}, {"f1": "x", "f2": 7.5}, 3]}', '{"arr": "[{}]"}', '{"arr": {"f1": "x"}}']
+    got = [(r.offset, r.pos, r.f1, r.f2) for r in documents.explode_indexed_frame(envelope(spark, docs)).collect()]
+    assert got == [(0, 0, None, 6), (0, 1, "x", None), (0, 2, None, None)]
+
+
+def test_line_ends_are_ordinary_characters(spark):
+    df = spark.createDataFrame([("\x85",), (" \t",), ("a;\r",), ("a;;",)], "t string")
+    assert [r[0] for r in df.select(is_blank("t")).collect()] == [False, True, False, False]
+    assert [r[0] for r in df.select(campaign.tokens(F.col("t"))).collect()][2:] == [["a", "\r"], ["a"]]
+
+
 def test_first_misfit_is_the_earliest_arrival(spark):
-    bad_date = DOC.replace("2020-07-28\"", "2020-02-30\"")
+    bad_date = DOC.replace("2024-05-09\"", "2024-02-30\"")
     env = envelope(spark, [DOC, bad_date, DOC, ""])
     assert documents.first_misfit(env) == (0, 1, "date1 is not a yyyy-MM-dd date")
     assert documents.first_misfit(envelope(spark, [DOC, DOC])) is None

@@ -1,23 +1,12 @@
-"""Generated rows, Python maps of streams and the processing-time column."""
+"""Topic folders, Python maps of streams and the processing-time column."""
 
 import os
 
 from pyspark.sql import functions as F
 
-from tidewire.sources.generated import ConstantColumn, IntColumn, TextColumn, generated_table
 from tidewire.sources.topics import TopicSource
 from tidewire.streaming.transforms import map_text, with_processing_time
 
-SPECS = [IntColumn("userid", 1, 100), TextColumn("f_random_str", 10), ConstantColumn("user", "u")]
-
-
-def test_generated_rows_do_not_depend_on_partitioning(spark):
-    a = generated_table(spark, 500, SPECS, seed=7, partitions=1).orderBy("id").collect()
-    b = generated_table(spark, 500, SPECS, seed=7, partitions=7).orderBy("id").collect()
-    assert a == b
-    assert all(1 <= r.userid <= 100 and len(r.f_random_str) == 10 and r.user == "u" for r in a)
-    assert len({r.userid for r in a}) > 50
-
 
 def test_map_text_on_a_stream_is_the_identity_when_asked(spark, sf0001, tmp_path):
     source = TopicSource(path=os.path.join(sf0001, "news_topic.parquet"))
@@ -32,25 +21,6 @@ def test_map_text_on_a_stream_is_the_identity_when_asked(spark, sf0001, tmp_path
     assert rows.where(F.col("proctime").isNull()).count() == 0
 
 
-def test_generated_stream_matches_generated_rows(spark):
-    import time
-
-    from tidewire.sources.generated import generated_stream
-    stream = generated_stream(spark, 50, SPECS, seed=7)
-    query = (stream.drop("timestamp").writeStream.format("memory").queryName("generated_rows")
-             .trigger(processingTime="1 second").start())
-    try:
-        deadline = time.time() + 60
-        while spark.table("generated_rows").count() < 20 and time.time() < deadline:
-            time.sleep(1)
-    finally:
-        query.stop()
-    got = spark.table("generated_rows").orderBy("id").limit(20).collect()
-    assert len(got) == 20
-    want = generated_table(spark, 20, SPECS, seed=7).orderBy("id").collect()
-    assert got == want
-
-
 def test_streams_read_topic_folders_by_uri(spark, sf0001, tmp_path):
     batch = spark.read.parquet(f"{sf0001}/behavior_topic.parquet")
     folder = tmp_path / "behavior_topic.parquet"

@@ -11,6 +11,7 @@ from tests.streams import add_file, sentinel_news, split_topic
 from tidewire.plans import batches, behavior, clicks, news
 from tidewire.plans.delivery import local_database
 from tidewire.sinks import jdbc
+from tidewire.sinks.topics import TopicTarget, stream_publish
 from tidewire.sources.topics import TopicSource, read_table, read_topic
 from tidewire.streaming import jobs
 
@@ -46,15 +47,51 @@ def test_feed_latency_stream_equals_batch(spark, sf0001, tmp_path, width_s):
     assert normalized(streamed.collect()) == normalized(batch.collect())
 
 
+def test_upsert_keeps_long_null_and_case_variant_keys_apart(spark):
+    target = _db(spark, "exact_keys")
+    runner = jdbc.jvm_statement_runner(spark, target)
+    long = "k" * 5000
+    for value in (1, 2):
+        rows = [(k, value) for k in (long + "a", long + "b", None, "pt", "Pt", "", "null")]
+        jdbc.upsert(spark.createDataFrame(rows, "k string, v int"), target, ["k"], runner)
+    got = sorted((r.k or repr(r.k), r.v) for r in jdbc.read_ranges(spark, target).collect())
+    assert got == sorted([(long + "a", 2), (long + "b", 2), ("None", 2), ("pt", 2), ("Pt", 2), ("''", 2), ("null", 2)])
+
+
+def test_mysql_statements_create_a_unique_key_and_compare_the_order():
+    target = jdbc.JdbcTarget("jdbc:mysql://db/feeds", "story", dialect="mysql")
+    unique, create, merge, _ = jdbc.upsert_statements(target, "ST", ["u", "a", "b", "row_key"], order=["a", "b"])
+    assert unique == "ALTER TABLE ST ADD UNIQUE KEY (`row_key`)"
+    assert create == "CREATE TABLE IF NOT EXISTS story LIKE ST"
+    later = "(VALUES(`a`) > story.`a`) OR (VALUES(`a`) = story.`a` AND VALUES(`b`) > story.`b`)"
+    assert merge == ("INSERT INTO story (`u`, `a`, `b`, `row_key`) SELECT `u`, `a`, `b`, `row_key` FROM ST "
+                     f"ON DUPLICATE KEY UPDATE `u` = IF({later}, VALUES(`u`), story.`u`), "
+                     f"`b` = IF({later}, VALUES(`b`), story.`b`), `a` = IF({later}, VALUES(`a`), story.`a`)")
+
+
+def test_landed_offsets_stay_unique_across_batches_and_streams(spark, sf0001, tmp_path):
+    folder, out = str(tmp_path / "behavior"), str(tmp_path / "relayed")
+    target = TopicTarget("relayed", path=out)
+    parts = split_topic(os.path.join(sf0001, "behavior_topic.parquet"), 2)
+    for part in parts:
+        add_file(folder, part)
+        for checkpoint in ("one", "two"):
+            _run(stream_publish(TopicSource(path=folder).read_stream(spark).select("key", "value"), target,
+                                str(tmp_path / checkpoint)))
+    offsets = [r.offset for r in spark.read.parquet(out).select("offset").collect()]
+    total = spark.read.parquet(f"{sf0001}/behavior_topic.parquet").count()
+    assert len(offsets) == len(set(offsets)) == 2 * total
+
+
 def test_replayed_batch_replaces_its_rows(spark):
     target = _db(spark, "replay_batch")
     runner = jdbc.jvm_statement_runner(spark, target)
     rows = spark.createDataFrame([(1, "a"), (2, None)], "k int, v string")
     for _ in range(2):
-        jdbc.replace_batch(rows, target, 7, runner)
-    jdbc.replace_batch(rows.limit(1), target, 8, runner)
+        jdbc.replace_batch(rows, target, "one-0", runner)
+    jdbc.replace_batch(rows.limit(1), target, "other-0", runner)
     got = sorted((r.k, r.v, r.batch_id) for r in jdbc.read_ranges(spark, target).collect())
-    assert got == [(1, "a", 7), (1, "a", 8), (2, None, 7)]
+    assert got == [(1, "a", "one-0"), (1, "a", "other-0"), (2, None, "one-0")]
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
@@ -87,11 +124,11 @@ def test_user_counts_two_tables_and_replay(spark, request, tmp_path, tables):
                                     lambda t: jdbc.jvm_statement_runner(spark, t), trigger={"availableNow": True}))
     want = normalized(behavior.user_activity_counts(spark, sf001).collect())
     for t in targets:
-        assert normalized(jdbc.read_ranges(spark, t).collect()) == want
+        assert normalized(jdbc.read_ranges(spark, t).drop("row_key").collect()) == want
     # Replaying a batch of final counts changes nothing.
     jdbc.upsert(behavior.user_activity_counts(spark, sf001), targets[0], ["user_id"],
                 jdbc.jvm_statement_runner(spark, targets[0]))
-    assert normalized(jdbc.read_ranges(spark, targets[0]).collect()) == want
+    assert normalized(jdbc.read_ranges(spark, targets[0]).drop("row_key").collect()) == want
 
 
 def test_vendor_counts_fan_out(spark, sf0001, tmp_path):
@@ -160,7 +197,7 @@ def test_latest_by_uuid_stream_never_goes_back(spark, sf001, tmp_path):
         add_file(folder, part)
         _run(jobs.start_latest_by_uuid(spark, TopicSource(path=folder), target, checkpoint, runner,
                                        trigger={"availableNow": True}))
-    got = jdbc.read_ranges(spark, target).drop("timestamp")
+    got = jdbc.read_ranges(spark, target).drop("timestamp", "row_key")
     want = news.news_latest_by_uuid(spark, sf001)
     assert normalized(got.collect()) == normalized(want.collect())
 
@@ -265,6 +302,8 @@ def test_pv_uv_curve_stream_equals_batch(spark, sf001, tmp_path):
         add_file(folder, part)
         _run(jobs.start_pv_uv_curve(spark, TopicSource(path=folder), target, history, checkpoint,
                                     trigger={"availableNow": True}))
-    got = jdbc.read_ranges(spark, target)
+    plan = jobs.curve_history(spark, history, [1, 2])._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(day_bucket" in plan or "PartitionFilters: [day_bucket" in plan
+    got = jdbc.read_ranges(spark, target).drop("row_key")
     want = clicks.pv_uv_curve(spark, sf001).drop("current_times")
     assert normalized(got.collect()) == normalized(want.collect())

@@ -160,11 +160,6 @@ def bucket_collect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bucket_collect_frame(_names(spark, tables_dir))
 
 
-def table_export_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed messages of the first warehouse rows, numbered within buckets."""
-    return table_export_frame(_names(spark, tables_dir))
-
-
 def rows_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed messages of every warehouse row, numbered within buckets."""
     return rows_to_messages_frame(_names(spark, tables_dir))

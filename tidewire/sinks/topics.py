@@ -10,9 +10,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewire.sinks.files import batch_name
+
 
 @dataclass(frozen=True)
 class TopicTarget:
@@ -50,22 +53,36 @@ def message_rows(df: DataFrame, value: Column, key: Column | None = None,
     return df.select(*cols)
 
 
+def _next_offset(spark: SparkSession, path: str) -> int:
+    """The offset after the last one landed under ``path``; 0 where nothing has landed."""
+    try:
+        last = spark.read.schema("offset bigint").parquet(path).agg(F.max("offset")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    return 0 if last is None else last + 1
+
+
+def _landed(messages: DataFrame, topic: str, first_offset: int) -> DataFrame:
+    partition = F.col("partition") if "partition" in messages.columns else F.lit(0)
+    return messages.select("key", "value", F.lit(topic).alias("topic"), partition.alias("partition"),
+                           (F.monotonically_increasing_id() + first_offset).alias("offset"),
+                           F.current_timestamp().alias("timestamp"))
+
+
 def publish(messages: DataFrame, target: TopicTarget) -> None:
     """Sends ``key, value[, partition]`` rows to the target topic.
 
     The Kafka sink delivers at least once; readers that must see each record
-    once key it by a stable record id and drop repeated ids.
+    once key it by a stable record id and drop repeated ids.  Offsets of a
+    landed topic grow with gaps; one writer at a time may append to it.
     """
     if target.kafka:
         (messages.write.format("kafka").options(**target.kafka).option("topic", target.topic).save())
         return
-    landed = messages
-    if "partition" not in messages.columns:
-        landed = landed.withColumn("partition", F.lit(0))
-    (landed.select("key", "value", F.lit(target.topic).alias("topic"), "partition",
-                   F.monotonically_increasing_id().alias("offset"),
-                   F.current_timestamp().alias("timestamp"))
-     .write.mode("append").parquet(target.path))
+    first = _next_offset(messages.sparkSession, target.path)
+    _landed(messages, target.topic, first).write.mode("append").parquet(target.path)
 
 
 def stream_publish(messages: DataFrame, target: TopicTarget, checkpoint: str,
@@ -76,14 +93,16 @@ def stream_publish(messages: DataFrame, target: TopicTarget, checkpoint: str,
                   .option("topic", target.topic).option("checkpointLocation", checkpoint))
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
+    spark = messages.sparkSession
+    following: list[int] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
         # One folder per micro-batch, replaced on replay: a re-run batch
-        # rewrites its own files instead of adding copies.
-        batch_target = TopicTarget(target.topic, f"{target.path}/batch={batch_id}")
-        landed = batch if "partition" in batch.columns else batch.withColumn("partition", F.lit(0))
-        (landed.select("key", "value", F.lit(target.topic).alias("topic"), "partition",
-                       F.monotonically_increasing_id().alias("offset"),
-                       F.current_timestamp().alias("timestamp"))
-         .write.mode("overwrite").parquet(batch_target.path))
+        # rewrites its own files instead of adding copies.  The whole topic is
+        # only searched for its last offset when the stream starts.
+        folder = f"{target.path}/batch={batch_name(spark, checkpoint, batch_id)}"
+        first = following.pop() if following else _next_offset(spark, target.path)
+        _landed(batch, target.topic, first).write.mode("overwrite").parquet(folder)
+        following.append(max(first, _next_offset(spark, folder)))
     return (messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

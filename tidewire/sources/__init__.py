@@ -1 +1 @@
-"""Readers: message topics (broker or landed envelope files, batch or stream), landed tables, generated rows."""
+"""Readers: message topics (broker or landed envelope files, batch or stream), landed tables."""

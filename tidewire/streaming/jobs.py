@@ -20,6 +20,7 @@ from tidewire.operators.schema import conform
 from tidewire.plans import batches, behavior, clicks, documents, news
 from tidewire.plans.topics import quarantine_frame
 from tidewire.sinks import jdbc
+from tidewire.sinks.files import batch_name
 from tidewire.sources.topics import TopicSource
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -73,8 +74,10 @@ def start_feed_latency(spark: SparkSession, source: TopicSource, target: jdbc.Jd
     """
     agg = windowed_latency(event_time_stories(source.read_stream(spark), clock), width_s)
     run = runner or jdbc.jvm_statement_runner(spark, target)
-    return _start(agg, lambda batch, batch_id: jdbc.replace_batch(batch, target, batch_id, run),
-                  checkpoint, "append", trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        jdbc.replace_batch(batch, target, batch_name(spark, checkpoint, batch_id), run)
+    return _start(agg, write, checkpoint, "append", trigger)
 
 
 def _load_with_quarantine(spark: SparkSession, source: TopicSource, to_rows: Callable[[DataFrame], DataFrame],
@@ -83,11 +86,11 @@ def _load_with_quarantine(spark: SparkSession, source: TopicSource, to_rows: Cal
     run = runner or jdbc.jvm_statement_runner(spark, target)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(spark, checkpoint, batch_id)
         batch.persist()
         try:
-            jdbc.replace_batch(to_rows(batch), target, batch_id, run)
-            (quarantine_frame(batch, "object").write.mode("overwrite")
-             .parquet(f"{quarantine_path}/batch={batch_id}"))
+            jdbc.replace_batch(to_rows(batch), target, name, run)
+            quarantine_frame(batch, "object").write.mode("overwrite").parquet(f"{quarantine_path}/batch={name}")
         finally:
             batch.unpersist()
     return _start(source.read_stream(spark), write, checkpoint, "append", trigger)
@@ -149,13 +152,20 @@ def start_daily_pv_uv(spark: SparkSession, source: TopicSource, target: jdbc.Jdb
     updates = pv_uv_updates(clicks.decode_clicks(source.read_stream(spark)))
 
     def write(batch: DataFrame, _id: int) -> None:
-        jdbc.upsert(batch, target, ["summary_date"], runner, null_safe=True)
+        jdbc.upsert(batch, target, ["summary_date"], runner)
     return _start(updates, write, checkpoint, "update", trigger)
 
 
 # Stored (day, address, minute) rows; partition values are read back as text.
-CURVE_HISTORY_DDL = ("client_ip string, summary_min string, views bigint, last_c bigint, "
-                     "summary_date string, batch bigint")
+CURVE_HISTORY_DDL = ("summary_date string, client_ip string, summary_min string, views bigint, last_c bigint, "
+                     "day_bucket int, batch string")
+# Days are stored in so many folders by a hash, which bounds the folders a batch writes and the filter it reads by.
+DAY_BUCKETS = 64
+
+
+def curve_history(spark: SparkSession, path: str, buckets: Sequence[int]) -> DataFrame:
+    """The stored rows of the days in ``buckets``; other folders are not read."""
+    return spark.read.schema(CURVE_HISTORY_DDL).parquet(path).where(F.col("day_bucket").isin(list(buckets)))
 
 
 def start_pv_uv_curve(spark: SparkSession, source: TopicSource, target: jdbc.JdbcTarget, history_path: str,
@@ -164,8 +174,8 @@ def start_pv_uv_curve(spark: SparkSession, source: TopicSource, target: jdbc.Jdb
     """Keeps the cumulative per-minute PV/UV curve of every day current in a database table.
 
     Each micro-batch reduces its clicks to one row per (day, address, minute)
-    and stores them under ``history_path``, partitioned by day and batch id
-    (a replayed batch overwrites its own partition).  The curve is then
+    and stores them under ``history_path``, partitioned by a hash of the day and
+    by batch (a replayed batch overwrites its own partitions).  The curve is then
     recomputed for the days the batch touched only, from their stored rows,
     and merged by (day, minute), a NULL day matching a NULL day.  A late
     click that moves a visitor's first minute earlier is so reflected in
@@ -175,15 +185,21 @@ def start_pv_uv_curve(spark: SparkSession, source: TopicSource, target: jdbc.Jdb
     stream = clicks.decode_clicks(source.read_stream(spark))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        reduced = clicks.reduce_visits(clicks.minute_clicks(batch, decoded=True), "summary_min") \
-            .withColumn("batch", F.lit(batch_id))
-        (reduced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("summary_date", "batch").parquet(history_path))
-        touched = reduced.select(F.col("summary_date").alias("day")).distinct()
-        stored = spark.read.schema(CURVE_HISTORY_DDL).parquet(history_path)
-        history = stored.join(touched, stored["summary_date"].eqNullSafe(touched["day"]), "left_semi")
-        curve = clicks.curve_from_steps(clicks.steps_from_reduced(history, "summary_min"))
-        jdbc.upsert(curve.drop("current_times"), target, ["summary_date", "summary_min"], run, null_safe=True)
+        bucket = F.pmod(F.hash("summary_date"), F.lit(DAY_BUCKETS))
+        reduced = (clicks.reduce_visits(clicks.minute_clicks(batch, decoded=True), "summary_min")
+                   .withColumn("day_bucket", bucket)
+                   .withColumn("batch", F.lit(batch_name(spark, checkpoint, batch_id)))).persist()
+        try:
+            (reduced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("day_bucket", "batch").parquet(history_path))
+            touched = reduced.select(F.col("summary_date").alias("day")).distinct()
+            buckets = [r["day_bucket"] for r in reduced.select("day_bucket").distinct().collect()]
+            stored = curve_history(spark, history_path, buckets)
+            history = stored.join(touched, stored["summary_date"].eqNullSafe(touched["day"]), "left_semi")
+            curve = clicks.curve_from_steps(clicks.steps_from_reduced(history, "summary_min"))
+            jdbc.upsert(curve.drop("current_times"), target, ["summary_date", "summary_min"], run)
+        finally:
+            reduced.unpersist()
     return _start(stream, write, checkpoint, "append", trigger)
 
 
@@ -220,10 +236,10 @@ def start_pv_uv_changelog(spark: SparkSession, source: TopicSource, snapshot: jd
         rows = batch.select(*columns)
         rows.persist()
         try:
-            jdbc.create_if_missing(rows, snapshot, ["summary_date"])
+            jdbc.create_if_missing(jdbc.with_row_key(rows, ["summary_date"]), snapshot)
             stored = jdbc.read_ranges(spark, snapshot)
             emit(changelog_rows(rows, stored, "summary_date", columns), batch_id)
-            jdbc.upsert(rows, snapshot, ["summary_date"], runner, null_safe=True)
+            jdbc.upsert(rows, snapshot, ["summary_date"], runner)
         finally:
             rows.unpersist()
     return _start(updates, write, checkpoint, "update", trigger)
@@ -249,11 +265,6 @@ def start_user_counts(spark: SparkSession, source: TopicSource, targets: Sequenc
     return _start(counts, write, checkpoint, "update", trigger)
 
 
-# A staged story replaces a stored one only if it arrived later.
-LATER_ARRIVAL = ('s."timestamp" > t."timestamp" OR (s."timestamp" = t."timestamp" AND '
-                 '(s."partition" > t."partition" OR (s."partition" = t."partition" AND s."offset" > t."offset")))')
-
-
 def start_latest_by_uuid(spark: SparkSession, source: TopicSource, target: jdbc.JdbcTarget, checkpoint: str,
                          runner: jdbc.StatementRunner, trigger: dict | None = None) -> StreamingQuery:
     """Upserts the latest received version of every story by uuid.
@@ -264,7 +275,7 @@ def start_latest_by_uuid(spark: SparkSession, source: TopicSource, target: jdbc.
     """
     def write(batch: DataFrame, _id: int) -> None:
         latest = news.news_latest_by_uuid_frame(batch, with_arrival=True)
-        jdbc.upsert(latest, target, ["uuid"], runner, newer=LATER_ARRIVAL)
+        jdbc.upsert(latest, target, ["uuid"], runner, order=news.ARRIVAL_ORDER)
     stream = source.read_stream(spark)
     return _start(stream, write, checkpoint, "append", trigger)
 
@@ -306,15 +317,14 @@ def load_batches_once(spark: SparkSession, envelope: DataFrame, rows_target: jdb
              .select(F.concat(F.lit(group + "_"), F.col("partition").cast("string")).alias("topic_group_partition"),
                      F.lit(group).alias("topic_group"), F.col("partition").alias("partition_num"), "offsets"))
     jdbc.create_if_missing(rows, rows_target)
-    rows_stage = jdbc._stage(rows, rows_target)
-    ledger_stage = jdbc._stage(moved, ledger_target, ["topic_group_partition", "topic_group"])
-    cols = '"partition", "offset", "pos", "id", "name", "desc", "time"'
+    rows_stage, ledger_stage = jdbc.stage(rows, rows_target), jdbc.stage(moved, ledger_target)
+    q = rows_target.quoted
+    cols = ", ".join(map(q, rows.columns))
     # Insert only rows still at or past the ledger's offset at commit time, so
     # a concurrent or repeated load cannot insert a row twice.
-    insert = (f"INSERT INTO {rows_target.table} ({cols}) SELECT {', '.join('s.' + c for c in cols.split(', '))} "
+    insert = (f"INSERT INTO {rows_target.table} ({cols}) SELECT {', '.join('s.' + q(c) for c in rows.columns)} "
               f"FROM {rows_stage} s WHERE NOT EXISTS (SELECT 1 FROM {ledger_target.table} l "
-              f"WHERE l.\"topic_group\" = '{group}' AND l.\"partition_num\" = s.\"partition\" "
-              f"AND l.\"offsets\" > s.\"offset\")")
-    merge = jdbc.merge_statement(ledger_target, ledger_stage, ["topic_group_partition"],
-                                 ["topic_group_partition", "topic_group", "partition_num", "offsets"])
+              f"WHERE l.{q('topic_group')} = {jdbc.text_literal(group)} AND l.{q('partition_num')} = s.{q('partition')} "
+              f"AND l.{q('offsets')} > s.{q('offset')})")
+    merge = jdbc.merge_statement(ledger_target, ledger_stage, "topic_group_partition", moved.columns)
     runner([insert, merge, f"DROP TABLE {rows_stage}", f"DROP TABLE {ledger_stage}"])
