@@ -149,7 +149,7 @@ def start_daily_pv_uv(spark: SparkSession, source: TopicSource, target: jdbc.Jdb
     The merge key is ``summary_date``, matched null-safely so that clicks
     without a day keep a row of their own.
     """
-    updates = pv_uv_updates(clicks.decode_clicks(source.read_stream(spark)))
+    updates = pv_uv_updates(clicks.decode_clicks(source.read_stream(spark), columns=clicks.VISIT_COLUMNS))
 
     def write(batch: DataFrame, _id: int) -> None:
         jdbc.upsert(batch, target, ["summary_date"], runner)
@@ -182,7 +182,7 @@ def start_pv_uv_curve(spark: SparkSession, source: TopicSource, target: jdbc.Jdb
     every later minute of its day.
     """
     run = runner or jdbc.jvm_statement_runner(spark, target)
-    stream = clicks.decode_clicks(source.read_stream(spark))
+    stream = clicks.decode_clicks(source.read_stream(spark), columns=clicks.VISIT_COLUMNS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         bucket = F.pmod(F.hash("summary_date"), F.lit(DAY_BUCKETS))
@@ -229,7 +229,7 @@ def start_pv_uv_changelog(spark: SparkSession, source: TopicSource, snapshot: jd
     compared with a stored snapshot (one row per day, a NULL day matching a
     NULL day), the differences go to ``emit`` and the snapshot is merged.
     """
-    updates = pv_uv_updates(clicks.decode_clicks(source.read_stream(spark)))
+    updates = pv_uv_updates(clicks.decode_clicks(source.read_stream(spark), columns=clicks.VISIT_COLUMNS))
     columns = ["summary_date", "summary_min", "pv", "uv"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
