@@ -181,6 +181,8 @@ def test_shared_lines_go_and_come_back(spark):
     assert kept_lines(docs.where("doc_id % 3 <> 0"), first) == without_shared_lines(some)
     full = line_duplicates.add_documents(first, docs)
     assert kept_lines(docs, full) == without_shared_lines(texts)
+    assert {r.doc_id: tuple(r)[1:] for r in line_duplicates.drop_shared_lines(docs, full, indexed=True).collect()} == kept_lines(
+        docs, full)
     back = line_duplicates.delete_documents(full, docs.where("doc_id % 3 = 0"))
     assert kept_lines(docs.where("doc_id % 3 <> 0"), back) == without_shared_lines(some)
     assert sorted(back.counts.collect()) == sorted(first.counts.collect())

@@ -57,7 +57,7 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
 def document_line_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's line counts and the digest of its text without lines that earlier documents hold."""
     docs = _read(spark, tables, "documents")
-    return drop_shared_lines(docs, build_index(docs)).select(
+    return drop_shared_lines(docs, build_index(docs), indexed=True).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 

@@ -120,11 +120,11 @@ def delete_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
 
 
 def _maybe_shared(keys: DataFrame, index: LineIndex) -> DataFrame:
-    """The different keys that the filter of their shard does not rule out."""
+    """Those of ``keys``, each given once, that the filter of their shard does not rule out."""
     def ask(keys: pa.Table, filters: pa.Table) -> pa.Table:
         return keys.select(KEY).filter(pa.array(cuckoo.contains(_layers(filters), _hashes(keys)), pa.bool_()))
 
-    return (_sharded(keys.select(*KEY).distinct(), index.shards).groupBy("shard").cogroup(index.filters.groupBy("shard"))
+    return (_sharded(keys.select(*KEY), index.shards).groupBy("shard").cogroup(index.filters.groupBy("shard"))
             .applyInArrow(ask, "high long, low long"))
 
 
@@ -141,23 +141,25 @@ def _kept_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "text", "n_lines", "n_dropped"])
 
 
-def drop_shared_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, index: LineIndex, indexed: bool = False) -> DataFrame:
     """``docs`` without the lines that a document of a smaller id in the index also holds.
 
     Returns per document ``doc_id``, the kept ``text``, ``n_lines`` before and
     ``n_dropped``.  Lines are equal when their keys are: without white space at
     the ends, and with A-Z in lower case.  Keys shorter than the index counts
     never go.  Null text counts as one empty line.  Rows that share a doc_id
-    lose the same lines; rows without one keep all.
+    lose the same lines; rows without one keep all.  With ``indexed``, ``docs``
+    are just those in the index, which then knows their keys already.
     """
-    held = checkpointed(_holders(docs, index.least_chars))
-    shared = _maybe_shared(held, index).join(index.counts.where("documents > 1"), KEY)
+    held = index.holders if indexed else checkpointed(_holders(docs, index.least_chars))
+    keys = index.counts if indexed else held.select(*KEY).distinct()
+    shared = _maybe_shared(keys, index).join(index.counts.where("documents > 1"), KEY)
     drops = (held.join(shared, KEY).where("doc_id > first_doc")
              .groupBy("doc_id").agg(F.collect_set("low").alias("drop")))
     lines = F.split("text", "\n")
     # Short lines have no key here, so nothing can take them for a shared one.
-    keys = F.transform(lines, lambda line: F.when(F.char_length(_key(line)) >= index.least_chars, F.xxhash64(_key(line))))
+    line_keys = F.transform(lines, lambda line: F.when(F.char_length(_key(line)) >= index.least_chars, F.xxhash64(_key(line))))
     keyed = _lines(docs).join(drops, "doc_id", "left").select(
-        "doc_id", "text", F.when(F.col("drop").isNotNull(), keys).alias("keys"), "drop",
+        "doc_id", "text", F.when(F.col("drop").isNotNull(), line_keys).alias("keys"), "drop",
         F.size(lines).cast("long").alias("n_lines"))
     return keyed.mapInArrow(_kept_lines, "doc_id long, text string, n_lines long, n_dropped long")
