@@ -141,16 +141,19 @@ def train_classifiers(docs: DataFrame, labels: DataFrame, how: Training = Traini
 
     ids = drawn(known.where("toxic = 1").select(F.col("doc_id").alias("own_id")).distinct(), how.positives, marks["toxic"])
     # The sample's size is bounded by ``how``, so its ids can go to every task.
-    toxic = learnable.join(F.broadcast(ids), "own_id").select("part", "text", F.lit(True).alias("toxic"))
-    unlabelled = drawn(learnable, how.unlabelled, rows).select("part", "text", F.lit(False).alias("toxic"))
+    toxic = learnable.join(F.broadcast(ids), "own_id").select("part", "own_id", "text", F.lit(True).alias("toxic"))
+    unlabelled = drawn(learnable, how.unlabelled, rows).select("part", "own_id", "text", F.lit(False).alias("toxic"))
     prior = marks["toxic"] / marks["rows"]
 
     def train(group: pa.Table) -> pa.Table:
+        # Rows arrive in any order, and sums of floats depend on it: one order gives the same scores in every run.
+        group = group.sort_by([("toxic", "ascending"), ("own_id", "ascending"), ("text", "ascending")])
         found = train_classifier(group.column("text").combine_chunks(), group.column("toxic").to_numpy(), prior, how)
-        return pa.table({"features": pa.array([found.features], pa.list_(pa.int64())),
+        return pa.table({"part": group.column("part")[:1].cast(pa.int32()), "features": pa.array([found.features], pa.list_(pa.int64())),
                          "weights": pa.array([found.weights], pa.list_(pa.float32()))})
 
-    trained = toxic.unionByName(unlabelled).groupBy("part").applyInArrow(train, "features array<long>, weights array<float>")
+    trained = toxic.unionByName(unlabelled).groupBy("part").applyInArrow(
+        train, "part int, features array<long>, weights array<float>").orderBy("part")
     return [Classifier(np.array(r["features"], np.int64), np.array(r["weights"], np.float32)) for r in trained.collect()]
 
 
