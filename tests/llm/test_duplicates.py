@@ -113,6 +113,34 @@ def test_near_classes_equal_all_pairs(spark):
     assert {r.doc_id: (r.class_id, r.links, r.copies) for r in found.collect()} == expected
 
 
+def of_one_vocabulary(pairs: int, others: int) -> dict[int, str]:
+    """Texts that each hold 247 of 300 words, alike by about 0.7; the first ``pairs`` have a copy alike by 0.85."""
+    rng = random.Random(1)
+    texts = []
+    for k in range(pairs + others):
+        words = rng.sample([f"w{i}" for i in range(300)], 300)
+        texts += [words[:247]] + ([words[20:267]] if k < pairs else [])
+    return {i: " ".join(t) for i, t in enumerate(texts)}
+
+
+def test_near_pair_among_many_alike(spark):
+    texts = of_one_vocabulary(1, 400)
+    # Short prefixes leave hundreds of texts below one trie node.
+    forest = near_duplicates.Forest(words=1, trees=4, depth=2, recall=0.98)
+    found = near_duplicates.near_duplicates(documents(spark, list(texts.items())), forest)
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: i for i in texts} | {1: 0}
+
+
+@pytest.mark.parametrize("block_texts", [3, 2000])
+def test_remaining_links_are_those_of_all_pairs(spark, block_texts):
+    docs = documents(spark, list(of_one_vocabulary(4, 12).items()))
+    sets = docs.select("doc_id", "text").mapInArrow(lambda b: near_duplicates._run_sets(b, 1), "node long, runs binary")
+    # The texts from 8 on are one class, which fills several of the small blocks.
+    placed = docs.selectExpr("doc_id as node", "if(doc_id < 8, doc_id, 8) as class_id", "explode(array(1L, 2L)) as place")
+    found = near_duplicates._remaining_links(placed, sets, 0.8, block_texts=block_texts)
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 1), (2, 3), (4, 5), (6, 7)]
+
+
 def test_links_do_not_depend_on_blocks(spark):
     docs = documents(spark, list(invented(8).items()))
     classes = near_duplicates.near_classes(docs)

@@ -5,8 +5,10 @@ that share a signature prefix stand below one trie node.  The join begins with
 long prefixes, which only close texts share, and shortens them until texts at
 the threshold meet in some tree with the wanted probability.  Below each node
 a few leading texts are compared with the texts that are not yet in their class,
-exactly, on their n-gram sets; so no node makes all its pairs.  Rounds at the
-last length go on, each with other leading texts, until one finds nothing new.
+exactly, on their n-gram sets, which joins most classes at little cost.  Rounds at
+the last length go on, each with other leading texts, until one finds nothing new.
+Then all texts of different classes below each node are compared, in blocks of
+bounded size, so that no pair that meets is left out and no pair becomes a row.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.llm.graph import checkpointed, connected, written
@@ -119,6 +121,12 @@ class Classes:
     sets: DataFrame
 
 
+def _joined(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` after links ``(a, b)`` between their classes."""
+    return written(nodes.join(connected(links), F.col("class_id") == F.col("id"), "left")
+                   .select("node", "signature", F.coalesce("root", "class_id").alias("class_id")))
+
+
 def near_classes(docs: DataFrame, forest: Forest = Forest()) -> Classes:
     """Classes of documents that near-duplicate links join; see :func:`near_duplicates` for the rules."""
     sketches = checkpointed(_texts(docs).mapInArrow(lambda batches: _sketches(batches, forest), SKETCH))
@@ -170,22 +178,26 @@ def near_classes(docs: DataFrame, forest: Forest = Forest()) -> Classes:
                 break
             continue
         of = nodes.select("node", "class_id")
-        merged = connected(links.join(of.toDF("a", "class_a"), "a").join(of.toDF("b", "class_b"), "b")
-                           .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
-        nodes = written(nodes.join(merged, F.col("class_id") == F.col("id"), "left")
-                        .select("node", "signature", F.coalesce("root", "class_id").alias("class_id")))
+        nodes = _joined(nodes, links.join(of.toDF("a", "class_a"), "a").join(of.toDF("b", "class_b"), "b")
+                        .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+    links = checkpointed(_remaining_links(below(nodes, lengths[-1]), sets, forest.threshold))
+    if not links.isEmpty():
+        nodes = _joined(nodes, links)
     # Different texts under one doc_id are one node, and always in one class.
     return Classes(members, nodes.select("node", "class_id").distinct(), sets)
 
 
-def _count_links(left: pa.Table, threshold: float) -> pa.Table:
-    """How many texts of the other block (or of the same, in a block with itself) each text is near to."""
-    rows = zip(left.column("side").to_pylist(), left.column("node").to_pylist(), left.column("runs").to_pylist(), strict=True)
+def _compared(texts: pa.Table, threshold: float) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+    """Compares the texts of two blocks, or of one with itself.
+
+    Returns the different texts, which of them are in the first and in the
+    second block, and for each text of the first which of the second are near.
+    """
+    rows = zip(texts.column("side").to_pylist(), texts.column("node").to_pylist(), texts.column("runs").to_pylist(), strict=True)
     # Repeated rows of a document bring its run set more than once.
-    left = left.take(pa.array(list({row: k for k, row in enumerate(rows)}.values()), pa.int64()))
-    side, alone = left.column("side").to_numpy(), left.column("i")[0] == left.column("j")[0]
-    nodes = left.column("node").to_numpy()
-    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in left.column("runs")]
+    texts = texts.take(pa.array(list({row: k for k, row in enumerate(rows)}.values()), pa.int64()))
+    side, alone = texts.column("side").to_numpy(), texts.column("i")[0] == texts.column("j")[0]
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in texts.column("runs")]
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     # A run that one text alone has is shared with none.
@@ -202,8 +214,59 @@ def _count_links(left: pa.Table, threshold: float) -> pa.Table:
         held = np.zeros((len(sets), width), np.float32)
         held[rows[a:b], columns[a:b] - low] = 1
         shared += held[first] @ held[second].T
-    near = _near(shared, sizes[first][:, None], sizes[second][None, :], threshold)
-    if alone:
+    return texts, first, second, _near(shared, sizes[first][:, None], sizes[second][None, :], threshold)
+
+
+def _class_links(texts: pa.Table, threshold: float) -> pa.Table:
+    """The pairs of classes that near texts of two blocks join, each once."""
+    texts, first, second, near = _compared(texts, threshold)
+    classes = texts.column("class_id").to_numpy()
+    left, right = np.nonzero(near & (classes[first][:, None] != classes[second][None, :]))
+    pairs = np.unique(np.sort(np.stack([classes[first[left]], classes[second[right]]], 1), axis=1), axis=0)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def _remaining_links(placed: DataFrame, sets: DataFrame, threshold: float, block_runs: int = 2_000_000,
+                     block_texts: int = 2_000) -> DataFrame:
+    """Links (a, b) between classes, from all texts of different classes that share a place in ``placed``.
+
+    ``placed`` has (node, class_id, place).  Places of two texts are left out:
+    whichever of the two led there has been compared with the other.
+    """
+    placed = placed.distinct()
+    alike = ["texts", "low", "high", "mark", "other_mark"]
+    places = (placed.groupBy("place").agg(
+        F.count("*").alias("texts"), F.min("class_id").alias("low"), F.max("class_id").alias("high"),
+        F.bit_xor(F.xxhash64("node")).alias("mark"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("other_mark"))
+              .where("low < high and texts > 2")
+              # Close texts are together in many trees; one place of the same texts is enough.
+              .groupBy(*alike).agg(F.min("place").alias("place")).select("place"))
+    sizes = sets.groupBy("node").agg(F.expr("sum(length(runs)) / 8").alias("size"))
+    held = checkpointed(placed.join(places, "place").join(sizes, "node"))
+    # Texts of one class need no comparison, so a class that fills blocks has its own, which only meet those of the rest.
+    large = (held.groupBy("place", "class_id").agg(F.count("*").alias("texts"), F.sum("size").alias("size"))
+             .where(f"texts >= {block_texts} or size >= {block_runs}")
+             .groupBy("place").agg(F.max_by("class_id", "size").alias("large")))
+    held = held.join(large, "place", "left").withColumn("apart", F.expr("class_id <=> large"))
+
+    def blocks(which: str) -> Column:
+        return F.expr(f"cast(ceil(greatest(sum(if({which}, size, 0)) / {block_runs}, count_if({which}) / {block_texts})) as int)")
+
+    counts = held.groupBy("place").agg(blocks("not apart").alias("rest"), blocks("apart").alias("own_blocks"))
+    dealt = (held.join(counts, "place")
+             .withColumn("own", F.expr("cast(if(apart, rest + pmod(xxhash64(node), own_blocks), pmod(xxhash64(node), rest)) as int)"))
+             .select("place", "class_id", "node", "own",
+                     F.explode(F.expr("sequence(0, if(apart, rest, rest + own_blocks) - 1)")).alias("other"))
+             .select("place", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                     F.expr("if(own <= other, 0, 1)").alias("side"), "class_id", "node").join(sets, "node"))
+    return dealt.groupBy("place", "i", "j").applyInArrow(lambda t: _class_links(t, threshold), "a long, b long").distinct()
+
+
+def _count_links(texts: pa.Table, threshold: float) -> pa.Table:
+    """How many texts of the other block (or of the same, in a block with itself) each text is near to."""
+    texts, first, second, near = _compared(texts, threshold)
+    nodes = texts.column("node").to_numpy()
+    if texts.column("i")[0] == texts.column("j")[0]:
         np.fill_diagonal(near, False)
         return pa.table({"node": nodes[first], "links": near.sum(1).astype(np.int64)})
     return pa.table({"node": np.concatenate([nodes[first], nodes[second]]),
