@@ -2,8 +2,8 @@
 
 Each text gets a MinHash signature, dealt to several trees.  In a tree, texts
 that share a signature prefix stand below one trie node.  The join begins with
-long prefixes, which only close texts share, and shortens them until texts at
-the threshold meet in some tree with the wanted probability.  Below each node
+long prefixes, which only close texts share, and goes on with the length at which
+texts at the threshold meet in some tree with the wanted probability.  Below each node
 a few leading texts are compared with the texts that are not yet in their class,
 exactly, on their n-gram sets, which joins most classes at little cost.  Rounds at
 the last length go on, each with other leading texts, until one finds nothing new.
@@ -41,7 +41,7 @@ class Forest:
     recall: float = 0.995
 
     def lengths(self) -> list[int]:
-        """Prefix lengths to match, from the whole depth down to where the recall is reached."""
+        """The prefix lengths to match: the whole depth, and the greatest that reaches the recall."""
         last = self.depth
         while last > 1 and 1 - (1 - self.threshold**last) ** self.trees < self.recall:
             last -= 1
