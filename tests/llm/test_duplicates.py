@@ -216,6 +216,15 @@ def test_shared_lines_go_and_come_back(spark):
     assert sorted(back.counts.collect()) == sorted(first.counts.collect())
 
 
+def test_lines_with_one_hash_stay_apart(spark):
+    # The second line is made up for this test, so that its 64-bit hash is that of the first.
+    line, other = "one line of text", "109j7t4kqkxgb32r"
+    docs = documents(spark, [(1, line), (2, f"{line}\n{other}"), (3, line)])
+    assert docs.select(F.xxhash64(F.lit(line)) == F.xxhash64(F.lit(other))).first()[0]
+    index = line_duplicates.build_index(docs)
+    assert kept_lines(docs, index) == {1: (line, 1, 0), 2: (other, 2, 1), 3: ("", 1, 1)}
+
+
 def test_lines_of_the_corpus(spark, sf0001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
     found = {r.doc_id: tuple(r)[1:] for r in jobs.document_line_digests(spark, sf0001).collect()}

@@ -44,6 +44,11 @@ def _key(line: Column) -> Column:
     return F.translate(F.btrim(line, F.lit(BLANKS)), CAPITALS, CAPITALS.lower())
 
 
+def _hashed(key: Column) -> list[Column]:
+    """Both parts of a line key.  The number comes first: behind the text it would only hash the other part again."""
+    return [F.xxhash64(F.lit(1), key).alias("high"), F.xxhash64(key).alias("low")]
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
@@ -51,7 +56,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _holders(docs: DataFrame, least_chars: int) -> DataFrame:
     keys = (_lines(docs).where("doc_id is not null").select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
             .select("doc_id", _key(F.col("line")).alias("key")).where(F.char_length("key") >= least_chars))
-    return keys.select(F.xxhash64("key", F.lit(1)).alias("high"), F.xxhash64("key").alias("low"), "doc_id").distinct()
+    return keys.select(*_hashed(F.col("key")), "doc_id").distinct()
 
 
 def _counted(holders: DataFrame) -> DataFrame:
@@ -128,14 +133,20 @@ def _maybe_shared(keys: DataFrame, index: LineIndex) -> DataFrame:
             .applyInArrow(ask, "high long, low long"))
 
 
+def _pairs(keys: pa.StructArray) -> Iterator[tuple[int | None, int | None]]:
+    high, low = keys.flatten()
+    return zip(high.to_pylist(), low.to_pylist(), strict=True)
+
+
 def _kept_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, dropped = batch.column("text").to_pylist(), np.zeros(len(batch), np.int64)
         for i, (keys, drop) in enumerate(zip(batch.column("keys"), batch.column("drop"), strict=True)):
             if drop.is_valid:
-                gone = np.isin(keys.values.fill_null(0).to_numpy(), drop.values.to_numpy())
-                texts[i] = "\n".join(line for line, g in zip(texts[i].split("\n"), gone.tolist(), strict=True) if not g)
-                dropped[i] = gone.sum()
+                drops = set(_pairs(drop.values))
+                gone = [key in drops for key in _pairs(keys.values)]
+                texts[i] = "\n".join(line for line, g in zip(texts[i].split("\n"), gone, strict=True) if not g)
+                dropped[i] = sum(gone)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(texts, pa.string()), batch.column("n_lines"), pa.array(dropped)],
             ["doc_id", "text", "n_lines", "n_dropped"])
@@ -155,10 +166,11 @@ def drop_shared_lines(docs: DataFrame, index: LineIndex, indexed: bool = False)
     keys = index.counts if indexed else held.select(*KEY).distinct()
     shared = _maybe_shared(keys, index).join(index.counts.where("documents > 1"), KEY)
     drops = (held.join(shared, KEY).where("doc_id > first_doc")
-             .groupBy("doc_id").agg(F.collect_set("low").alias("drop")))
+             .groupBy("doc_id").agg(F.collect_list(F.struct(*KEY)).alias("drop")))
     lines = F.split("text", "\n")
     # Short lines have no key here, so nothing can take them for a shared one.
-    line_keys = F.transform(lines, lambda line: F.when(F.char_length(_key(line)) >= index.least_chars, F.xxhash64(_key(line))))
+    line_keys = F.transform(F.transform(lines, _key), lambda key: F.when(
+        F.char_length(key) >= index.least_chars, F.struct(*_hashed(key))))
     keyed = _lines(docs).join(drops, "doc_id", "left").select(
         "doc_id", "text", F.when(F.col("drop").isNotNull(), line_keys).alias("keys"), "drop",
         F.size(lines).cast("long").alias("n_lines"))
