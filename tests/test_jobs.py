@@ -143,6 +143,15 @@ def test_late_rows_follow_the_running_watermark(spark):
     assert sorted(got) == [(2, dt.datetime(1970, 1, 1, 0, 12, 20)), (3, dt.datetime(1970, 1, 1, 0, 12, 20))]
 
 
+def test_late_rows_over_days_need_one_task_for_daily_rows_only(spark):
+    bodies = [json.dumps({"push_time": p}) for p in (600, 800, 610, 650, 790)]
+    found = news.late_rows_frame(envelope(spark, bodies, step_s=50_000))
+    assert sorted(r.offset for r in found.collect()) == [2, 3]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    single = [below for line, below in zip(plan.splitlines(), plan.splitlines()[1:]) if "Exchange SinglePartition" in line]
+    assert single and all("keys=[day#" in below for below in single)
+
+
 def test_replay_safe_publish_and_read_once(spark, odd_dir, tmp_path):
     from tidewire.sinks.topics import TopicTarget, publish
     from tidewire.sources.topics import TopicSource

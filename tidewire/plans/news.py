@@ -272,13 +272,12 @@ def with_prior_watermark(stories: DataFrame, bucket_s: float = 1) -> DataFrame:
 
     ``stories`` carries the arrival key (timestamp, partition, offset) and
     ``push_s``.  That is a running maximum over the whole arrival order;
-    instead of one global sort it is computed in two levels.  The stories are
+    instead of one global sort it is computed in three levels.  The stories are
     shuffled once by ``bucket_s``-second arrival bucket and checkpointed to
     the shared folder, so the raw bodies are read and parsed once; from them
     come both the running maximum inside each bucket and each bucket's
-    maximum.  The bucket maxima, one small row per second of the topic's
-    arrival span, get a running maximum over earlier buckets and are joined
-    back (broadcast when their count is small enough).
+    maximum.  The bucket maxima get a running maximum within their arrival day,
+    and only the daily maxima, one row per day, get one over the whole span.
     """
     bucketed = (stories
                 .withColumn("bucket", F.floor(F.unix_micros("timestamp") / F.lit(bucket_s * 1_000_000)))
@@ -287,9 +286,14 @@ def with_prior_watermark(stories: DataFrame, bucket_s: float = 1) -> DataFrame:
     bucketed = bucketed.checkpoint()
     inside = Window.partitionBy("bucket").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     within = bucketed.withColumn("inside_max", F.max("push_s").over(inside))
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = (bucketed.groupBy("bucket").agg(F.max("push_s").alias("bucket_max"))
-               .select("bucket", F.max("bucket_max").over(before).alias("earlier_max")))
+    buckets = (bucketed.groupBy("bucket").agg(F.max("push_s").alias("bucket_max"))
+               .withColumn("day", F.floor(F.col("bucket") * F.lit(bucket_s) / F.lit(86_400))))
+    in_day = Window.partitionBy("day").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (buckets.groupBy("day").agg(F.max("bucket_max").alias("day_max"))
+            .select("day", F.max("day_max").over(before).alias("days_max")))
+    earlier = (buckets.withColumn("day_max", F.max("bucket_max").over(in_day)).join(days, "day")
+               .select("bucket", F.greatest("day_max", "days_max").alias("earlier_max")))
     return (within.join(earlier, "bucket")
             .withColumn("prior_max", F.greatest(F.col("earlier_max"), F.col("inside_max")))
             .drop("bucket", "inside_max", "earlier_max"))
