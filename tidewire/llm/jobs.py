@@ -10,11 +10,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewire.llm.alignment import align_tokenizers
 from tidewire.llm.duckdb_bpe import round_trip_digests
 from tidewire.llm.exact_duplicates import exact_duplicates
 from tidewire.llm.line_duplicates import build_index, drop_shared_lines
 from tidewire.llm.near_duplicates import near_duplicates
 from tidewire.llm.packing import pack_documents
+from tidewire.llm.simhash import simhash_groups
 from tidewire.llm.token_counts import section_token_counts
 from tidewire.llm.token_files import round_trip
 from tidewire.llm.tokens import tokenizer_folder
@@ -22,6 +24,7 @@ from tidewire.llm.toxicity import classified
 from tidewire.llm.vector_search import best_inner_products
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
@@ -80,3 +83,13 @@ def document_token_files(spark: SparkSession, tables: str) -> DataFrame:
 def paragraph_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """The tokens of each paragraph of each document, counted in the whole document's encoding."""
     return section_token_counts(_read(spark, tables, "documents"), tokenizer_file(BYTE_RANKS))
+
+
+def document_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of the byte-level and of the piece tokenizer align in every document."""
+    return align_tokenizers(_read(spark, tables, "documents"), tokenizer_file(BYTE_RANKS), tokenizer_file(PIECES))
+
+
+def document_simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group that close fingerprints join it to."""
+    return simhash_groups(_read(spark, tables, "documents"))
