@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.session import run_folder, shared_root
@@ -22,9 +22,23 @@ def written(df: DataFrame) -> DataFrame:
     Spark plans with the table's true size.  Sizes guessed for a checkpoint are
     products of those before it, and after some rounds have millions of digits.
     """
-    path = run_folder(df.sparkSession, "round")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return Rounds(df.sparkSession).write(df)
+
+
+class Rounds:
+    """A table that is written anew in every round; once the next one is complete, the one before it goes."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.path = spark, None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """``df`` from a new Parquet table.  Whatever still reads the table of the round before must not run any more."""
+        before, self.path = self.path, run_folder(self.spark, "round")
+        df.write.parquet(self.path)
+        if before:
+            place = self.spark._jvm.org.apache.hadoop.fs.Path(before)
+            place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        return self.spark.read.parquet(self.path)
 
 
 def _toward_least(edges: DataFrame) -> DataFrame:
@@ -41,8 +55,9 @@ def connected(links: DataFrame) -> DataFrame:
     nothing changes, which takes a few rounds for flat groups and a logarithmic
     number for long chains.
     """
-    edges = written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                    .distinct())
+    rounds = Rounds(links.sparkSession)
+    edges = rounds.write(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                         .distinct())
     seen = None
     while True:
         mark = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -52,6 +67,6 @@ def connected(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _toward_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         small = _toward_least(large.distinct())
-        edges = written(small.select(F.explode(F.array(F.struct("a", F.col("least").alias("b")),
-                                                       F.struct(F.col("b").alias("a"), F.col("least").alias("b")))))
-                        .select("col.a", "col.b").where("a <> b").distinct())
+        edges = rounds.write(small.select(F.explode(F.array(F.struct("a", F.col("least").alias("b")),
+                                                            F.struct(F.col("b").alias("a"), F.col("least").alias("b")))))
+                             .select("col.a", "col.b").where("a <> b").distinct())

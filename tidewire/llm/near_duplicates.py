@@ -2,13 +2,13 @@
 
 Each text gets a MinHash signature, dealt to several trees.  In a tree, texts
 that share a signature prefix stand below one trie node.  The join begins with
-long prefixes, which only close texts share, and goes on with the length at which
-texts at the threshold meet in some tree with the wanted probability.  Below each node
-a few leading texts are compared with the texts that are not yet in their class,
-exactly, on their n-gram sets, which joins most classes at little cost.  Rounds at
-the last length go on, each with other leading texts, until one finds nothing new.
-Then all texts of different classes below each node are compared, in blocks of
-bounded size, so that no pair that meets is left out and no pair becomes a row.
+whole signatures, which only close texts share, and shortens the prefixes step by
+step to the length at which texts at the threshold meet in some tree with the wanted
+probability.  In each step one leading text below each node is compared with the
+texts that are not yet in its class, exactly, on their n-gram sets, which joins most
+classes at little cost.  Then all texts of different classes below each node of the
+last length are compared, in blocks of bounded size, so that no pair that meets is
+left out and no pair becomes a row.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.llm.graph import checkpointed, connected, written
+from tidewire.llm.graph import Rounds, checkpointed, connected
 from tidewire.llm.words import mixed, shingle_hashes, slices
 
 
@@ -41,16 +41,13 @@ class Forest:
     recall: float = 0.995
 
     def lengths(self) -> list[int]:
-        """The prefix lengths to match: the whole depth, and the greatest that reaches the recall."""
+        """The prefix lengths to match, from the whole depth down to the greatest that reaches the recall."""
         last = self.depth
         while last > 1 and 1 - (1 - self.threshold**last) ** self.trees < self.recall:
             last -= 1
-        return sorted({self.depth, last}, reverse=True)
+        return list(range(self.depth, last - 1, -1))
 
 
-# How many leading texts each round after the first compares the others with, at each place.
-LEADING = 3
-
 SKETCH = "doc_id long, runs int, set_high long, set_low long, signature binary"
 
 
@@ -123,8 +120,8 @@ class Classes:
 
 def _joined(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``nodes`` after links ``(a, b)`` between their classes."""
-    return written(nodes.join(connected(links), F.col("class_id") == F.col("id"), "left")
-                   .select("node", "signature", F.coalesce("root", "class_id").alias("class_id")))
+    return (nodes.join(connected(links), F.col("class_id") == F.col("id"), "left")
+            .select("node", "signature", F.coalesce("root", "class_id").alias("class_id")))
 
 
 def near_classes(docs: DataFrame, forest: Forest = Forest()) -> Classes:
@@ -153,36 +150,27 @@ def near_classes(docs: DataFrame, forest: Forest = Forest()) -> Classes:
     met = checkpointed(placed.join(shared.select("place"), "place", "left_semi").select("node").distinct())
     sets = checkpointed(_texts(docs).join(met, F.col("doc_id") == F.col("node"), "left_semi").select("doc_id", "text")
                         .mapInArrow(lambda batches: _run_sets(batches, forest.words), "node long, runs binary"))
-    nodes = written(nodes.join(met, "node", "left_semi"))
-    turn = 0
-    while True:
-        length = lengths[min(turn, len(lengths) - 1)]
+    rounds = Rounds(docs.sparkSession)
+    nodes = rounds.write(nodes.join(met, "node", "left_semi"))
+    for length in lengths:
         placed = below(nodes, length)
-        # First one order holds everywhere, so a large group meets few leading texts.  Later several are drawn for
-        # each place anew, so the texts that are still apart are compared with many others.
-        seeds = [("node",)] if turn == 0 else [("node", "place", F.lit(turn * LEADING + k)) for k in range(LEADING)]
-        drawn = [F.min(F.struct(F.xxhash64(*seed), "node", "class_id")) for seed in seeds]
-        leading = (placed.groupBy("place").agg(F.array(*drawn).alias("drawn"), F.min("class_id").alias("low"),
-                                               F.max("class_id").alias("high")).where("low < high")
-                   .select("place", F.explode(F.array_distinct(F.expr(
-                       "transform(drawn, x -> struct(x.node, x.class_id))"))).alias("lead")))
+        # One order holds at all places of a step, so texts that share many of them meet few leading texts.
+        leading = (placed.groupBy("place").agg(F.min(F.struct(F.xxhash64("node", F.lit(length)), "node", "class_id")).alias("lead"),
+                                               F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+                   .where("low < high").select("place", "lead"))
         pairs = (placed.join(leading, "place").where("class_id <> lead.class_id")
                  .select(F.col("lead.node").alias("a"), F.col("node").alias("b")).distinct())
         links = checkpointed(
             pairs.join(sets.select(F.col("node").alias("b"), F.col("runs").alias("right_runs")), "b")
             .join(sets.select(F.col("node").alias("a"), F.col("runs").alias("left_runs")), "a")
             .mapInArrow(lambda batches: _verified(batches, forest.threshold), "a long, b long"))
-        turn += 1
-        if links.isEmpty():
-            if turn >= len(lengths):
-                break
-            continue
-        of = nodes.select("node", "class_id")
-        nodes = _joined(nodes, links.join(of.toDF("a", "class_a"), "a").join(of.toDF("b", "class_b"), "b")
-                        .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+        if not links.isEmpty():
+            of = nodes.select("node", "class_id")
+            nodes = rounds.write(_joined(nodes, links.join(of.toDF("a", "class_a"), "a").join(of.toDF("b", "class_b"), "b")
+                                         .select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))))
     links = checkpointed(_remaining_links(below(nodes, lengths[-1]), sets, forest.threshold))
     if not links.isEmpty():
-        nodes = _joined(nodes, links)
+        nodes = rounds.write(_joined(nodes, links))
     # Different texts under one doc_id are one node, and always in one class.
     return Classes(members, nodes.select("node", "class_id").distinct(), sets)
 
