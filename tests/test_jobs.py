@@ -214,10 +214,35 @@ def test_first_misfit_is_the_earliest_arrival(spark):
     assert documents.first_misfit(envelope(spark, [DOC, DOC])) is None
 
 
-def test_strict_query_names_the_first_misfit(spark, sf001, sf0001):
-    with pytest.raises(ValueError, match=r"partition \d+, offset \d+"):
-        documents.json_decode_strict(spark, sf001)
-    assert documents.json_decode_strict(spark, sf0001).count() > 0
+def test_strict_query_reads_every_document(spark, sf001, odd_dir):
+    for tables in (sf001, odd_dir):
+        rows = documents.json_decode_strict(spark, tables).collect()
+        bodies = [json.loads(r.value.decode()) for r in news.read_topic(spark, tables, documents.TYPED_DOC_TOPIC).collect()]
+        expected = [(int(b["id"]) if b.get("id") is not None else None, b.get("name"), b.get("date1"),
+                     b["arr"] and [(e["f1"], int(e["f2"])) for e in b["arr"]] if b.get("arr") is not None else None,
+                     b.get("map")) for b in bodies]
+        got = [(r.id, r.name, r.date1 and r.date1.isoformat(), r.arr and [tuple(e) for e in r.arr] if r.arr is not None else None,
+                r.map) for r in rows]
+        assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+# Made up: text in place of an object or array, and other types in place of text.
+@pytest.mark.parametrize("body, member", [
+    ('{"obj": "{}"}', "obj"), ('{"arr": "[]"}', "arr"), ('{"arr": [1]}', "arr"), ('{"arr": [{"f1": 2}]}', "arr"),
+    ('{"name": 5}', "name"), ('{"name": {}}', "name"), ('{"time": []}', "time"), ('{"map": {"a": "x"}}', "map"),
+    ('{"mapinmap": {"a": 1}}', "mapinmap"), ('{"mapinmap": {"a": {"b": 3000000000}}}', "mapinmap"), ('{"obj": {"lg": 1.5}}', "obj")])
+def test_strict_decoding_refuses_other_types(spark, body, member):
+    assert documents.first_misfit(envelope(spark, [DOC, body]))[2].startswith(member)
+
+
+def test_repeated_names_lose_no_record(spark):
+    # Made-up bodies that name a member twice; the last one counts.
+    bodies = ['[{"id": "a", "id": "b"}, {"id": "c"}]']
+    assert [r.id for r in batches.explode_messages(envelope(spark, bodies)).collect()] == ["b", "c"]
+    docs = envelope(spark, ['{"id": 1, "arr": [{"f1": "x", "f1": "y"}]}'])
+    assert [r.f1 for r in documents.explode_indexed_frame(docs).collect()] == ["y"]
+    assert [r.f1 for r in documents.nested_flatten_frame(docs).collect()] == ["y"]
+    assert documents.strict_documents_frame(docs).first().arr[0].f1 == "y"
 
 
 def test_delay_outliers_against_exact_percentiles(spark, data_root):

@@ -33,7 +33,6 @@ STRICT_JSON_OPTIONS = {
 # The name of the closing element, new in every process.
 _END = f"end_{uuid.uuid4().hex}"
 
-INTEGER_TEXT = r"\A-?[0-9]+\z"
 DIGITS = r"\A[0-9]+\z"
 
 
@@ -108,6 +107,14 @@ def is_object_element(element: Column | str) -> Column:
     return F.startswith(F.schema_of_variant(_col(element)), F.lit("OBJECT"))
 
 
+def keep_repeated_names(df: DataFrame) -> None:
+    """Makes the session read a nested object that repeats a name, taking the last of its values.
+
+    Otherwise Spark refuses the member or array that holds such an object.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def decode_objects(df: DataFrame, schema: T.StructType, keep: tuple[str, ...] = (), value: str = "value") -> DataFrame:
     """One row per body that is a JSON object: ``keep`` columns plus the declared fields, as :func:`typed`.
 
@@ -119,6 +126,7 @@ def decode_objects(df: DataFrame, schema: T.StructType, keep: tuple[str, ...] =
     bodies that are not objects.  (A plain filter would let the optimizer copy
     the parse into the pushed-down condition and parse twice.)
     """
+    keep_repeated_names(df)
     parsed = (df.select(*keep, body_text(value).alias("__text"))
               .select(*keep, "__text", _object_pair(F.col("__text"), _parsed_type(schema)).alias("__pair")))
     pair = F.col("__pair")
@@ -129,8 +137,9 @@ def decode_objects(df: DataFrame, schema: T.StructType, keep: tuple[str, ...] =
 def decode_elements(df: DataFrame, keep: tuple[str, ...] = (), value: str = "value") -> DataFrame:
     """One row per element of each body that is a JSON array: ``keep`` columns, ``pos`` from 0 and the VARIANT ``e``.
 
-    A body with an object that repeats a name does not decode.
+    Of a repeated name in an object the last counts.
     """
+    keep_repeated_names(df)
     parsed = (df.select(*keep, body_text(value).alias("__text"))
               .select(*keep, "__text", _array_pair(F.col("__text")).alias("__pair")))
     pair = F.col("__pair")
@@ -138,36 +147,28 @@ def decode_elements(df: DataFrame, keep: tuple[str, ...] = (), value: str = "val
                                                     F.get(pair, F.lit(0)))).alias("pos", "e"))
 
 
-def object_texts(value: Column | str, *names: str, binary: bool = True) -> Column:
-    """Struct of the named members as JSON text (strings without quotes), or NULL when ``value`` is not a JSON object.
-
-    ``binary`` says whether ``value`` holds bytes (checked for UTF-8) or text.
-    """
-    text = body_text(value) if binary else _col(value)
-    pair = _object_pair(text, string_fields(*names))
-    ok = is_utf8(text) & _is_object(pair) if binary else _is_object(pair)
-    return F.when(ok, F.get(pair, F.lit(0)).dropFields(_END))
-
-
-def array_texts(text: Column | str) -> Column:
-    """Element texts of a JSON array's text (strings without quotes), or NULL when it is not an array."""
-    pair = _followed_by(_col(text), f'["{_END}"]', T.ArrayType(T.StringType()))
-    return F.when((F.size(pair) == 2) & (F.get(F.get(pair, F.lit(1)), F.lit(0)) == _END), F.get(pair, F.lit(0)))
+def string_fields(*names: str) -> T.StructType:
+    """A schema whose named fields are all text."""
+    return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
-def json_int(text: Column | str, bits: int = 64) -> Column:
-    """Integer from the text of a JSON integer, else NULL.
+def checked_objects(df: DataFrame, names: tuple[str, ...], keep: tuple[str, ...], value: str = "value") -> DataFrame:
+    """One row per record: ``keep`` columns, ``ok`` (the body is a UTF-8 JSON object) and the named members as VARIANT.
 
-    Values outside the 32- or 64-bit range are NULL as well.
+    The generator keeps the optimizer from copying the parse.
     """
-    c = _col(text)
-    target = "bigint" if bits == 64 else "int"
-    return F.when(c.rlike(INTEGER_TEXT), c.try_cast(target))
+    keep_repeated_names(df)
+    schema = T.StructType([T.StructField(n, T.VariantType()) for n in names])
+    parsed = (df.select(*keep, body_text(value).alias("__text"))
+              .select(*keep, "__text", _object_pair(F.col("__text"), schema).alias("__pair")))
+    ok, body = is_utf8(F.col("__text")) & _is_object(F.col("__pair")), F.get("__pair", F.lit(0))
+    return parsed.select(*keep, F.inline(F.array(F.struct(
+        F.coalesce(ok, F.lit(False)).alias("ok"), *[body[n].alias(n) for n in names]))))
 
 
-def string_fields(*names: str) -> T.StructType:
-    """A schema whose named fields are all text."""
-    return T.StructType([T.StructField(n, T.StringType()) for n in names])
+def misfit(member: Column, read: Column) -> Column:
+    """True when a VARIANT member is neither missing nor null, and still could not be read."""
+    return F.coalesce(F.schema_of_variant(member) != "VOID", F.lit(False)) & read.isNull()
 
 
 def shape_reasons(df: DataFrame, shape: str, keep: tuple[str, ...], value: str = "value") -> DataFrame:
@@ -180,6 +181,7 @@ def shape_reasons(df: DataFrame, shape: str, keep: tuple[str, ...], value: str =
     """
     if shape not in ("object", "array"):
         raise ValueError(f"unknown shape {shape!r}")
+    keep_repeated_names(df)
     t, pair = F.col("__text"), F.col("__pair")
     parse, fits = ((_object_pair(t, T.StructType([])), _is_object(pair)) if shape == "object"
                    else (_array_pair(t), _is_array(pair)))
