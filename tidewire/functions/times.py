@@ -110,3 +110,11 @@ def integer_mean(values: Column | str) -> Column:
 def trunc_div(a: Column, b: Column) -> Column:
     """Integral division truncating toward zero (SQL ``div``)."""
     return F.call_function("div", a, b)
+
+
+DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+
+def text_date(c: Column | str) -> Column:
+    """DATE of ``yyyy-MM-dd`` text; other or impossible text is NULL."""
+    return F.when(_col(c).rlike(DATE_PATTERN), F.try_to_date(_col(c), "yyyy-MM-dd"))

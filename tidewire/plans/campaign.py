@@ -118,3 +118,65 @@ def delimited_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delimited_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaign lines of the landed table that the loader rejects."""
     return delimited_rejects_frame(read_table(spark, tables_dir, CAMPAIGN_TABLE))
+
+
+# What is known of a contact before the call: all tokens but the call's duration and the answer.
+NUMBERS = ("age", "balance", "day", "campaign", "pdays", "previous")
+WORDS = ("job", "marital", "education", "default", "housing", "loan", "contact", "month", "poutcome")
+
+
+def answered_contacts(lines: DataFrame) -> DataFrame:
+    """Accepted lines whose answer is yes or no: ``file_name, line_no, y, label`` and what was known before the call.
+
+    ``line`` is a digest of the whole line, the same for copies.
+    """
+    tok = F.col("tok")
+    token = {name: F.replace(_token(tok, i), F.lit('"'), F.lit("")) for i, name in enumerate(CAMPAIGN_COLUMNS)}
+    parsed = parse_lines(lines).where(F.col("reason").isNull())
+    return parsed.select(
+        "file_name", "line_no", F.xxhash64("value").alias("line"), F.regexp_extract(token["y"], r"\A\s*(.*?)\s*\z", 1).alias("y"),
+        *[F.coalesce(F.trim(token[c]).try_cast("double"), F.lit(0.0)).alias(c) for c in NUMBERS],
+        *[token[c].alias(c) for c in WORDS]).where("y in ('yes', 'no')").withColumn("label", F.expr("double(y = 'yes')"))
+
+
+def response_scores_frame(lines: DataFrame, folds: int = 5) -> DataFrame:
+    """Every answered contact with the probability of a yes, by a model that never saw its line.
+
+    Lines are dealt to ``folds`` groups by their text, so copies stay together,
+    and each group is scored by a logistic regression learned from the others.
+    Where the others hold no line, the score is 0.5.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import FeatureHasher, StandardScaler
+    from pyspark.ml.functions import vector_to_array
+
+    contacts = answered_contacts(lines).withColumn("fold", F.pmod("line", F.lit(folds)).cast("int"))
+    # Few customers were called before; whether one was says more than how long ago.
+    known = contacts.withColumn("called_before", F.expr("string(previous > 0)")).withColumn("log_balance", F.expr(
+        "signum(balance) * ln(1 + abs(balance))")).withColumn("age_group", F.expr("string(int(age / 10))")).withColumn("day_text", F.expr("string(day)"))
+    hashed = FeatureHasher(inputCols=[*NUMBERS, "log_balance", *WORDS, "called_before", "age_group", "day_text"], outputCol="hashed",
+                           numFeatures=1 << 12).transform(known).select("file_name", "line_no", "y", "label", "fold", "hashed").persist()
+    try:
+        sizes = {r["fold"]: r["count"] for r in hashed.groupBy("fold").count().collect()}
+        scored = []
+        for fold in range(folds):
+            held = hashed.where(F.col("fold") == fold)
+            if sum(sizes.values()) == sizes.get(fold, 0):
+                scored.append(held.select("file_name", "line_no", "y", F.lit(0.5).alias("score")))
+                continue
+            others = hashed.where(F.col("fold") != fold)
+            scaler = StandardScaler(inputCol="hashed", outputCol="features", withMean=False).fit(others)
+            model = LogisticRegression(regParam=0.01, maxIter=30, standardization=False).fit(scaler.transform(others))
+            scored.append(model.transform(scaler.transform(held)).select(
+                "file_name", "line_no", "y", vector_to_array("probability")[1].alias("score")))
+        result = scored[0]
+        for more in scored[1:]:
+            result = result.unionByName(more)
+        return result
+    finally:
+        hashed.unpersist()
+
+
+def campaign_response_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of a yes for every contact of the campaign."""
+    return response_scores_frame(read_table(spark, tables_dir, CAMPAIGN_TABLE))

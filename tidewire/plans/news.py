@@ -30,6 +30,8 @@ HEADER_FIELDS = {"vendor": T.StringType(), "platform": T.StringType(), "push_tim
 DATA_FIELDS = {"site_name": T.StringType(), "gather_time": T.StringType(), "publish_time": T.StringType(),
                "post_id": T.StringType(), "news_url": T.StringType(), "title": T.StringType(),
                "repeat_count": T.IntegerType(), "comment_count": T.IntegerType(), "like_count": T.IntegerType()}
+# Further fields of ``data`` that only some jobs read.
+MORE_DATA_FIELDS = {"keywords": T.StringType(), "content": T.StringType()}
 LATENCY_FIELDS = ("vendor", "site_name", "push_time", "gather_time", "publish_time")
 
 
@@ -39,7 +41,7 @@ def decode_news(envelope: DataFrame, *fields: str, keep: tuple[str, ...] = ()) -
     Only the named fields are parsed.
     """
     header = [T.StructField(f, HEADER_FIELDS[f]) for f in fields if f in HEADER_FIELDS]
-    data = [T.StructField(f, DATA_FIELDS[f]) for f in fields if f not in HEADER_FIELDS]
+    data = [T.StructField(f, {**DATA_FIELDS, **MORE_DATA_FIELDS}[f]) for f in fields if f not in HEADER_FIELDS]
     nested = [T.StructField("data", T.StructType(data))] if data else []
     return decode_objects(envelope, T.StructType(header + nested), keep=keep).select(
         *keep, *[f if f in HEADER_FIELDS else f"data.{f}" for f in fields])
@@ -449,3 +451,92 @@ def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_latency_late_rows(spark: SparkSession, tables_dir: str, clock: int = DEFAULT_CLOCK) -> DataFrame:
     """Feed latency over only the stories a one-minute watermark drops."""
     return late_latency_frame(_news(spark, tables_dir), clock)
+
+
+# --------------------------------------------------------------------------
+# Story versions and keywords.
+
+VERSION_COLUMNS = ("title", "content", "repeat_count")
+
+
+def story_records(envelope: DataFrame) -> DataFrame:
+    """Records with a uuid, their arrival key and what a version consists of."""
+    return decode_news(envelope, "uuid", *VERSION_COLUMNS, keep=ARRIVAL_ORDER).where("uuid is not null")
+
+
+def _changes(records: DataFrame, *keys: str) -> DataFrame:
+    """Records that differ from the one before them among those of the same ``keys``, and the first of each."""
+    order = Window.partitionBy(*keys).orderBy(*ARRIVAL_ORDER)
+    version = F.struct(*VERSION_COLUMNS)
+    before = records.withColumn("before", F.lag(version).over(order))
+    return before.where(F.col("before").isNull() | ~F.col("before").eqNullSafe(version)).drop("before")
+
+
+def story_versions(records: DataFrame) -> DataFrame:
+    """Every version of each story with the period in which it was current, from :func:`story_records`.
+
+    Repeats are first dropped within each hour of arrival, so a story sent
+    again and again brings one row an hour, and its changes, to one task.
+    """
+    hourly = _changes(records.withColumn("hour", F.date_trunc("hour", "timestamp")), "uuid", "hour").drop("hour")
+    order = Window.partitionBy("uuid").orderBy(*ARRIVAL_ORDER)
+    return _changes(hourly, "uuid").select(
+        "uuid", F.row_number().over(order).alias("version"), F.col("timestamp").alias("valid_from"),
+        F.lead("timestamp").over(order).alias("valid_to"), "partition", "offset", *VERSION_COLUMNS)
+
+
+def story_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All versions of all stories with their periods."""
+    return story_versions(story_records(read_topic(spark, tables_dir, NEWS_TOPIC)))
+
+
+def folded(text: Column | str) -> Column:
+    """Text in lower case without spaces and tabs at its ends, as keywords and names are compared."""
+    return F.lower(F.btrim(text, F.lit(" \t")))
+
+
+def story_keywords(envelope: DataFrame, *fields: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per keyword of each record with a uuid: ``keep``, uuid, the named fields and the folded ``keyword``."""
+    stories = decode_news(envelope, "uuid", "keywords", *fields, keep=keep).where("uuid is not null")
+    return (stories.select(*keep, "uuid", *fields, F.explode(F.split("keywords", ",")).alias("keyword"))
+            .withColumn("keyword", folded("keyword")).where("keyword <> ''"))
+
+
+def trending_keywords_frame(envelope: DataFrame, top: int = 20, offset: str = FEED_OFFSET) -> DataFrame:
+    """Per day of push time the ``top`` keywords whose number of stories rose most over the calendar day before.
+
+    Each day's count goes to its own day and to the next, where it is the
+    previous one; so a missing day counts as zero, and no join is needed.
+    """
+    carried = (story_keywords(envelope, "push_time").select("uuid", "keyword", local_date("push_time", offset).alias("day"))
+               .where("day is not null"))
+    counts = carried.distinct().groupBy("day", "keyword").agg(F.count("*").alias("stories"))
+    both = counts.select("keyword", F.inline(F.array(
+        F.struct("day", "stories", F.lit(0).cast("long").alias("previous_stories")),
+        F.struct(F.date_add("day", 1).alias("day"), F.lit(0).cast("long").alias("stories"),
+                 F.col("stories").alias("previous_stories")))))
+    changes = both.groupBy("day", "keyword").agg(F.sum("stories").alias("stories"), F.sum("previous_stories").alias("previous_stories"))
+    rise = F.col("stories") - F.col("previous_stories")
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc(rise), F.desc("stories"), "keyword"))
+    return (changes.where(rise > 0).withColumn("rank", rank).where(F.col("rank") <= top)
+            .select("day", "rank", "keyword", "stories", "previous_stories"))
+
+
+def trending_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keywords that rose most each day."""
+    return trending_keywords_frame(read_topic(spark, tables_dir, NEWS_TOPIC))
+
+
+def organisation_coverage_frame(envelope: DataFrame, names: DataFrame) -> DataFrame:
+    """Per organisation in ``names`` (simple_name): its rows, and the stories, sites and latest arrival that mention it.
+
+    Mentions are counted per keyword before the join, so each side has one row
+    per key however often a keyword is used.
+    """
+    organisations = (names.select(folded("simple_name").alias("organisation")).where("organisation <> ''")
+                     .groupBy("organisation").agg(F.count("*").alias("name_rows")))
+    mentions = story_keywords(envelope, "site_name", keep=("timestamp",)).groupBy("keyword").agg(
+        F.count_distinct("uuid").alias("stories"), F.count_distinct("site_name").alias("sites"), F.max("timestamp").alias("last_mention"))
+    return organisations.join(mentions, F.col("organisation") == F.col("keyword"), "left").select(
+        "organisation", "name_rows", F.coalesce("stories", F.lit(0)).alias("stories"),
+        F.coalesce("sites", F.lit(0)).alias("sites"), "last_mention")

@@ -13,10 +13,11 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def ensure_table(spark: SparkSession, database: str, table: str, ddl_columns: str,
-                 fmt: str = "parquet") -> str:
+                 fmt: str = "parquet", partitioned_by: str | None = None) -> str:
     """Creates ``database.table`` when missing; returns its qualified name."""
     name = f"`{database}`.`{table}`"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl_columns}) USING {fmt}")
+    parts = f" PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl_columns}) USING {fmt}{parts}")
     return name
 
 
@@ -25,6 +26,11 @@ def overwrite_table(df: DataFrame, qualified_name: str) -> None:
     df.write.insertInto(qualified_name, overwrite=True)
 
 
+def overwrite_partitions(df: DataFrame, qualified_name: str) -> None:
+    """Replaces those partitions of the table for which ``df`` has rows (columns bound by position)."""
+    df.write.option("partitionOverwriteMode", "dynamic").insertInto(qualified_name, overwrite=True)
+
+
 def stream_append_table(df: DataFrame, qualified_name: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Streams ``df`` into the table; the checkpoint makes a restart resume exactly."""

@@ -312,10 +312,7 @@ def load_batches_once(spark: SparkSession, envelope: DataFrame, rows_target: jdb
     """
     ledger = jdbc.read_ranges(spark, ledger_target)
     rows = batches.exactly_once_rows(envelope, ledger, group)
-    moved = (batches.from_stored_offsets(envelope, ledger, group)
-             .groupBy("partition").agg((F.max("offset") + 1).alias("offsets"))
-             .select(F.concat(F.lit(group + "_"), F.col("partition").cast("string")).alias("topic_group_partition"),
-                     F.lit(group).alias("topic_group"), F.col("partition").alias("partition_num"), "offsets"))
+    moved = batches.ledger_moves(batches.from_stored_offsets(envelope, ledger, group), group)
     jdbc.create_if_missing(rows, rows_target)
     rows_stage, ledger_stage = jdbc.stage(rows, rows_target), jdbc.stage(moved, ledger_target)
     q = rows_target.quoted
@@ -327,4 +324,4 @@ def load_batches_once(spark: SparkSession, envelope: DataFrame, rows_target: jdb
               f"WHERE l.{q('topic_group')} = {jdbc.text_literal(group)} AND l.{q('partition_num')} = s.{q('partition')} "
               f"AND l.{q('offsets')} > s.{q('offset')})")
     merge = jdbc.merge_statement(ledger_target, ledger_stage, "topic_group_partition", moved.columns)
-    runner([insert, merge, f"DROP TABLE {rows_stage}", f"DROP TABLE {ledger_stage}"])
+    jdbc.run_staged(runner, [insert, merge], rows_stage, ledger_stage)
