@@ -135,9 +135,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     spark.createDataFrame([(int(i), r) for r, i in enumerate(ids)], "id long, rank long").coalesce(1).write.parquet(
         f"{path}/ranking")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (tokens.mapInArrow(lambda batches: _ranked(batches, rank_of), "doc_id long, n_tokens long, control binary, data binary")
-     .repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "n_tokens", "data")
-     .mapInArrow(lambda batches: _blocks(batches, block_bytes), BLOCK).write.parquet(f"{path}/blocks"))
+    # Spark reads the rows once more to find the ranges, so these come before the ids are coded.
+    (tokens.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "ids")
+     .mapInArrow(lambda batches: _blocks(_ranked(batches, rank_of), block_bytes), BLOCK).write.parquet(f"{path}/blocks"))
 
 
 def _read(batches: Iterator[pa.RecordBatch], id_of: np.ndarray) -> Iterator[pa.RecordBatch]:
