@@ -31,3 +31,27 @@ def test_streams_read_topic_folders_by_uri(spark, sf0001, tmp_path):
                  .option("checkpointLocation", str(tmp_path / f"checkpoint-{number}")).trigger(availableNow=True).start())
         query.awaitTermination()
         assert spark.table(f"topic_rows_{number}").count() == batch.count() > 0
+
+
+def test_raw_scan_returns_every_body_as_text(spark, odd_dir):
+    import pyarrow.parquet as pq
+
+    from tidewire.plans import topics
+
+    found = topics.topic_raw_scan(spark, odd_dir)
+    rows = found.select("partition", "offset", found["value"].cast("binary")).collect()
+    landed = pq.read_table(f"{odd_dir}/news_topic.parquet").to_pylist()
+    assert sorted((p, o, bytes(v)) for p, o, v in rows) == sorted((r["partition"], r["offset"], r["value"]) for r in landed)
+
+
+def test_every_row_goes_to_the_console(spark, tmp_path):
+    from tidewire.streaming.transforms import show_stream
+
+    # Made-up rows, streamed from a folder.
+    spark.createDataFrame([("first row",), ("second row",)], "text string").write.parquet(str(tmp_path / "rows"))
+    stream = spark.readStream.schema("text string").parquet(str(tmp_path / "rows"))
+    query = show_stream(stream, trigger={"availableNow": True})
+    query.awaitTermination()
+    # The JVM prints past the test's own output, so its progress tells what was written where.
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 2
+    assert "console" in query.lastProgress["sink"]["description"].lower()

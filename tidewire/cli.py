@@ -8,63 +8,26 @@ with ``--show N``.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tidewire.plans import batches, behavior, campaign, clicks, delivery, documents, news, topics, warehouse
 from tidewire.session import build_session
 
-JOBS = {
-    "feed_latency": news.feed_latency,
-    "feed_latency_daily": news.feed_latency_daily,
-    "json_decode_lenient": news.json_decode_lenient,
-    "news_flatten": news.news_flatten,
-    "vendor_counts": news.vendor_counts,
-    "news_latest_by_uuid": news.news_latest_by_uuid,
-    "topic_replay_safe": news.topic_replay_safe,
-    "strip_affixes": news.strip_affixes,
-    "normalize_timestamps": news.normalize_timestamps,
-    "calendar_enrich": news.calendar_enrich,
-    "late_row_report": news.late_row_report,
-    "daily_pv_uv": clicks.daily_pv_uv,
-    "pv_uv_curve": clicks.pv_uv_curve,
-    "pv_uv_changelog": clicks.pv_uv_changelog,
-    "daily_uv_approx": clicks.daily_uv_approx,
-    "topic_table_scan": behavior.topic_table_scan,
-    "user_activity_counts": behavior.user_activity_counts,
-    "nested_flatten": documents.nested_flatten,
-    "nested_map_lookup": documents.nested_map_lookup,
-    "explode_indexed": documents.explode_indexed,
-    "json_decode_strict": documents.json_decode_strict,
-    "batch_explode": batches.batch_explode,
-    "next_offsets": batches.next_offsets,
-    "consumer_lag": batches.consumer_lag,
-    "topic_scan_from_offsets": batches.topic_scan_from_offsets,
-    "exactly_once_load": batches.exactly_once_load,
-    "completeness_profile": warehouse.completeness_profile,
-    "normalize_missing": warehouse.normalize_missing,
-    "match_affixes": warehouse.match_affixes,
-    "render_template": warehouse.render_template_labels,
-    "bucket_collect": warehouse.bucket_collect,
-    "rows_to_messages": warehouse.rows_to_messages,
-    "table_export": delivery.table_export,
-    "delimited_ingest": campaign.delimited_ingest,
-    "delimited_rejects": campaign.delimited_rejects,
-    "quarantine_bad_records": topics.quarantine_bad_records,
-    "topic_raw_scan": topics.topic_raw_scan,
-    "topic_envelope_scan": topics.topic_envelope_scan,
-    "topic_to_files": delivery.topic_to_files,
-    "click_log_landing": delivery.click_log_landing,
-    "raw_archive": delivery.raw_archive,
-    "text_overwrite": delivery.text_overwrite,
-    "topic_relay": delivery.topic_relay,
-    "catalog_overwrite": delivery.catalog_overwrite,
-    "news_to_catalog": delivery.news_to_catalog,
-    "site_vendor_mix": news.site_vendor_mix,
-    "click_action_funnel": clicks.click_action_funnel,
-    "news_landing": delivery.news_landing,
-    "feed_latency_late_rows": news.feed_latency_late_rows,
-    "vendor_delay_outliers": news.vendor_delay_outliers,
-}
+
+def _jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of the plan modules that takes (spark, tables_dir) and returns a DataFrame."""
+    modules = (batches, behavior, campaign, clicks, delivery, documents, news, topics, warehouse)
+    return {name: job for module in modules for name, job in vars(module).items()
+            if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+            and list(inspect.signature(job).parameters)[:2] == ["spark", "tables_dir"]
+            and job.__annotations__.get("return") == "DataFrame"}
+
+
+JOBS = _jobs()
 
 
 def main(argv: list[str] | None = None) -> int:
