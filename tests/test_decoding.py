@@ -63,10 +63,10 @@ def test_text_comes_from_strings_only_and_odd_nested_members_keep_the_record(spa
 
 
 def test_local_text_parses_strictly_at_the_offset(spark):
-    df = spark.createDataFrame([("2020-07-28 10:12:14",), ("2026-02-30 25:61:00",), ("2026-3-2 7:48:30",),
+    df = spark.createDataFrame([("2026-03-05 15:20:44",), ("2026-02-30 25:61:00",), ("2026-3-2 7:48:30",),
                                 ("unknown",), ("",), (None,), ("2026-03-02T08:03:49",)], "t string")
     got = [r[0] for r in df.select(local_text_to_epoch("t")).collect()]
-    assert got == [1595902334, None, None, None, None, None, None]
+    assert got == [1772695244, None, None, None, None, None, None]
 
 
 def test_integer_mean_truncates_toward_zero(spark):

@@ -2,18 +2,20 @@
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.envelopes import envelope
 from tidewire.functions.text import is_blank
+from tidewire.operators.ranges import in_ranges
 from tidewire.plans import batches, campaign, clicks, documents, news
 
-PUSH = 1595902335  # 2020-07-28 10:12:15 at UTC+08:00
+PUSH = 1772695250  # 2026-03-05 15:20:50 at UTC+08:00
 
 
-def _story(vendor="v", site="s", push=str(PUSH), gather="2020-07-28 10:12:14", publish="2020-07-28 08:32:00"):
+def _story(vendor="v", site="s", push=str(PUSH), gather="2026-03-05 15:20:44", publish="2026-03-05 14:07:30"):
     return json.dumps({"vendor": vendor, "push_time": push, "uuid": "u",
                        "data": {"site_name": site, "gather_time": gather, "publish_time": publish}})
 
@@ -25,7 +27,7 @@ def test_feed_latency_of_ten_equal_stories(spark):
     assert len(row) == 1
     r = row[0]
     assert (r.start_push_time, r["count"], r.gather_delay, r.report_delay, r.push_delay) == \
-        (dt.datetime(2020, 7, 28, 10, 12), 10, 6014, 1, 100)
+        (dt.datetime(2026, 3, 5, 15, 20), 10, 4394, 6, 100)
 
 
 def test_feed_latency_keeps_null_and_case_variants_apart(spark):
@@ -34,9 +36,9 @@ def test_feed_latency_keeps_null_and_case_variants_apart(spark):
     assert got == {("pt", "s"): 1, ("Pt", "s"): 1, (None, "s"): 1, ("v", "s "): 1}
 
 
-def _click(ip, hhmmss, day="2020-07-28"):
+def _click(ip, hhmmss, day="2026-03-05"):
     h, m, s = map(int, hhmmss.split(":"))
-    c_time = int(dt.datetime(2020, 7, 28, h, m, s, tzinfo=dt.timezone(dt.timedelta(hours=8))).timestamp())
+    c_time = int(dt.datetime(2026, 3, 5, h, m, s, tzinfo=dt.timezone(dt.timedelta(hours=8))).timestamp())
     return json.dumps({"client_ip": ip, "c_time": str(c_time), "p_dt": day})
 
 
@@ -46,7 +48,7 @@ CLICKS = [_click("a", "10:00:05"), _click("b", "10:00:40"), _click("a", "10:01:1
 
 def test_daily_pv_uv_of_four_clicks(spark):
     got = {r.summary_date: (r.summary_min, r.pv, r.uv) for r in clicks.daily_pv_uv_frame(envelope(spark, CLICKS)).collect()}
-    assert got == {"2020-07-28": ("10:03", 3, 2), None: (None, 1, 1)}
+    assert got == {"2026-03-05": ("10:03", 3, 2), None: (None, 1, 1)}
 
 
 def test_pv_uv_curve_of_four_clicks(spark):
@@ -143,13 +145,13 @@ def test_late_rows_follow_the_running_watermark(spark):
     assert sorted(got) == [(2, dt.datetime(1970, 1, 1, 0, 12, 20)), (3, dt.datetime(1970, 1, 1, 0, 12, 20))]
 
 
-def test_late_rows_over_days_need_one_task_for_daily_rows_only(spark):
+def test_late_rows_over_days_need_one_task_for_ranges_only(spark):
     bodies = [json.dumps({"push_time": p}) for p in (600, 800, 610, 650, 790)]
     found = news.late_rows_frame(envelope(spark, bodies, step_s=50_000))
     assert sorted(r.offset for r in found.collect()) == [2, 3]
     plan = found._jdf.queryExecution().executedPlan().toString()
     single = [below for line, below in zip(plan.splitlines(), plan.splitlines()[1:]) if "Exchange SinglePartition" in line]
-    assert single and all("keys=[day#" in below for below in single)
+    assert single and all("keys=[range_no#" in below for below in single)
 
 
 def test_replay_safe_publish_and_read_once(spark, odd_dir, tmp_path):
@@ -177,7 +179,7 @@ def test_strict_decoding_checks_every_member(spark):
         "mapinmap": DOC.replace('{"inner_map": {"key": 17}}', '{"inner_map": 5}'),
         "arr": DOC.replace('"f2": 2}', '"f2": "two"}'),
         "obj": DOC.replace('"lg": 5', '"lg": 5.5'),
-        "timestamp": DOC.replace("2024-05-09T08:30:00Z", "28/07/2020"),
+        "timestamp": DOC.replace("2024-05-09T08:30:00Z", "05/03/2026"),
     }
     for member, body in broken.items():
         with pytest.raises(Exception, match=f"{member} "):
@@ -268,8 +270,19 @@ def test_delay_outliers_against_exact_percentiles(spark, data_root):
     assert {(r.partition, r.offset) for r in rows} == want
 
 
-def test_late_rows_do_not_depend_on_bucket_width(spark, sf001):
-    env = news.read_topic(spark, sf001, news.NEWS_TOPIC)
-    coarse = news.late_rows_frame(env, bucket_s=60).collect()
-    fine = news.late_rows_frame(env, bucket_s=0.25).collect()
-    assert sorted(coarse) == sorted(fine) == sorted(news.late_rows_frame(env).collect())
+def test_late_rows_do_not_depend_on_ranges(spark, sf001, odd_dir):
+    for tables in (sf001, odd_dir):
+        env = news.read_topic(spark, tables, news.NEWS_TOPIC)
+        one, many = (sorted(news.late_rows_frame(env, ranges=n).collect()) for n in (1, 50))
+        assert one == many
+
+
+def test_a_burst_in_one_second_is_shared_among_ranges(spark):
+    rng = random.Random(5)
+    pushes = [rng.randrange(0, 3000) for _ in range(2000)]
+    stories = envelope(spark, [""] * len(pushes), step_s=0).select("timestamp", "partition", "offset").join(
+        spark.createDataFrame(list(enumerate(pushes)), "offset long, push_s long"), "offset")
+    found = {r.offset: r.prior_max for r in news.with_prior_watermark(stories, ranges=6).collect()}
+    assert found == {i: max(pushes[:i], default=None) for i in range(len(pushes))}
+    sizes = [r["count"] for r in in_ranges(stories, *news.ARRIVAL_ORDER, ranges=6).groupBy("range_no").count().collect()]
+    assert len(sizes) == 6 and max(sizes) < 1000

@@ -1,11 +1,14 @@
 """Small operators: positional schema binding, templates per row, checked broadcast."""
 
+import collections
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewire.functions.text import render_template, render_template_column
 from tidewire.functions.times import epoch_to_instant, epoch_to_wall, local_date
+from tidewire.operators.ranges import numbered_within
 from tidewire.operators.schema import conform
 
 
@@ -59,3 +62,16 @@ def test_epochs_of_other_units_give_null(spark):
     rows = spark.createDataFrame([(1_772_400_000,), (1_772_400_000_000_000,), (2**63 - 1,)], "s long")
     found = rows.select(epoch_to_wall("s", "+08:00").isNull(), epoch_to_instant("s").isNull(), local_date("s").isNull())
     assert [tuple(r) for r in found.collect()] == [(False,) * 3, (True,) * 3, (True,) * 3]
+
+
+def test_large_groups_are_numbered_across_ranges(spark):
+    # One group holds most rows, and some rows have no group.
+    groups = [None if i % 10 == 0 else i % 7 if i % 5 == 0 else 1 for i in range(3000)]
+    rows = spark.createDataFrame([(i * i, g) for i, g in enumerate(groups)], "id long, g int").repartition(5)
+    found = {r.id: r.i for r in numbered_within(rows, "g", "id", "i", ranges=9).collect()}
+    seen, expected = collections.Counter(), {}
+    for i, g in enumerate(groups):
+        expected[i * i] = seen[g]
+        seen[g] += 1
+    assert found == expected
+    assert numbered_within(rows.limit(0), "g", "id", "i").isEmpty()

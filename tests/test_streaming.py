@@ -111,6 +111,24 @@ def test_daily_pv_uv_stream_equals_batch_across_restart(spark, request, tmp_path
     assert normalized(got.collect()) == normalized(want.collect())
 
 
+def test_visitors_are_forgotten_after_their_lifetime(spark, sf001, tmp_path):
+    folder, held = str(tmp_path / "track"), {}
+    for part in split_topic(os.path.join(sf001, "track_topic.parquet"), 4):
+        add_file(folder, part)
+        for lifetime in (None, "2 days"):
+            target = _db(spark, f"visitors_{lifetime and 'forgotten'}")
+            query = jobs.start_daily_pv_uv(spark, TopicSource(path=folder), target, str(tmp_path / str(lifetime)),
+                                           jdbc.jvm_statement_runner(spark, target), {"availableNow": True}, lifetime)
+            _run(query)
+            held[lifetime] = sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"])
+    exact, bounded = ({r.summary_date: (r.summary_min, r.pv, r.uv) for r in jdbc.read_ranges(spark, _db(spark, name)).collect()}
+                      for name in ("visitors_none", "visitors_forgotten"))
+    assert held["2 days"] < 0.7 * held[None]
+    # Clicks without a day arrive all the time, so only their visitors can count again.
+    assert bounded.pop(None)[2] >= exact.pop(None)[2]
+    assert bounded == exact
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
 def test_user_counts_two_tables_and_replay(spark, request, tmp_path, tables):
     sf001 = request.getfixturevalue(tables)

@@ -16,6 +16,7 @@ from tidewire.functions.text import strip_prefix, strip_suffix
 from tidewire.functions.times import (
     FEED_OFFSET, ISO_T_FORMAT, ISO_T_PATTERN, LOCAL_TEXT_FORMAT, LOCAL_TEXT_PATTERN, duration_hms,
     epoch_to_instant, epoch_to_wall, floor_to, integer_mean, local_date, local_text_to_epoch)
+from tidewire.operators.ranges import in_ranges
 from tidewire.session import shared_root
 from tidewire.sources.topics import read_topic
 
@@ -269,36 +270,26 @@ def calendar_enrich_frame(envelope: DataFrame, shift_days: int = 7, offset: str
         duration_hms(age).alias("age_hms"))
 
 
-def with_prior_watermark(stories: DataFrame, bucket_s: float = 1) -> DataFrame:
+def with_prior_watermark(stories: DataFrame, ranges: int | None = None) -> DataFrame:
     """Adds ``prior_max``: the largest ``push_s`` of all stories that arrived strictly before.
 
     ``stories`` carries the arrival key (timestamp, partition, offset) and
     ``push_s``.  That is a running maximum over the whole arrival order;
-    instead of one global sort it is computed in three levels.  The stories are
-    shuffled once by ``bucket_s``-second arrival bucket and checkpointed to
-    the shared folder, so the raw bodies are read and parsed once; from them
-    come both the running maximum inside each bucket and each bucket's
-    maximum.  The bucket maxima get a running maximum within their arrival day,
-    and only the daily maxima, one row per day, get one over the whole span.
+    instead of one global sort, the order is cut into ranges of about equal
+    size, so that a burst of stories in one second is shared among tasks too.
+    Each range has a running maximum of its own, and the maxima of the ranges,
+    one row each, get one over the whole span.  The stories are checkpointed
+    first, so the raw bodies are read and parsed once.
     """
-    bucketed = (stories
-                .withColumn("bucket", F.floor(F.unix_micros("timestamp") / F.lit(bucket_s * 1_000_000)))
-                .repartition("bucket"))
     shared_root(stories.sparkSession)
-    bucketed = bucketed.checkpoint()
-    inside = Window.partitionBy("bucket").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    within = bucketed.withColumn("inside_max", F.max("push_s").over(inside))
-    buckets = (bucketed.groupBy("bucket").agg(F.max("push_s").alias("bucket_max"))
-               .withColumn("day", F.floor(F.col("bucket") * F.lit(bucket_s) / F.lit(86_400))))
-    in_day = Window.partitionBy("day").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (buckets.groupBy("day").agg(F.max("bucket_max").alias("day_max"))
-            .select("day", F.max("day_max").over(before).alias("days_max")))
-    earlier = (buckets.withColumn("day_max", F.max("bucket_max").over(in_day)).join(days, "day")
-               .select("bucket", F.greatest("day_max", "days_max").alias("earlier_max")))
-    return (within.join(earlier, "bucket")
-            .withColumn("prior_max", F.greatest(F.col("earlier_max"), F.col("inside_max")))
-            .drop("bucket", "inside_max", "earlier_max"))
+    dealt = in_ranges(stories.checkpoint(), *ARRIVAL_ORDER, ranges=ranges)
+    inside = Window.partitionBy("range_no").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (dealt.groupBy("range_no").agg(F.max("push_s").alias("range_max"))
+               .select("range_no", F.max("range_max").over(before).alias("earlier_max")))
+    return (dealt.withColumn("inside_max", F.max("push_s").over(inside)).join(earlier, "range_no")
+            .withColumn("prior_max", F.greatest("earlier_max", "inside_max"))
+            .drop("range_no", "inside_max", "earlier_max"))
 
 
 def _is_late(delay_s: int, window_s: int) -> Column:
@@ -307,7 +298,7 @@ def _is_late(delay_s: int, window_s: int) -> Column:
 
 
 def late_rows_frame(envelope: DataFrame, delay_s: int = 60, window_s: int = 60,
-                    bucket_s: float = 1) -> DataFrame:
+                    ranges: int | None = None) -> DataFrame:
     """News records that arrive after the watermark has closed their window.
 
     A record's watermark is the largest push time of all records that arrived
@@ -317,7 +308,7 @@ def late_rows_frame(envelope: DataFrame, delay_s: int = 60, window_s: int = 60,
                .withColumnRenamed("push_time", "push_s")
                .where(F.col("push_s").isNotNull()))
     start = floor_to("push_s", window_s)
-    return (with_prior_watermark(stories, bucket_s)
+    return (with_prior_watermark(stories, ranges)
             .where(_is_late(delay_s, window_s))
             .select("partition", "offset",
                     epoch_to_instant("push_s").alias("push_ts"),

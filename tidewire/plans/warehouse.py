@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewire.functions.text import (
     ends_with_any, is_blank, is_empty, render_template, starts_with_any)
+from tidewire.operators.ranges import numbered_within
 from tidewire.sources.topics import read_table
 
 WAREHOUSE_TABLE = "warehouse_names"
@@ -106,11 +107,10 @@ def bucket_collect_frame(names: DataFrame, limit: int = 10000, buckets: int = 10
             .select("g", F.transform("rows", lambda r: r["m"]).alias("rows")))
 
 
-def _messages(numbered: DataFrame, order: str, partitions: int) -> DataFrame:
-    within = Window.partitionBy("g").orderBy(order)
-    i = F.row_number().over(within) - 1
+def _messages(numbered: DataFrame, partitions: int) -> DataFrame:
+    """Adds key, partition and value of each row's message; ``i`` is its number within its bucket."""
     return numbered.select(
-        "*", i.cast("string").alias("msg_key"), F.pmod(i, F.lit(partitions)).cast("int").alias("msg_partition"),
+        "*", F.col("i").cast("string").alias("msg_key"), F.pmod("i", F.lit(partitions)).cast("int").alias("msg_partition"),
         sparse_json().alias("value"))
 
 
@@ -118,17 +118,20 @@ def table_export_frame(names: DataFrame, limit: int = 10000, buckets: int = 1000
                        partitions: int = 2) -> DataFrame:
     """Keyed messages of the first ``limit`` rows, numbered within ``r1 mod buckets``."""
     head = numbered_head(names, limit).withColumn("g", F.pmod(F.col("r1"), F.lit(buckets)).cast("int"))
-    return _messages(head, "r1", partitions).select("g", "msg_key", "msg_partition", "value")
+    numbered = head.withColumn("i", F.row_number().over(Window.partitionBy("g").orderBy("r1")) - 1)
+    return _messages(numbered, partitions).select("g", "msg_key", "msg_partition", "value")
 
 
-def rows_to_messages_frame(names: DataFrame, buckets: int = 1000, partitions: int = 2) -> DataFrame:
+def rows_to_messages_frame(names: DataFrame, buckets: int = 1000, partitions: int = 2,
+                           ranges: int | None = None) -> DataFrame:
     """Keyed messages of every row, numbered within ``name_id mod buckets``.
 
-    The numbering window is partitioned by bucket, so the ``buckets`` groups
-    are sorted in parallel; no bucket sees more than its own rows.
+    Several tasks number each bucket, one for each range of ``name_id``, so
+    few buckets or very many rows do not make a task large.
     """
-    bucketed = names.withColumn("g", F.pmod(F.col("name_id"), F.lit(buckets)).cast("int"))
-    return _messages(bucketed, "name_id", partitions).select("name_id", "g", "msg_key", "msg_partition", "value")
+    bucketed = names.select("name_id", *TEXT_COLUMNS, F.pmod("name_id", F.lit(buckets)).cast("int").alias("g"))
+    numbered = numbered_within(bucketed, "g", "name_id", "i", ranges)
+    return _messages(numbered, partitions).select("name_id", "g", "msg_key", "msg_partition", "value")
 
 
 def _names(spark: SparkSession, tables_dir: str) -> DataFrame:

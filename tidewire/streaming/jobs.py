@@ -123,19 +123,33 @@ def start_nested_flatten(spark: SparkSession, source: TopicSource, target: jdbc.
         quarantine_path, checkpoint, runner, trigger)
 
 
-def pv_uv_updates(clicks_stream: DataFrame, offset: str = FEED_OFFSET) -> DataFrame:
-    """Running per-day PV, exact UV and latest click time of a click stream.
+def pv_uv_updates(envelope: DataFrame, offset: str = FEED_OFFSET, visitor_lifetime: str | None = None) -> DataFrame:
+    """Running per-day PV, exact UV and latest click time of a click topic read as a stream.
 
     Views and first sightings of an address are stacked and summed: a
     deduplicated (day, address) stream contributes 1 to UV once, so the state
     holds one row per day plus one per (day, address) ever seen.
+
+    With ``visitor_lifetime``, such as "3 days", the state of an address ends
+    once clicks arrive that much later than its first of that day, which
+    bounds the state.  UV stays exact for days whose clicks all arrive within
+    that time; an address that comes back to the same day later may count
+    again, also among the clicks without a day.  Arrival, not the day a client
+    claims, decides, so a wrong date cannot end the state early.  An address
+    first seen in clicks that arrive out of order by more than the lifetime is
+    not counted.  A running stream keeps the setting it was started with:
+    changing it needs a new checkpoint.
     """
-    visits = clicks_stream.select(F.col("p_dt").alias("summary_date"), "client_ip", "c_time")
+    clock = ("timestamp",) if visitor_lifetime else ()
+    visits = clicks.decode_clicks(envelope, keep=clock, columns=clicks.VISIT_COLUMNS).select(
+        *clock, F.col("p_dt").alias("summary_date"), "client_ip", "c_time")
+    visitor, seen = ["summary_date", "client_ip"], visits.where(F.col("client_ip").isNotNull())
+    seen = (seen.withWatermark("timestamp", visitor_lifetime).dropDuplicatesWithinWatermark(visitor) if visitor_lifetime
+            else seen.dropDuplicates(visitor))
     views = visits.select("summary_date", F.col("client_ip").isNotNull().cast("long").alias("pv"),
                           F.lit(0).cast("long").alias("uv"), "c_time")
-    firsts = (visits.where(F.col("client_ip").isNotNull()).dropDuplicates(["summary_date", "client_ip"])
-              .select("summary_date", F.lit(0).cast("long").alias("pv"), F.lit(1).cast("long").alias("uv"),
-                      F.lit(None).cast("bigint").alias("c_time")))
+    firsts = seen.select("summary_date", F.lit(0).cast("long").alias("pv"), F.lit(1).cast("long").alias("uv"),
+                         F.lit(None).cast("bigint").alias("c_time"))
     return (views.unionByName(firsts).groupBy("summary_date")
             .agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv"), F.max("c_time").alias("last_c"))
             .select("summary_date", hh_mm("last_c", offset).alias("summary_min"), "pv", "uv",
@@ -143,13 +157,15 @@ def pv_uv_updates(clicks_stream: DataFrame, offset: str = FEED_OFFSET) -> DataFr
 
 
 def start_daily_pv_uv(spark: SparkSession, source: TopicSource, target: jdbc.JdbcTarget, checkpoint: str,
-                      runner: jdbc.StatementRunner, trigger: dict | None = None) -> StreamingQuery:
+                      runner: jdbc.StatementRunner, trigger: dict | None = None,
+                      visitor_lifetime: str | None = None) -> StreamingQuery:
     """Upserts one row per partition day into a database table as clicks arrive.
 
     The merge key is ``summary_date``, matched null-safely so that clicks
-    without a day keep a row of their own.
+    without a day keep a row of their own.  ``visitor_lifetime`` bounds the
+    state (see :func:`pv_uv_updates`); by default visitors are never forgotten.
     """
-    updates = pv_uv_updates(clicks.decode_clicks(source.read_stream(spark), columns=clicks.VISIT_COLUMNS))
+    updates = pv_uv_updates(source.read_stream(spark), visitor_lifetime=visitor_lifetime)
 
     def write(batch: DataFrame, _id: int) -> None:
         jdbc.upsert(batch, target, ["summary_date"], runner)
@@ -222,14 +238,15 @@ def changelog_rows(new_rows: DataFrame, stored: DataFrame, key: str, columns: Se
 
 def start_pv_uv_changelog(spark: SparkSession, source: TopicSource, snapshot: jdbc.JdbcTarget,
                           runner: jdbc.StatementRunner, emit: BatchWriter, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          trigger: dict | None = None, visitor_lifetime: str | None = None) -> StreamingQuery:
     """Emits the daily PV/UV aggregate as a retract/add changelog while clicks arrive.
 
     The stream keeps the running aggregate; each micro-batch's changed days are
     compared with a stored snapshot (one row per day, a NULL day matching a
     NULL day), the differences go to ``emit`` and the snapshot is merged.
+    ``visitor_lifetime`` bounds the state (see :func:`pv_uv_updates`).
     """
-    updates = pv_uv_updates(clicks.decode_clicks(source.read_stream(spark), columns=clicks.VISIT_COLUMNS))
+    updates = pv_uv_updates(source.read_stream(spark), visitor_lifetime=visitor_lifetime)
     columns = ["summary_date", "summary_min", "pv", "uv"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
