@@ -241,14 +241,30 @@ def test_lines_of_odd_tables(spark):
 
 
 def test_filters_hold_what_was_added_and_not_removed():
-    rng = np.random.default_rng(1)
-    hashes = rng.integers(0, 2**64, 30_000, dtype=np.uint64)
-    layers = []
-    for part in np.split(hashes, 6):
-        layers = cuckoo.add(layers, part)
-    assert cuckoo.contains(layers, hashes).all()
-    layers = cuckoo.remove(layers, hashes[:20_000])
-    assert cuckoo.contains(layers, hashes[20_000:]).all()
-    assert cuckoo.contains(layers, hashes[:20_000]).mean() < 0.01
-    assert sum(np.count_nonzero(x) for x in layers) == 10_000
-    assert not cuckoo.contains([], hashes).any()
+    for seed in range(10):
+        hashes = np.random.default_rng(seed).integers(0, 2**64, 200_000, dtype=np.uint64)
+        kept, gone = hashes[:20_000], hashes[20_000:]
+        table = cuckoo.build(gone[:100_000])
+        for part in (gone[100_000:], kept):
+            more = cuckoo.add(table, part)
+            table = cuckoo.build(np.concatenate([gone, part]) if part is kept else gone) if more is None else more
+        assert cuckoo.contains(table, hashes).all()
+        for part in np.split(gone, 9):
+            table = cuckoo.remove(table, part)
+        assert cuckoo.contains(table, kept).all()
+        assert cuckoo.contains(table, gone).mean() < 0.01
+        assert np.count_nonzero(table) == len(kept)
+    assert not cuckoo.contains(cuckoo.build(hashes[:0]), hashes).any()
+
+
+def test_full_filters_are_built_anew(spark):
+    def pairs(first: int, n: int) -> list[tuple[int, str]]:
+        return [(2 * i + k, f"line number {i} of the text") for i in range(first, first + n) for k in (0, 1)]
+
+    index = line_duplicates.build_index(documents(spark, pairs(0, 12)), keys_per_shard=100)
+    docs = documents(spark, pairs(0, 300))
+    index = line_duplicates.add_documents(index, documents(spark, pairs(12, 288)))
+    assert index.shards == 1 and index.filters.count() == 1
+    assert {i: r[2] for i, r in kept_lines(docs, index).items()} == {i: i % 2 for i in range(600)}
+    left = line_duplicates.delete_documents(index, docs.where("doc_id >= 100"))
+    assert {i: r[2] for i, r in kept_lines(docs.where("doc_id < 100"), left).items()} == {i: i % 2 for i in range(100)}

@@ -1,9 +1,11 @@
 """Cuckoo filters over 64-bit hashes, filled, asked and emptied with numpy.
 
-A filter is a list of layers.  A layer is a power of two of buckets with four
-16-bit marks each.  A hash has two possible buckets, and either can be found
-from the other and the mark, so marks can move and be taken out again.  When a
-layer is full, another one is added.
+A filter is a power of two of buckets with four 16-bit marks each.  A hash has
+two possible buckets, and either can be found from the other and the mark, so
+marks can move and be taken out again.  Hashes that share a mark and a bucket
+share both buckets, so it does not matter whose mark is taken out.  That holds
+within one table only; a full filter is therefore built anew from its hashes,
+never extended by a second table.
 """
 
 from __future__ import annotations
@@ -23,14 +25,14 @@ def _other(at: np.ndarray, marks: np.ndarray, buckets: int) -> np.ndarray:
     return at ^ (spread & np.uint64(buckets - 1)).astype(np.int64)
 
 
-def _fill(layer: np.ndarray, hashes: np.ndarray, rng: np.random.Generator) -> None:
-    """Puts all hashes in, or raises OverflowError with the layer half done."""
-    marks, at = _marks(hashes), (hashes & np.uint64(len(layer) - 1)).astype(np.int64)
-    flat = layer.reshape(-1)
+def _fill(table: np.ndarray, hashes: np.ndarray, rng: np.random.Generator) -> None:
+    """Puts all hashes in, or raises OverflowError with the table half done."""
+    marks, at = _marks(hashes), (hashes & np.uint64(len(table) - 1)).astype(np.int64)
+    flat = table.reshape(-1)
     for _ in range(2_000):
         if not len(marks):
             return
-        free = layer[at] == 0
+        free = table[at] == 0
         slot = np.where(free.any(1), free.argmax(1), rng.integers(0, SLOTS, len(at)))
         # Of those that want the same place one gets it and drives out who was there.
         places, winners = np.unique(at * SLOTS + slot, return_index=True)
@@ -39,64 +41,61 @@ def _fill(layer: np.ndarray, hashes: np.ndarray, rng: np.random.Generator) -> No
         waiting = np.ones(len(marks), bool)
         waiting[winners] = False
         out = driven != 0
-        at = np.concatenate([_other(at[waiting], marks[waiting], len(layer)),
-                             _other(owners[out], driven[out], len(layer))])
+        at = np.concatenate([_other(at[waiting], marks[waiting], len(table)),
+                             _other(owners[out], driven[out], len(table))])
         marks = np.concatenate([marks[waiting], driven[out]])
     raise OverflowError("no place found for some marks")
 
 
-def add(layers: list[np.ndarray], hashes: np.ndarray) -> list[np.ndarray]:
-    """``layers`` with ``hashes`` in them, each as often as it is given."""
-    layers, rng = [x.copy() for x in layers], np.random.default_rng(3)
-    if layers:
-        room = max(0, int(LOAD * layers[-1].size) - int(np.count_nonzero(layers[-1])))
-        tried = layers[-1].copy()
-        try:
-            _fill(tried, hashes[:room], rng)
-            layers[-1], hashes = tried, hashes[room:]
-        except OverflowError:
-            pass
+def build(hashes: np.ndarray) -> np.ndarray:
+    """A filter that holds ``hashes``, each as often as it is given."""
     size = 4
     while size * SLOTS * LOAD < len(hashes):
         size *= 2
-    while len(hashes):
-        layer = np.zeros((size, SLOTS), np.uint16)
+    while True:
+        table = np.zeros((size, SLOTS), np.uint16)
         try:
-            _fill(layer, hashes, rng)
-            return [*layers, layer]
+            _fill(table, hashes, np.random.default_rng(3))
+            return table
         except OverflowError:
             size *= 2
-    return layers
 
 
-def _held(layer: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The flat place of each hash's mark in the layer, or -1."""
-    marks, at = _marks(hashes), (hashes & np.uint64(len(layer) - 1)).astype(np.int64)
+def add(table: np.ndarray, hashes: np.ndarray) -> np.ndarray | None:
+    """The filter with ``hashes`` in it too, or None if it is too full for them."""
+    if np.count_nonzero(table) + len(hashes) > LOAD * table.size:
+        return None
+    table = table.copy()
+    try:
+        _fill(table, hashes, np.random.default_rng(3))
+    except OverflowError:
+        return None
+    return table
+
+
+def _held(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The flat place of each hash's mark in the table, or -1."""
+    marks, at = _marks(hashes), (hashes & np.uint64(len(table) - 1)).astype(np.int64)
     found = np.full(len(hashes), -1, np.int64)
-    for where in (_other(at, marks, len(layer)), at):
-        hit = layer[where] == marks[:, None]
+    for where in (_other(at, marks, len(table)), at):
+        hit = table[where] == marks[:, None]
         found = np.where(hit.any(1), where * SLOTS + hit.argmax(1), found)
     return found
 
 
-def contains(layers: list[np.ndarray], hashes: np.ndarray) -> np.ndarray:
+def contains(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash may be held; one that was added is never missed."""
-    found = np.zeros(len(hashes), bool)
-    for layer in layers:
-        found |= _held(layer, hashes) >= 0
-    return found
+    return _held(table, hashes) >= 0
 
 
-def remove(layers: list[np.ndarray], hashes: np.ndarray) -> list[np.ndarray]:
-    """``layers`` without one mark for each given hash; only hashes that were added may be removed."""
-    layers = [x.copy() for x in layers]
-    for layer in layers:
-        while len(hashes):
-            found = _held(layer, hashes)
-            places, winners = np.unique(found, return_index=True)
-            places, winners = places[places >= 0], winners[places >= 0]
-            if not len(winners):
-                break
-            layer.reshape(-1)[places] = 0
-            hashes = np.delete(hashes, winners)
-    return layers
+def remove(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The filter without one mark for each given hash; only hashes that it holds may be removed."""
+    table = table.copy()
+    while len(hashes):
+        places, winners = np.unique(_held(table, hashes), return_index=True)
+        places, winners = places[places >= 0], winners[places >= 0]
+        if not len(winners):
+            break
+        table.reshape(-1)[places] = 0
+        hashes = np.delete(hashes, winners)
+    return table

@@ -29,7 +29,7 @@ KEY = ["high", "low"]
 @dataclass(frozen=True)
 class LineIndex:
     """holders: (high, low, doc_id), once per line key and document; counts: (high, low, documents, first_doc);
-    filters: (shard, layers) of the keys in more than one document; shards: how many there are;
+    filters: (shard, marks) of the keys in more than one document; shards: how many there are;
     least_chars: the length from which lines count."""
 
     holders: DataFrame
@@ -63,27 +63,46 @@ def _counted(holders: DataFrame) -> DataFrame:
     return holders.groupBy(*KEY).agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_doc"))
 
 
-def _layers(filters: pa.Table) -> list[np.ndarray]:
-    return [np.frombuffer(x, np.uint16).reshape(-1, cuckoo.SLOTS) for x in
-            (filters.column("layers")[0].as_py() if len(filters) else [])]
+FILTER = "shard int, marks binary"
+
+
+def _table(marks: bytes) -> np.ndarray:
+    return np.frombuffer(marks, np.uint16).reshape(-1, cuckoo.SLOTS)
 
 
 def _hashes(keys: pa.Table) -> np.ndarray:
     return keys.column("low").to_numpy().view(np.uint64)
 
 
-def _changed_filters(filters: DataFrame, changes: DataFrame, shards: int) -> DataFrame:
-    """The filters after ``changes``: (high, low, added), false for a key to take out."""
+def _filter_row(shard: int, table: np.ndarray | None) -> pa.Table:
+    return pa.table({"shard": pa.array([shard], pa.int32()),
+                     "marks": pa.array([None if table is None else table.tobytes()], pa.binary())})
+
+
+def _built_filters(sharded: DataFrame) -> DataFrame:
+    """A filter for each shard of the counted keys that several documents hold."""
+    return sharded.where("documents > 1").select("shard", "low").groupBy("shard").applyInArrow(
+        lambda keys: _filter_row(keys.column("shard")[0].as_py(), cuckoo.build(_hashes(keys))), FILTER)
+
+
+def _changed_filters(filters: DataFrame, changes: DataFrame, counts: DataFrame, shards: int) -> DataFrame:
+    """The filters after ``changes``: (high, low, added), false for a key to take out.
+
+    A filter that is too full for its new keys is built anew from ``counts``.
+    """
     def change(filters: pa.Table, changes: pa.Table) -> pa.Table:
         shard = (filters if len(filters) else changes).column("shard")[0].as_py()
         added = changes.column("added").to_numpy()
-        layers = cuckoo.remove(_layers(filters), _hashes(changes)[~added])
-        layers = cuckoo.add(layers, _hashes(changes)[added])
-        return pa.table({"shard": pa.array([shard], pa.int32()),
-                         "layers": pa.array([[x.tobytes() for x in layers]], pa.list_(pa.binary()))})
+        gone, new = _hashes(changes)[~added], _hashes(changes)[added]
+        if not len(filters):
+            return _filter_row(shard, cuckoo.build(new))
+        return _filter_row(shard, cuckoo.add(cuckoo.remove(_table(filters.column("marks")[0].as_py()), gone), new))
 
-    return (filters.groupBy("shard").cogroup(_sharded(changes, shards).groupBy("shard"))
-            .applyInArrow(change, "shard int, layers array<binary>"))
+    changed = checkpointed(filters.groupBy("shard").cogroup(_sharded(changes, shards).groupBy("shard"))
+                           .applyInArrow(change, FILTER))
+    full = changed.where("marks is null").select("shard")
+    return changed.where("marks is not null").unionByName(
+        _built_filters(_sharded(counts, shards).join(full, "shard", "left_semi")))
 
 
 def _sharded(keys: DataFrame, shards: int) -> DataFrame:
@@ -95,9 +114,7 @@ def build_index(docs: DataFrame, least_chars: int = 10, keys_per_shard: int = 20
     holders = checkpointed(_holders(docs, least_chars))
     counts = checkpointed(_counted(holders))
     shards = max(1, -(-counts.count() // keys_per_shard))
-    none = docs.sparkSession.createDataFrame([], "shard int, layers array<binary>")
-    shared = counts.where("documents > 1").select(*KEY, F.lit(True).alias("added"))
-    return LineIndex(holders, counts, checkpointed(_changed_filters(none, shared, shards)), shards, least_chars)
+    return LineIndex(holders, counts, checkpointed(_built_filters(_sharded(counts, shards))), shards, least_chars)
 
 
 def _updated(index: LineIndex, holders: DataFrame, touched: DataFrame) -> LineIndex:
@@ -108,8 +125,9 @@ def _updated(index: LineIndex, holders: DataFrame, touched: DataFrame) -> LineIn
     changes = (touched.join(before, KEY, "left").join(anew, KEY, "left")
                .selectExpr(*KEY, "coalesce(earlier, 0) > 1 as was", "coalesce(documents, 0) > 1 as added")
                .where("was <> added").drop("was"))
-    return replace(index, holders=holders, filters=checkpointed(_changed_filters(index.filters, changes, index.shards)),
-                   counts=checkpointed(index.counts.join(touched, KEY, "left_anti").unionByName(anew)))
+    counts = checkpointed(index.counts.join(touched, KEY, "left_anti").unionByName(anew))
+    return replace(index, holders=holders, counts=counts,
+                   filters=checkpointed(_changed_filters(index.filters, changes, counts, index.shards)))
 
 
 def add_documents(index: LineIndex, docs: DataFrame) -> LineIndex:
@@ -127,7 +145,8 @@ def delete_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
 def _maybe_shared(keys: DataFrame, index: LineIndex) -> DataFrame:
     """Those of ``keys``, each given once, that the filter of their shard does not rule out."""
     def ask(keys: pa.Table, filters: pa.Table) -> pa.Table:
-        return keys.select(KEY).filter(pa.array(cuckoo.contains(_layers(filters), _hashes(keys)), pa.bool_()))
+        held = cuckoo.contains(_table(filters.column("marks")[0].as_py()), _hashes(keys)) if len(filters) else [False] * len(keys)
+        return keys.select(KEY).filter(pa.array(held, pa.bool_()))
 
     return (_sharded(keys.select(*KEY), index.shards).groupBy("shard").cogroup(index.filters.groupBy("shard"))
             .applyInArrow(ask, "high long, low long"))
