@@ -149,6 +149,15 @@ def test_tokens_of_sections(spark, byte_level, rule):
     assert not counts
 
 
+def test_sections_of_repeated_rows_and_rows_without_id(spark, byte_level):
+    docs, ranks = documents(spark, [(1, "one\ntwo"), (1, "one\ntwo"), (None, "one\ntwo")]), jobs.tokenizer_file(jobs.BYTE_RANKS)
+    found = [tuple(r) for r in token_counts.section_token_counts(docs, ranks).collect()]
+    one, two = (len(byte_level.encoding.encode_ordinary(text)) for text in ("one\n", "two\n"))
+    rows = [("text", 0, 0, 4, one), ("text", 1, 4, 4, two)]
+    assert sorted(found, key=str) == sorted([(i, *r) for i in (1, 1, None) for r in rows], key=str)
+    assert token_counts.section_token_counts(docs.limit(0), ranks).isEmpty()
+
+
 def test_section_rules_are_checked(spark):
     for wrong in ({"rule": "none"}, {"border": ""}):
         with pytest.raises(ValueError):
