@@ -4,49 +4,69 @@ Vectors are cut into segments at several resolutions, and each segment is known
 by its mean m and deviation s.  The squared distance of two vectors is at least
 the sum over segments of n * ((m1 - m2)^2 + (s1 - s2)^2), so their inner product,
 (|a|^2 + |b|^2 - distance^2) / 2, is at most the sum of n * (m1*m2 + s1*s2).
-Pairs that cannot reach a query's best scores so far fall out at the coarse
-resolutions; the others are computed exactly.
+Where some resolution leaves few pairs that can reach a query's best scores so
+far, only these are computed; else a matrix product of all pairs is faster.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-BLOCK = "dims int, ids binary, vectors binary"
+BLOCK = "dims int, part int, ids binary, vectors binary"
+FOUND = "query_id long, vec_id long, score long"
+# Most queries and vectors that meet in one group; a worker holds them in memory.
+GROUP_QUERIES, GROUP_VECTORS = 1 << 17, 1 << 18
+# Bounds pay when they leave at most one pair in so many.
+FEW = 32
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], scale: float, rows: int) -> Iterator[pa.RecordBatch]:
-    """Blocks of up to ``rows`` vectors of equal length as integers; unusable vectors are left out."""
-    def packed(dims: int, held: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
-        ids, vectors = zip(*held, strict=True)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([dims], pa.int32()), pa.array([np.array(ids, np.int64).tobytes()], pa.binary()),
-             pa.array([np.array(vectors, np.int64).tobytes()], pa.binary())], ["dims", "ids", "vectors"])
-
-    waiting: dict[int, list] = {}
+def _blocks(batches: Iterator[pa.RecordBatch], scale: float, parts: int) -> Iterator[pa.RecordBatch]:
+    """Vectors as integers, packed by length and by part, which the id decides; unusable vectors are left out."""
     for batch in batches:
-        for vec_id, vector in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            if vec_id is None or not vector.is_valid or vector.values.null_count:
-                continue
-            values = np.floor(scale * vector.values.to_numpy(zero_copy_only=False).astype(np.float64))
-            if not len(values) or not np.isfinite(values).all():
-                continue
-            held = waiting.setdefault(len(values), [])
-            held.append((vec_id, values))
-            if len(held) == rows:
-                yield packed(len(values), waiting.pop(len(values)))
-    for dims, held in waiting.items():
-        yield packed(dims, held)
+        there = pc.and_(batch.column(0).is_valid(), batch.column(1).is_valid())
+        ids, lists = batch.column(0).filter(there).to_numpy(), batch.column(1).filter(there)
+        sizes = pc.list_value_length(lists).to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        values = np.floor(scale * lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64))
+        rows = []
+        for dims in np.unique(sizes[sizes > 0]).tolist():
+            held = np.flatnonzero(sizes == dims)
+            vectors = values[starts[held, None] + np.arange(dims)]
+            finite = np.isfinite(vectors).all(axis=1)
+            own, vectors = ids[held[finite]], vectors[finite]
+            vectors = vectors.astype(np.int16 if np.abs(vectors).max(initial=0) < 1 << 15 else np.int64)
+            part = (own.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)
+            order = np.argsort(part, kind="stable")
+            for some in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+                if len(some):
+                    rows.append((dims, int(part[some[0]]), own[some].tobytes(), vectors[some].tobytes()))
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)],
+                ["dims", "part", "ids", "vectors"])
+
+
+def _unpacked(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ids in ascending order and their vectors."""
+    ids, vectors = [], []
+    for dims, own, packed in zip(*(blocks[c].to_pylist() for c in ("dims", "ids", "vectors")), strict=True):
+        ids.append(np.frombuffer(own, np.int64))
+        vectors.append(np.frombuffer(packed, f"i{len(packed) // (len(ids[-1]) * dims)}").reshape(-1, dims))
+    order = np.argsort(ids := np.concatenate(ids), kind="stable")
+    return ids[order], np.concatenate(vectors)[order]
 
 
 def _statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     """Means and deviations of the segments, scaled so that their inner product is the bound."""
+    vectors = vectors.astype(np.float64)
     cuts = np.linspace(0, vectors.shape[1], segments + 1).astype(int)[:-1]
     sizes = np.diff(np.append(cuts, vectors.shape[1]))
     means = np.add.reduceat(vectors, cuts, axis=1) / sizes
@@ -54,63 +74,82 @@ def _statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.hstack([means, np.sqrt(np.maximum(squares - means * means, 0))]) * np.sqrt(np.tile(sizes, 2))
 
 
+def _exact_kind(*sides: np.ndarray) -> type:
+    """The fastest number type in which every sum of products of the two sides' vectors is exact.
+
+    No such sum, in whatever order it is added up, exceeds the product of the vectors' lengths.
+    """
+    reach = math.prod(math.sqrt(np.einsum("ij,ij->i", v, v, dtype=np.float64).max()) for v in sides)
+    return np.float32 if reach < 1 << 23 else np.float64 if reach < 1 << 52 else np.int64
+
+
 class _Best:
     """The best ``k`` scores so far of one block of queries."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, resolutions: tuple[int, ...]):
         self.ids, self.vectors, self.k = ids, vectors, k
         self.levels = sorted({min(r, vectors.shape[1]) for r in resolutions})
-        self.statistics = [_statistics(vectors.astype(np.float64), r) for r in self.levels]
-        self.found = [[] for _ in ids]
-        self.floor = np.full(len(ids), -np.inf)
-
-    def see(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Takes in the candidates of one block."""
-        queries = np.repeat(np.arange(len(self.ids)), len(ids))
-        others = np.tile(np.arange(len(ids)), len(self.ids))
-        possible = self.ids[queries] != ids[others]
-        queries, others = queries[possible], others[possible]
-        exact = vectors.astype(np.float64)
-        for r, own in zip(self.levels, self.statistics, strict=True):
-            if np.isneginf(self.floor).any():
-                break
-            bound = (own @ _statistics(exact, r).T)[queries, others]
-            # The slack covers rounding; equal scores must survive for the order of ties.
-            possible = bound + 1e-9 * np.abs(bound) + 1e-3 >= self.floor[queries]
-            queries, others = queries[possible], others[possible]
-        scores = np.empty(len(queries), np.int64)
-        for a in range(0, len(queries), 1 << 16):
-            b = a + (1 << 16)
-            scores[a:b] = np.einsum("ij,ij->i", self.vectors[queries[a:b]], vectors[others[a:b]])
-        good = scores >= self.floor[queries]
-        queries, others, scores = queries[good], others[good], scores[good]
-        order = np.lexsort((ids[others], -scores, queries))
-        queries, others, scores = queries[order], others[order], scores[order]
-        nth = np.arange(len(queries)) - np.searchsorted(queries, queries)
-        for q, vec_id, score in zip(queries[nth < self.k].tolist(), ids[others[nth < self.k]].tolist(),
-                                    scores[nth < self.k].tolist(), strict=True):
-            self.found[q].append((-score, vec_id))
-        for q in np.unique(queries).tolist():
-            self.found[q] = sorted(self.found[q])[:self.k]
-            if len(self.found[q]) == self.k:
-                self.floor[q] = -self.found[q][-1][0]
-
-
-def _search(batches: Iterator[pa.RecordBatch], k: int, resolutions: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
-    best: dict[bytes, _Best] = {}
-    for batch in batches:
-        for row in batch.to_pylist():
-            if row["query_ids"] not in best:
-                best[row["query_ids"]] = _Best(np.frombuffer(row["query_ids"], np.int64),
-                                               np.frombuffer(row["queries"], np.int64).reshape(-1, row["dims"]), k,
-                                               resolutions)
-            best[row["query_ids"]].see(np.frombuffer(row["ids"], np.int64),
-                                       np.frombuffer(row["vectors"], np.int64).reshape(-1, row["dims"]))
-    for own in best.values():
-        rows = [(int(q), vec_id, -score) for q, found in zip(own.ids, own.found, strict=True) for score, vec_id in found]
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)],
-                                             ["query_id", "vec_id", "score"])
+        self.found, self.waiting = [], 0
+        self.floor = np.full(len(ids), -np.inf if vectors.dtype.kind == "f" else np.iinfo(np.int64).min, vectors.dtype)
+
+    def see(self, ids: np.ndarray, vectors: np.ndarray, bounded: bool) -> None:
+        """Takes in vectors whose ids are no smaller than those seen before, so that equal scores come too late."""
+        near = self._near(vectors) if bounded else None
+        if near is None:
+            scores = self.vectors @ vectors.T
+            queries, others = np.divmod(np.flatnonzero(scores > self.floor[:, None]), len(ids))
+            scores = scores[queries, others]
+        else:
+            queries, others = near
+            scores = np.einsum("ij,ij->i", self.vectors[queries], vectors[others])
+        good = (scores > self.floor[queries]) & (self.ids[queries] != ids[others])
+        self.found.append((queries[good], ids[others[good]], scores[good].astype(np.int64)))
+        self.waiting += int(good.sum())
+        if self.waiting >= self.k * len(self.ids):
+            self.settle()
+
+    def _near(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+        """The pairs that can still count, by the coarsest resolution that leaves few; None if none does."""
+        for r in self.levels:
+            bound = _statistics(self.vectors, r) @ _statistics(vectors, r).T
+            # The slack covers rounding.
+            possible = bound + 1e-9 * np.abs(bound) + 1e-3 > self.floor[:, None]
+            if np.count_nonzero(possible) * FEW <= possible.size:
+                self.levels = [r]
+                return np.nonzero(possible)
+        self.levels = []
+        return None
+
+    def settle(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keeps the best of what was found: places of queries, ids and scores."""
+        queries, ids, scores = map(np.concatenate, zip(*self.found, strict=True))
+        order = np.lexsort((ids, -scores, queries))
+        nth = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
+        order, nth = order[nth < self.k], nth[nth < self.k]
+        self.found, self.waiting = [(queries[order], ids[order], scores[order])], 0
+        last = order[nth == self.k - 1]
+        self.floor[queries[last]] = scores[last]
+        return self.found[0]
+
+
+def _search(asked: pa.Table, dealt: pa.Table, k: int, resolutions: tuple[int, ...], block_rows: int) -> pa.Table:
+    """The best ``k`` of the dealt vectors for each query."""
+    rows = [(np.empty(0, np.int64),) * 3]
+    if asked.num_rows and dealt.num_rows:
+        (query_ids, queries), (ids, vectors) = _unpacked(asked), _unpacked(dealt)
+        kind = _exact_kind(queries, vectors)
+        vectors = vectors.astype(kind)
+        for a in range(0, len(queries), block_rows):
+            own = query_ids[a:a + block_rows]
+            best = _Best(own, queries[a:a + block_rows].astype(kind), k, resolutions)
+            # Each step takes as many vectors as came before, so few of them beat the best so far.
+            begin, end = 0, min(64, block_rows)
+            while begin < len(ids):
+                best.see(ids[begin:end], vectors[begin:end], bounded=begin >= block_rows)
+                begin, end = end, end + min(end, block_rows)
+            places, found, scores = best.settle()
+            rows.append((own[places], found, scores))
+    return pa.table([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], ["query_id", "vec_id", "score"])
 
 
 def best_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 5, scale: float = 256.0,
@@ -124,19 +163,26 @@ def best_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 5, scal
     or have no id take no part, and vectors are compared with those of equal
     length only.  Scores are exact up to 63 bits.
 
-    Queries and vectors meet in blocks, each pair of blocks once.
+    Queries are dealt to parts and vectors to lanes, and each part meets each lane
+    in a group of bounded size.  Counts of both sides set how many there are, so
+    that little is copied and no side is ever sent whole to one place.
     """
-    def blocks(df: DataFrame) -> DataFrame:
+    def blocks(df: DataFrame, parts: int) -> DataFrame:
         return df.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").mapInArrow(
-            lambda batches: _blocks(batches, scale, block_rows), BLOCK)
-
-    # A query block goes to every lane once; a lane holds its share of the vector blocks.
-    lanes = max(1, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    asked = blocks(queries.select("vec_id", "embedding").distinct()).select("dims", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
-                                   F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
-    dealt = blocks(vectors).withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int"))
-    partial = dealt.join(asked, ["dims", "lane"]).mapInArrow(
-        lambda batches: _search(batches, k, resolutions), "query_id long, vec_id long, score long")
+            lambda batches: _blocks(batches, scale, parts), BLOCK)
+
+    def every(n: int) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    asked, dealt = max(1, queries.count()), max(1, vectors.count())
+    groups = 8 * vectors.sparkSession.sparkContext.defaultParallelism
+    parts = max(math.ceil(asked / GROUP_QUERIES), round(math.sqrt(groups * asked / dealt)), 1)
+    lanes = max(math.ceil(dealt / GROUP_VECTORS), math.ceil(groups / parts))
+    key = ["dims", "part", "lane"]
+    left = blocks(queries.select("vec_id", "embedding").distinct(), parts).withColumn("lane", every(lanes))
+    right = blocks(vectors, lanes).withColumnRenamed("part", "lane").withColumn("part", every(parts))
+    partial = left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(
+        lambda a, b: _search(a, b, k, resolutions, block_rows), FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (partial.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
