@@ -34,6 +34,19 @@ def test_topic_to_files_restores_ids(spark, odd_dir, tmp_path):
     assert any(d.startswith("user_id=") for d in os.listdir(tmp_path / "files" / "data"))
 
 
+def test_a_folder_of_ids_gets_one_file_per_batch(spark, tmp_path):
+    ids, out = str(tmp_path / "ids"), str(tmp_path / "files")
+    rows = spark.range(40).selectExpr("id % 4 AS user_id", "IF(id % 2 = 0, NULL, 7L) AS item_id")
+    # Several input files, so that each pair of ids comes from several tasks.
+    rows.repartition(5).write.parquet(ids)
+    stream = spark.readStream.schema("user_id bigint, item_id bigint").parquet(ids)
+    delivery.start_ids_to_folders(stream.repartition(5), out).awaitTermination()
+    folders = [[f for f in files if f.endswith(".txt")] for at, _, files in os.walk(f"{out}/data") if "item_id=" in at]
+    assert [len(f) for f in folders] == [1] * 4
+    got = delivery.read_id_folders(spark, out)
+    assert normalized(got.collect()) == normalized(rows.collect())
+
+
 def test_click_log_landing_reads_back_decoded_clicks(spark, odd_dir, tmp_path):
     got = delivery.click_log_landing(spark, odd_dir, str(tmp_path / "clicks"))
     want = clicks.decode_clicks(read_topic(spark, odd_dir, "track_topic"))
