@@ -72,6 +72,41 @@ def test_word_end_encoding_of_odd_texts(word_level):
     assert encoded(word_level, ODD_TEXTS) == [library_of_words()(t) for t in ODD_TEXTS]
 
 
+LATIN = st.lists(st.text(st.sampled_from("'sStTmMdDrRvVeElL \n\r!.1×÷ÉéßÿK̇"), max_size=25), max_size=6)
+
+
+@settings(max_examples=300, deadline=None)
+@given(LATIN)
+def test_latin_texts_with_few_words_remembered(texts):
+    words, whole = few_words(), library_of_words()
+    assert encoded(words, texts) == [whole(t) for t in texts]
+
+
+def few_words(made=[]):
+    made or made.append(tokens.WordEndWords(jobs.tokenizer_file(jobs.WORD_TOKENIZER), keep=5))
+    return made[0]
+
+
+def test_latin_words_without_white_space():
+    import pyarrow as pa
+
+    runs, kinds, bounds = tokens.latin_words(pa.array(["We'll x''s, 12", "", "É×3 'Sound"], pa.large_string()))
+    found = [[r for r, k in zip(runs.to_pylist()[a:b], kinds[a:b]) if k != tokens.WHITE] for a, b in zip(bounds, bounds[1:])]
+    assert found == [["We", "'ll", "x", "''", "s", ",", "1", "2"], [], ["É×3", "'S", "ound"]]
+
+
+def test_tasks_of_one_worker_remember_words_together(monkeypatch):
+    import pyarrow as pa
+
+    made, make = [], tokens.WordEndWords.__init__
+    monkeypatch.setattr(tokens.WordEndWords, "__init__", lambda self, path: made.append(path) or make(self, path))
+    tokens.word_end_words.cache_clear()
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["one text"]})
+    path = jobs.tokenizer_file(jobs.WORD_TOKENIZER)
+    first, second = (list(token_files._tokens(iter([batch]), path, 1)) for _ in range(2))
+    assert first == second and made == [path]
+
+
 def test_digests_of_documents(spark, sf0001, byte_level):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     found = {r.doc_id: tuple(r)[1:] for r in jobs.document_bpe_digests(spark, sf0001).collect()}

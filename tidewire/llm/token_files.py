@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.llm.graph import checkpointed
-from tidewire.llm.tokens import WordEndWords, encode_texts, ragged
+from tidewire.llm.tokens import encode_texts, ragged, word_end_words
 from tidewire.llm.words import slices
 from tidewire.session import run_folder
 
@@ -54,7 +54,7 @@ def _tokens(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int)
     """The ids of each document with the end id, compressed."""
     import zstandard
 
-    words, compress = WordEndWords(tokenizer_file), zstandard.ZstdCompressor(level=1).compress
+    words, compress = word_end_words(tokenizer_file), zstandard.ZstdCompressor(level=1).compress
     for batch in batches:
         for start, texts in slices(batch.column("text")):
             ids, bounds = encode_texts(words, texts)
