@@ -5,7 +5,9 @@ document finds for the start of every token the token of the other side that
 covers it; both directions together give all overlaps.  Where overlapping tokens
 end at the same byte a group ends, and the tokens of one group are linked with each
 other.  How many documents hold an id pair linked is counted over the whole
-corpus: chunks of documents send each pair once, and get its count back.
+corpus: chunks of documents send each pair once.  Most links are of a few common
+pairs, whose counts every task gets; only the other links of a chunk travel to
+meet theirs.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ from tidewire.llm.words import slices
 ID_BITS = 20
 # Groups with more links than this are reduced to their different ids first.
 LARGE_GROUP = 256
+# With each pair counted once per document, a common pair makes up at least one in so many of the corpus.  So there
+# are never more common pairs than this, however large the corpus is.
+COMMON = 1 << 18
 
 
 class PieceWords:
@@ -206,6 +211,11 @@ CHUNK = ("chunk long, doc_id array<long>, " + ", ".join(f"{c} array<long>" for c
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
+def _listed(values: pa.Array) -> pa.ListArray:
+    """One row that holds all values."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], files: tuple[str, str], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """A row for each ``chunk_bytes`` of texts: all its documents, and its different id pairs once."""
     aligner, number = Aligner(*files), TaskContext.get().partitionId() << 32
@@ -216,18 +226,15 @@ def _chunks(batches: Iterator[pa.RecordBatch], files: tuple[str, str], chunk_byt
         pairs, places = np.unique(np.concatenate(pair), return_inverse=True)
         different = np.concatenate([np.bincount(t, minlength=len(d)) for t, d in zip(text, doc_ids, strict=True)])
 
-        def listed(values: pa.Array) -> pa.ListArray:
-            return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
         ids = pa.chunked_array(doc_ids).combine_chunks()
-        sums = [listed(pa.array(np.concatenate([f[c] for f in found]))) for c in COUNTS]
+        sums = [_listed(pa.array(np.concatenate([f[c] for f in found]))) for c in COUNTS]
         rows = pa.StructArray.from_arrays(
             [pa.array(pairs), pa.array(np.arange(len(pairs)), pa.int32()),
              pa.array(np.bincount(places, minlength=len(pairs)), pa.int32())], ["pair", "place", "documents"])
         return pa.RecordBatch.from_arrays(
-            [pa.array([number]), listed(ids), *sums, listed(pa.array([d for f in found for d in f["groups_sha256"]], pa.string())),
-             listed(pa.array(different, pa.int32())), pa.array([places.astype(np.uint32).tobytes()], pa.binary()),
-             pa.array([np.concatenate(times).astype(np.uint32).tobytes()], pa.binary()), listed(rows)],
+            [pa.array([number]), _listed(ids), *sums, _listed(pa.array([d for f in found for d in f["groups_sha256"]], pa.string())),
+             _listed(pa.array(different, pa.int32())), pa.array([places.astype(np.uint32).tobytes()], pa.binary()),
+             pa.array([np.concatenate(times).astype(np.uint32).tobytes()], pa.binary()), _listed(rows)],
             ["chunk", "doc_id", *COUNTS, "groups_sha256", "different", "places", "times", "pairs"])
 
     for batch in batches:
@@ -242,20 +249,48 @@ def _chunks(batches: Iterator[pa.RecordBatch], files: tuple[str, str], chunk_byt
         yield chunk()
 
 
+# What is known of a chunk's documents before the counts of its rare pairs are.
+KNOWN = ("chunk", "doc_id", *COUNTS, "groups_sha256")
+REST = ("chunk long, doc_id array<long>, " + ", ".join(f"{c} array<long>" for c in COUNTS) +
+        ", groups_sha256 array<string>, n_best array<long>, count_sum array<long>, different array<int>, places binary, times binary")
+
+
+def _links(different: pa.ListScalar, places: pa.Scalar, times: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place and number of a chunk's links, and where each document's begin (one more entry than documents)."""
+    places, times = (np.frombuffer(x.as_buffer(), np.uint32).astype(np.int64) for x in (places, times))
+    return places, times, np.concatenate([[0], np.cumsum(different.values.to_numpy())])
+
+
+def _summed(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
+
+
+def _without_common(batches: Iterator[pa.RecordBatch], common: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The chunks with the sums over their links of ``common`` pairs (pair, documents, best), and with their other links."""
+    for batch in batches:
+        for i in range(len(batch)):
+            places, times, bounds = _links(*(batch.column(c)[i] for c in ("different", "places", "times")))
+            # A chunk's pairs stand in the order of their places.
+            found = pc.index_in(batch.column("pairs")[i].values.field("pair"), common.column("pair").combine_chunks())
+            best, documents = (pc.fill_null(common.column(c).take(found), 0).to_numpy()[places] for c in ("best", "documents"))
+            rare = found.is_null().to_numpy(zero_copy_only=False)[places]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).slice(i, 1) for c in KNOWN), _listed(pa.array(_summed(times * best, bounds))),
+                 _listed(pa.array(_summed(times * documents, bounds))), _listed(pa.array(_summed(rare, bounds), pa.int32())),
+                 pa.array([places[rare].astype(np.uint32).tobytes()]), pa.array([times[rare].astype(np.uint32).tobytes()])],
+                [*KNOWN, "n_best", "count_sum", "different", "places", "times"])
+
+
 def _scored(chunk: pa.Table, counts: pa.Table) -> pa.Table:
-    """The documents of a chunk with the corpus-wide counts of their links."""
-    of_pair, best = np.zeros(len(counts), np.int64), np.zeros(len(counts), bool)
+    """The documents of a chunk, with the corpus-wide counts of their rare links added."""
+    row = {name: chunk.column(name)[0] for name in chunk.column_names}
+    places, times, bounds = _links(row["different"], row["places"], row["times"])
+    of_pair, best = np.zeros((2, places.max(initial=-1) + 1), np.int64)
     at = counts.column("place").to_numpy()
     of_pair[at], best[at] = counts.column("documents").to_numpy(), counts.column("best").to_numpy()
-    row = {name: chunk.column(name)[0] for name in chunk.column_names}
-    places, times = (np.frombuffer(row[n].as_buffer(), np.uint32).astype(np.int64) for n in ("places", "times"))
-    bounds = np.concatenate([[0], np.cumsum(row["different"].values.to_numpy())])
-
-    def summed(values: np.ndarray) -> pa.Array:
-        return pa.array(np.diff(np.concatenate([[0], np.cumsum(values)])[bounds]))
-
-    return pa.table([row["doc_id"].values, *[row[c].values for c in COUNTS], summed(times * best[places]),
-                     summed(times * of_pair[places]), row["groups_sha256"].values],
+    sums = [pa.array(row[name].values.to_numpy() + _summed(times * values[places], bounds))
+            for name, values in (("n_best", best), ("count_sum", of_pair))]
+    return pa.table([row["doc_id"].values, *[row[c].values for c in COUNTS], *sums, row["groups_sha256"].values],
                     names=["doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256"])
 
 
@@ -279,9 +314,12 @@ def align_tokenizers(docs: DataFrame, ranks_file: str, pieces_file: str, chunk_b
     asked = chunks.select("chunk", F.inline("pairs"))
     # A first id has as many pairs as the second tokenizer has ids, at most.
     of_id = Window.partitionBy(F.shiftright("pair", ID_BITS))
-    counts = asked.groupBy("pair").agg(F.sum("documents").alias("documents")).withColumn(
-        "best", F.col("documents") == F.max("documents").over(of_id))
-    answers = asked.select("chunk", "pair", "place").join(counts, "pair").select(
+    counts = written(asked.groupBy("pair").agg(F.sum("documents").alias("documents")).withColumn(
+        "best", (F.col("documents") == F.max("documents").over(of_id)).cast("long")))
+    total = counts.agg(F.sum("documents")).first()[0] or 0
+    common = counts.where(F.col("documents") * COMMON >= total)
+    known = common.toArrow()
+    rest = chunks.mapInArrow(lambda batches: _without_common(batches, known), REST)
+    answers = asked.drop("documents").join(F.broadcast(common.select("pair")), "pair", "left_anti").join(counts, "pair").select(
         F.col("chunk").alias("asked_by"), "place", "documents", "best")
-    return (chunks.drop("pairs").groupBy("chunk").cogroup(answers.groupBy("asked_by"))
-            .applyInArrow(_scored, RESULT))
+    return rest.groupBy("chunk").cogroup(answers.groupBy("asked_by")).applyInArrow(_scored, RESULT)
