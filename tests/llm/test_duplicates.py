@@ -178,16 +178,19 @@ def test_long_chains_join(spark):
     assert {tuple(r) for r in connected(links).collect()} == {*((i, 0) for i in range(1, 200)), (501, 500)}
 
 
+def line_key(line: str) -> str:
+    return "".join(c.lower() if "A" <= c <= "Z" else c for c in line.strip(" \t\n\x0b\f\r"))
+
+
 def without_shared_lines(texts: dict[int, str]) -> dict[int, tuple]:
-    key = lambda line: "".join(c.lower() if "A" <= c <= "Z" else c for c in line.strip(" \t\n\x0b\f\r"))
     holders = defaultdict(set)
     for i, t in texts.items():
         for line in (t or "").split("\n"):
-            holders[key(line)].add(i)
+            holders[line_key(line)].add(i)
     kept = {}
     for i, t in texts.items():
         lines = (t or "").split("\n")
-        left = [x for x in lines if len(key(x)) < 10 or min(holders[key(x)]) == i]
+        left = [x for x in lines if len(line_key(x)) < 10 or min(holders[line_key(x)]) == i]
         kept[i] = ("\n".join(left), len(lines), len(lines) - len(left))
     return kept
 
@@ -201,6 +204,17 @@ def kept_lines(docs, index) -> dict[int, tuple]:
     return {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in line_duplicates.drop_shared_lines(docs, index).collect()}
 
 
+def test_line_keys(spark):
+    lines = [x for t in [*ODD_TEXTS, *LINES.values()] if t for x in t.split("\n")] + ["\x0b\fA Z\r", "ÀB", "\u212a K", "@[`{"]
+    found = documents(spark, list(enumerate(lines))).select("text", line_duplicates._key(F.col("text")).alias("key"))
+    assert [(r.text, r.key) for r in found.collect()] == [(x, line_key(x)) for x in lines]
+
+
+def test_each_line_key_is_built_once(spark):
+    plan = line_duplicates._holders(documents(spark, [(1, "a")]), 10)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("translate(") == 1
+
+
 def test_shared_lines_go_and_come_back(spark):
     texts = LINES | {20 + i: t for i, t in enumerate(ODD_TEXTS)} | {60 + i: t for i, t in enumerate(ODD_TEXTS)}
     docs = documents(spark, list(texts.items()))

op5_line_dedup: build each line key once, and ASCII keys without a character map

Symptom: Indexing the lines of documents took more than half of the CPU time of line dedup.
Evidence: The plan built every line key twice, for the length filter and for the hashes, each time with translate, which looks up every character in a map; that stage took 56 s of task time on 0.51 GB of documents.
Fix: The length filter looks at the trimmed line, which is as long as its key, and lines of ASCII alone get their key from lower, which gives the same there.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 482 -> 445 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 2195 -> 1582 s, shuffle 9.64 -> 9.64 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 248 -> 329 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -39,9 +39,17 @@ class LineIndex:
     least_chars: int
 
 
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(BLANKS))
+
+
 def _key(line: Column) -> Column:
-    """A line without ASCII white space at its ends and with A-Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(BLANKS)), CAPITALS, CAPITALS.lower())
+    """A line without ASCII white space at its ends and with A-Z in lower case.
+
+    ``translate`` looks up each character in a map, so lines of ASCII alone, where ``lower`` does the same, go without it.
+    """
+    return F.when(F.octet_length(line) == F.char_length(line), F.lower(_trimmed(line))).otherwise(
+        F.translate(_trimmed(line), CAPITALS, CAPITALS.lower()))
 
 
 def _hashed(key: Column) -> list[Column]:
@@ -54,8 +62,9 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _holders(docs: DataFrame, least_chars: int) -> DataFrame:
+    # A key is as long as its trimmed line.  A filter on the key itself would make Spark build each key twice.
     keys = (_lines(docs).where("doc_id is not null").select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-            .select("doc_id", _key(F.col("line")).alias("key")).where(F.char_length("key") >= least_chars))
+            .where(F.char_length(_trimmed(F.col("line"))) >= least_chars).select("doc_id", _key(F.col("line")).alias("key")))
     return keys.select(*_hashed(F.col("key")), "doc_id").distinct()
 
 
