op1_toxicity: find the different words of a text by sorting

Symptom: Counting in how many texts each word feature is took more than half of the task time of toxicity scoring.
Evidence: That stage took 73 of about 122 s of task time on 0.51 GB; in a profile, 4.5 of 6.0 s went to the hash table that np.unique builds for each run of texts, and sorting the same numbers took 43 ms instead of 376 ms.
Fix: The pairs of text and feature are sorted, and repeats beside each other dropped; the result and its order stay the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 444 -> 340 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 3.03 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2584 -> 1659 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 30.29 -> 30.29 GB, longest task 41 -> 18 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 311 -> 258 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -60,7 +60,9 @@ def _wanted(texts: pa.Array, wanted: np.ndarray) -> Iterator[tuple[int, np.ndarr
     for start, some in slices(texts, 2 << 20):
         rows, found = _features(some)
         known = wanted[found]
-        pairs = np.unique(rows[known] << FEATURE_BITS | found[known])
+        # Sorting brings equal pairs together; np.unique hashes them first, which takes several times as long.
+        pairs = np.sort(rows[known] << FEATURE_BITS | found[known])
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
         yield start, pairs >> FEATURE_BITS, pairs & ((1 << FEATURE_BITS) - 1), _length(rows, len(some))
 
 
